@@ -1,0 +1,186 @@
+"""Turns HTML into tables and links. This is the only Python that runs on executors.
+
+Nesting is the one thing about a page that Spark's string functions cannot follow, so it is
+resolved here, a page at a time. Which table, row or link counts is decided by the operators.
+"""
+
+import re
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from html import unescape
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+from formcast.functions.markup import CONTENT_MARKERS, END_OF_PAGE, TAG_OR_CODE
+from formcast.schemas import schema_of
+
+# Sending this module with each task spares the executors an installation of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MARKUP = re.compile(rf"((?=<)(?:{TAG_OR_CODE}|<!--.*?(?:-->|{END_OF_PAGE})|<[!?][^<>]*+>))", re.S)
+_TAG_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# Elements without children: HTML's void elements, and code, which is read as a single token.
+_CHILDLESS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr script style".split()
+)
+# Classes of table rows that repeat the header or stand in for left-out rows.
+_FILLER_ROWS = frozenset({"thead", "partial_table"})
+_PAGES_PER_BATCH = 64
+
+_LINK = schema_of("text", "href")
+_TABLE = schema_of("table_id", ("rows", ArrayType(MapType(StringType(), _LINK))))
+
+
+def with_tables(pages: DataFrame, id_markers: Sequence[str]) -> DataFrame:
+    """Replace `html` by `tables`: those whose id contains a marker, with their data rows.
+
+    A row maps each `data-stat` to the `text` and `href` of the first element that carries it.
+    """
+    reader = partial(_tables, id_markers=id_markers)
+    return _read_pages(pages, reader, StructField("tables", ArrayType(_TABLE)))
+
+
+def with_cell_links(pages: DataFrame, cell_tags: Sequence[str], stat: str) -> DataFrame:
+    """Replace `html` by `cell_links`: per table row, the links in its first cell for `stat`."""
+    reader = partial(_cell_links, cell_tags=cell_tags, stat=stat)
+    return _read_pages(pages, reader, StructField("cell_links", ArrayType(ArrayType(_LINK))))
+
+
+def with_hrefs(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `hrefs`: the non-empty targets of all its links."""
+    return _read_pages(pages, _hrefs, StructField("hrefs", ArrayType(StringType())))
+
+
+class _Tags(dict):
+    """Maps markup to (name, attributes, has children). Most tags recur, so each is read once."""
+
+    def __missing__(self, markup: str) -> tuple[str, dict[str, str], bool]:
+        head = _TAG_NAME.match(markup)
+        if not head or not markup.endswith(">"):
+            return "", {}, False
+        name = head[1].lower()
+        if name in ("script", "style"):
+            return name, {}, False
+        attributes, end = {}, head.end()
+        if name[0] != "/":
+            for found in _ATTRIBUTE.finditer(markup, end):
+                attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
+                end = found.end()
+        opens = name[0] != "/" and name not in _CHILDLESS and not markup.endswith("/>", end)
+        self[markup] = tag = name, attributes, opens
+        return tag
+
+
+class _Page:
+    """A page's tags in order, hidden content last. An element is the index of its start tag."""
+
+    def __init__(self, html: str, tags: _Tags):
+        self.names, self.attributes, self._ends, self._texts = [], [], [], []
+        visible = _MARKUP.split(html)[1:]
+        self._append(visible, tags)
+        hidden = []
+        for markup in visible[::2]:
+            if markup.startswith("<!--") and markup.endswith("-->"):
+                if any(marker in markup for marker in CONTENT_MARKERS):
+                    hidden += ["", *_MARKUP.split(markup[4:-3])]
+        self._append(hidden, tags)
+
+    def _append(self, tokens: list[str], tags: _Tags) -> None:
+        """Add alternating markup and text. An unclosed element ends with its parent."""
+        names, attributes, ends = self.names, self.attributes, self._ends
+        last = len(names) + len(tokens) // 2
+        stack, depth = [], Counter()
+        for at, markup in enumerate(tokens[::2], len(names)):
+            name, values, opens = tags[markup]
+            names.append(name)
+            attributes.append(values)
+            ends.append(last if opens else at)
+            if opens:
+                stack.append(at)
+                depth[name] += 1
+            elif name.startswith("/") and depth[name := name[1:]]:
+                closed = None
+                while closed != name:
+                    element = stack.pop()
+                    ends[element], closed = at, names[element]
+                    depth[closed] -= 1
+        self._texts += tokens[1::2]
+
+    def inside(self, element: int) -> range:
+        return range(element + 1, self._ends[element])
+
+    def find(self, name: str, parent: int | None = None) -> list[int]:
+        names = self.names
+        span = range(len(names)) if parent is None else self.inside(parent)
+        return [at for at in span if names[at] == name]
+
+    def text(self, element: int) -> str | None:
+        fragments = self._texts[element : self._ends[element]]
+        return "".join([unescape(fragment).strip() for fragment in fragments]) or None
+
+    def link(self, element: int) -> tuple[str | None, str | None]:
+        return self.text(element), self.attributes[element].get("href") or None
+
+
+def _tables(page: _Page, id_markers: Sequence[str]) -> list:
+    data_rows = {
+        row
+        for body in page.find("tbody")
+        for row in page.find("tr", body)
+        if "data-row" in page.attributes[row]
+        and _FILLER_ROWS.isdisjoint(page.attributes[row].get("class", "").split())
+    }
+    tables = []
+    for table in page.find("table"):
+        table_id = page.attributes[table].get("id", "")
+        if any(marker in table_id for marker in id_markers):
+            rows = sorted(data_rows.intersection(page.inside(table)))
+            tables.append((table_id, [_cells(page, row) for row in rows]))
+    return tables
+
+
+def _cells(page: _Page, row: int) -> list:
+    cells = {}
+    for element in page.inside(row):
+        stat = page.attributes[element].get("data-stat")
+        if stat is not None and stat not in cells:
+            links = page.find("a", element)
+            cells[stat] = page.link(links[0]) if links else (page.text(element), None)
+    return list(cells.items())
+
+
+def _cell_links(page: _Page, cell_tags: Sequence[str], stat: str) -> list:
+    rows = []
+    for row in page.find("tr"):
+        for cell in page.inside(row):
+            if page.names[cell] in cell_tags and page.attributes[cell].get("data-stat") == stat:
+                rows.append([page.link(link) for link in page.find("a", cell)])
+                break
+    return rows
+
+
+def _hrefs(page: _Page) -> list[str]:
+    return [href for link in page.find("a") if (href := page.attributes[link].get("href"))]
+
+
+def _read_pages(pages: DataFrame, reader: Callable[[_Page], list], field: StructField) -> DataFrame:
+    name, arrow_type = field.name, to_arrow_type(field.dataType)
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = _Tags()
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                part = batch.slice(start, _PAGES_PER_BATCH)
+                found = [reader(_Page(html or "", tags)) for html in part["html"].to_pylist()]
+                columns = part.append_column(name, pa.array(found, arrow_type))
+                yield columns.drop_columns("html")
+
+    schema = StructType([*pages.drop("html").schema.fields, field])
+    return pages.mapInArrow(read_batches, schema)
