@@ -75,12 +75,12 @@ class OrderedGroups:
             return rows.withColumn(name, _sum_so_far(count, self._window()))
         sliced = rows.withColumn("_slice", self._slice)
         slice_key = [*self._keys, "_slice"]
-        total = F.col("_total")
+        total, slices = F.col("_total"), Window.partitionBy(*self._keys).orderBy("_slice")
         offsets = (
             sliced.where(self._is_large)
             .groupBy(*slice_key)
             .agg(F.sum(count).alias("_total"))
-            .select(*slice_key, (_sum_so_far(total, self._window()) - total).alias("_before"))
+            .select(*slice_key, (_sum_so_far(total, slices) - total).alias("_before"))
         )
         within = sliced.withColumn(name, _sum_so_far(count, self._window("_slice")))
         # One offset per slice, and the slices are bounded by the number of shuffle partitions.
