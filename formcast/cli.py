@@ -105,6 +105,12 @@ def export(spark: SparkSession, options: Namespace) -> None:
     log.info("Exported to %s.", publish_csv(rows, Folder(spark, options.to), columns, order).path)
 
 
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the replaced versions, which can go once no running job is reading them."""
+    for version in _workspace(spark, options).superseded():
+        print(version.path)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder; show its first rows or save all of them."""
     result = QUERIES[options.name](spark, options.data)
@@ -162,6 +168,7 @@ def _parser() -> ArgumentParser:
     )
     command(import_csv, workspace).add_argument("--files", required=True, help="CSV file or folder")
     command(validate, workspace)
+    command(superseded, workspace)
 
     exporting = command(export, workspace)
     exporting.add_argument("table", choices=["logs", "features"])

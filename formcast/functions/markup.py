@@ -13,17 +13,18 @@ from formcast.functions.links import strip
 
 # A comment that contains one of these holds page content rather than a remark.
 CONTENT_MARKERS = ("<table", "<div")
+# Elements whose content is code, not text or markup.
+CODE_TAGS = ("script", "style")
 
 END_OF_PAGE = "(?!.)"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _CODE_ELEMENTS = "|".join(
-    rf"<{name}(?=[\s/>]){_ATTRIBUTES}>.*?(?:</{name}\s*+>|{END_OF_PAGE})"
-    for name in ("script", "style")
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}>.*?(?:</{name}\s*+>|{END_OF_PAGE})" for name in CODE_TAGS
 )
-# A whole script or style element, or one tag. Comment markers inside these mean nothing.
-TAG_OR_CODE = rf"(?i:{_CODE_ELEMENTS})|</?[a-zA-Z]{_ATTRIBUTES}>?"
+# What follows the '<' of a whole code element or of one tag. Comment markers in it mean nothing.
+TAG_OR_CODE = rf"/[a-zA-Z]{_ATTRIBUTES}>?|(?i:{_CODE_ELEMENTS})|[a-zA-Z]{_ATTRIBUTES}>?"
 
-_UP_TO_NEXT_COMMENT = rf"(?s)(?:[^<]++|{TAG_OR_CODE}|<(?!!--))*+(?:<!--(.*?)-->|.*+)"
+_UP_TO_NEXT_COMMENT = rf"(?s)(?:[^<]++|<(?:{TAG_OR_CODE}|(?!!--)))*+(?:<!--(.*?)-->|.*+)"
 
 
 def hidden_blocks(html: Column | str) -> Column:

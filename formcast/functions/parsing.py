@@ -1,7 +1,5 @@
 """Dates, numbers, scores and flags from scraped text. Bad text gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +19,9 @@ def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    # Spark gives an expression that occurs twice in one subtraction a generated method of its own.
+    # That keeps a projection of many such numbers small enough for the JVM to compile it.
+    return F.when(number - number == 0, number)
 
 
 def parse_date(column: str) -> Column:
@@ -33,7 +33,7 @@ def parse_date(column: str) -> Column:
 def parse_number(column: str) -> Column:
     """A finite decimal with optional sign, point and exponent, outer spaces aside."""
     text = F.col(column)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def or_zero(number: Column | str) -> Column:

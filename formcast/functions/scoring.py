@@ -40,8 +40,8 @@ def has_model_features() -> Column:
 
 
 def event_weight(event: str, rules: Rules) -> Column:
-    """What one unit of the event is worth in the row's position; 0 without a position."""
-    return by_position(dict(zip(POSITIONS, rules.weights[event], strict=True))).otherwise(0)
+    """What one unit of the event is worth in the row's `position_enc`; null without a position."""
+    return F.get(F.lit([float(weight) for weight in rules.weights[event]]), "position_enc")
 
 
 def event_units() -> dict[str, Column]:
@@ -62,7 +62,7 @@ def event_units() -> dict[str, Column]:
 
 
 def total_points(units: Mapping[str, Column], rules: Rules) -> Column:
-    """The points that these units earn in the row's position."""
+    """The points that these units earn in the row's position; null without a position."""
     return sum((count * event_weight(event, rules) for event, count in units.items()), F.lit(0.0))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from formcast.models.dataset import SEED
 from formcast.rules import LABEL, MODEL_FEATURES
 from formcast.schemas import FEATURE_KEY
+from formcast.sources.scratch import shared_root
 
 VECTOR = "feature_vector"
 PREDICTION = "predicted_pts"
@@ -28,6 +29,26 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Ensemble(GBTRegressionModel):
+    """MLlib's model, with its trees wrapped for Python only when they are asked for.
+
+    PySpark otherwise wraps them all on each fit and load, which takes seconds for 600 trees.
+    """
+
+    trees = property(GBTRegressionModel.trees.func)
+
+    @classmethod
+    def load(cls, path: str) -> "Ensemble":
+        model = cls(GBTRegressionModel.read()._jread.load(path))
+        model._transfer_params_from_java()
+        return model
+
+
+class _EnsembleRegressor(GBTRegressor):
+    def _create_model(self, java_model) -> Ensemble:
+        return Ensemble(java_model)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """How a model is grown. The loss is squared error, and the rate applies to plain residuals."""
@@ -40,7 +61,7 @@ class Boosting:
     seed: int = SEED
 
     def regressor(self) -> GBTRegressor:
-        return GBTRegressor(
+        return _EnsembleRegressor(
             featuresCol=VECTOR,
             labelCol=LABEL,
             predictionCol=PREDICTION,
@@ -64,7 +85,7 @@ class PositionModel:
 
     position: str
     features: tuple[str, ...]
-    regressor: GBTRegressionModel
+    regressor: Ensemble
     fitted_rows: int
     fitted_mean: float
 
@@ -81,6 +102,8 @@ def vectorised(rows: DataFrame, position: str, features: Sequence[str]) -> DataF
 
 def fit(training: DataFrame, position: str, boosting: Boosting = STANDARD_BOOSTING) -> PositionModel:
     """Fit a position's model to its training rows, of which there must be at least one."""
+    # MLlib cuts the lineage of its residuals only if a checkpoint folder is in place.
+    shared_root(training.sparkSession)
     features = MODEL_FEATURES[position]
     rows = vectorised(training, position, features).select(*FEATURE_KEY, VECTOR, LABEL)
     n_rows, mean = rows.agg(F.count("*"), F.avg(LABEL)).first()

@@ -75,6 +75,12 @@ def with_folds(training: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return staged(training.join(dealt, _PLAYER))
 
 
+def per_position(rows: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregates by `position_fantasy`, marked for broadcast: there are at most four rows."""
+    known = rows.where(F.col("position_fantasy").isin(*POSITIONS))
+    return F.broadcast(known.groupBy("position_fantasy").agg(*totals))
+
+
 def positions_in(rows: DataFrame) -> list[str]:
     """The fantasy positions that have rows."""
     known = rows.select("position_fantasy").where(F.col("position_fantasy").isin(*POSITIONS))
@@ -90,5 +96,4 @@ def _draw(training: DataFrame, seed: int) -> DataFrame:
     players = training.groupBy(*_PLAYER).agg(F.count("*").alias("n_rows"))
     players = checkpointed(players.withColumn("lot", F.xxhash64(F.lit(seed), *_PLAYER)))
     drawn = OrderedGroups(players, ["position_fantasy"], ["lot", "player_id"]).numbered(players, "draw_no")
-    sizes = players.groupBy("position_fantasy").agg(F.count("*").alias("n_players"))
-    return drawn.join(sizes, "position_fantasy")
+    return drawn.join(per_position(players, F.count("*").alias("n_players")), "position_fantasy")

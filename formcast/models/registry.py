@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row
 
-from formcast.models.boosting import PositionModel, side_by_side
+from formcast.models.boosting import Ensemble, PositionModel, side_by_side
 from formcast.sources.folder import Folder
 from formcast.sources.published import Versions
 
@@ -44,7 +43,7 @@ class ModelRegistry:
 
         def load_one(saved: Row) -> PositionModel:
             position = saved.position_fantasy
-            regressor = GBTRegressionModel.load((version / position).path)
+            regressor = Ensemble.load((version / position).path)
             return PositionModel(
                 position, tuple(saved.features), regressor, saved.fitted_rows, saved.fitted_mean
             )

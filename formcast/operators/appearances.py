@@ -50,22 +50,19 @@ def with_score(rows: DataFrame) -> DataFrame:
     return rows.withColumns(parsed).withColumn("clean_sheet", kept_clean)
 
 
-def ready_to_score(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The typed logs with the `position_fantasy` and `goals_against` that events depend on."""
-    return typed(logs).withColumns(
-        {"position_fantasy": scoring.position_group(rules), "goals_against": parsing.goals_against()}
-    )
-
-
 def scored(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The typed logs with `position_fantasy` and `fantasy_points`.
+    """The typed logs with `position_fantasy`, `position_enc`, `goals_against` and `fantasy_points`.
 
     Points are never null. They are 0 outside the league and without a known position, and the
     team's result counts in full however few minutes were played.
     """
     points = F.when(in_league(rules), scoring.total_points(scoring.event_units(), rules))
-    rows = ready_to_score(logs, rules).withColumn("fantasy_points", points.otherwise(0.0))
-    return rows.drop("goals_against")
+    return (
+        typed(logs)
+        .withColumn("position_fantasy", scoring.position_group(rules))
+        .withColumns({"position_enc": scoring.position_code(), "goals_against": parsing.goals_against()})
+        .withColumn("fantasy_points", parsing.or_zero(parsing.finite(points)))
+    )
 
 
 def zero_filled(typed_logs: DataFrame) -> DataFrame:
@@ -73,12 +70,6 @@ def zero_filled(typed_logs: DataFrame) -> DataFrame:
     return typed_logs.fillna(0.0, [name for name in PLAYER_FORM_STATS if name in STAT_COLUMNS])
 
 
-def with_codes(scored_logs: DataFrame) -> DataFrame:
-    """Add the numeric forms of the categories: `started_num`, `is_home` and `position_enc`."""
-    return scored_logs.withColumns(
-        {
-            "started_num": parsing.start_flag(),
-            "is_home": parsing.home_value(),
-            "position_enc": scoring.position_code(),
-        }
-    )
+def with_codes(logs: DataFrame) -> DataFrame:
+    """Add the start and the ground as numbers: `started_num` and `is_home`."""
+    return logs.withColumns({"started_num": parsing.start_flag(), "is_home": parsing.home_value()})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formcast.functions.ordering import descending
 from formcast.functions.parsing import or_zero, parse_date
 from formcast.operators import appearances
-from formcast.operators.keyed import join_null_safe, top_k
+from formcast.operators.keyed import join_by_key, top_k
 from formcast.operators.ordered import OrderedGroups
 from formcast.rules import (
     OPPONENT_FORM,
@@ -26,7 +26,7 @@ from formcast.rules import (
     Rules,
 )
 from formcast.schemas import FEATURE_KEY, FEATURE_ORDER, LOG_COLUMNS
-from formcast.sources.scratch import checkpointed
+from formcast.sources.scratch import checkpointed, staged
 
 PAIRING = ("date", "team", "opponent")
 REPORT = (*PAIRING, "venue", "result")
@@ -78,9 +78,10 @@ def fixture_context(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     """The scored logs with the form of both teams, and the `copy_no` of rows that it multiplies.
 
     The two sides are paired at the grain of matches, so the logs themselves are joined once.
+    The pairs are stored first; Spark broadcasts them if their actual size allows.
     """
-    joined = join_null_safe(appearances.scored(logs, rules), pairing_form(logs, rules), PAIRING, "left")
-    return joined.fillna(1, "copy_no")
+    pairs = staged(pairing_form(logs, rules))
+    return join_by_key(appearances.scored(logs, rules), pairs, PAIRING, "left").fillna(1, "copy_no")
 
 
 def player_form(

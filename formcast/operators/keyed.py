@@ -1,12 +1,10 @@
-"""Choosing rows and values per key. All of these reduce a group before it is shuffled."""
+"""Choosing and joining rows by key, in ways that hold up when one key has much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formcast.functions.ordering import sort_key
-
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
@@ -25,17 +23,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_k(rows, keys, order, 1, "_place").drop("_place")
 
 
-def last_known(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Per key, each column's own last non-null value, so one result can mix several rows."""
-    place = F.col("_place")
-    values = [F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in columns]
-    return rows.withColumn("_place", sort_key(order)).groupBy(*keys).agg(*values)
+def last_known(rows: DataFrame, keys: Sequence[str], place: Column, columns: Sequence[str]) -> DataFrame:
+    """Per key, each column's non-null value at the greatest `place`, so a result can mix rows."""
+    values = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, _place)) AS {name}") for name in columns]
+    return rows.withColumn("_place", place).groupBy(*keys).agg(*values)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The key columns are those of the left side."""
+def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on keys of the same types, in which null equals null. The left keys are kept.
+
+    The keys' hash leads the condition, for two reasons. A sort-merge join then seldom has to
+    compare text. And a side that was just grouped by these keys still gets a shuffle of its own,
+    without which adaptive execution cannot split a large key on the other side.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values()), *equal]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in a task.
+
+    The rows are read twice, so they should be stored rather than computed.
+    """
+    groups = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return join_by_key(rows, groups, keys)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions.ordering import descending, sort_key
 from formcast.operators.appearances import in_seasons, typed
-from formcast.operators.keyed import first_per_key, join_null_safe
-from formcast.schemas import FIXTURE_KEY, LOG_COLUMNS, LOG_KEY
+from formcast.operators.keyed import first_per_key, join_by_key
+from formcast.schemas import FIXTURE_KEY, LOG_COLUMNS, LOG_KEY, STAT_COLUMNS
 
 # In a merge, the row of a key that is greatest in these columns wins, null being greatest.
 PRECEDENCE = ("season", "date", "player")
@@ -51,7 +51,7 @@ def merge_logs(stored: DataFrame, new: DataFrame, arrival: Sequence[str] = ARRIV
 
 def rows_of_keys(logs: DataFrame, others: DataFrame) -> DataFrame:
     """The log rows whose player and match also occur in the other table."""
-    return join_null_safe(logs, others.select(*LOG_KEY).distinct(), LOG_KEY, "left_semi")
+    return join_by_key(logs, others.select(*LOG_KEY).distinct(), LOG_KEY, "left_semi")
 
 
 def origin() -> Column:
@@ -66,23 +66,25 @@ def merge_preview(stored: DataFrame, new: DataFrame) -> DataFrame:
     Rows are compared once typed, so `90` and `90.0` are no change.
     """
 
-    def contender(logs: DataFrame, name: str) -> DataFrame:
+    def contender(logs: DataFrame, side: str) -> DataFrame:
         best = typed(winning_logs(logs).withColumn("precedence", sort_key(PRECEDENCE)))
-        return best.select(*LOG_KEY, F.struct("ingest_seq", "precedence", *LOG_COLUMNS).alias(name))
+        # Adding zero makes -0.0 print like 0.0.
+        values = [F.col(name) + 0.0 if name in STAT_COLUMNS else F.col(name) for name in LOG_COLUMNS]
+        printed = F.array(*[value.cast("string") for value in values]).alias("values")
+        return best.select(*LOG_KEY, F.struct("ingest_seq", "precedence", printed).alias(side))
 
-    pairs = join_null_safe(
-        contender(new, "new"), contender(rows_of_keys(stored, new), "old"), LOG_KEY, "left"
-    )
+    pairs = join_by_key(contender(new, "new"), contender(rows_of_keys(stored, new), "old"), LOG_KEY, "left")
     fresh, old = F.col("new"), F.col("old")
-    differing = [F.when(~fresh[name].eqNullSafe(old[name]), name) for name in LOG_COLUMNS]
+    changes = F.filter(
+        F.lit(list(LOG_COLUMNS)), lambda _, at: ~fresh["values"][at].eqNullSafe(old["values"][at])
+    )
     outcome = (
         F.when(old.isNull(), "inserted")
         .when(F.col("changed_columns") == "", "unchanged")
         .when(old["precedence"] > fresh["precedence"], "rejected")
         .otherwise("updated")
     )
-    changed = F.when(old.isNotNull(), F.concat_ws(",", *differing))
-    return pairs.withColumn("changed_columns", changed).select(
+    return pairs.withColumn("changed_columns", F.when(old.isNotNull(), F.array_join(changes, ","))).select(
         fresh["ingest_seq"].alias("batch_seq"),
         *LOG_KEY,
         old["ingest_seq"].alias("stored_seq"),
@@ -93,11 +95,11 @@ def merge_preview(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def stale_rows(stored: DataFrame, batches: DataFrame, seasons: Sequence[str]) -> DataFrame:
     """The stored rows of these seasons that the player's latest batch no longer lists."""
-    listed = batches.where(in_seasons(seasons)).groupBy(*LOG_KEY)
+    listed = batches.where(in_seasons(seasons)).dropna(subset="player_id").groupBy(*LOG_KEY)
     listed = listed.agg(F.max("batch_id").alias("batch_id"))
     latest = listed.groupBy("player_id").agg(F.max("batch_id").alias("batch_id"))
-    refreshed = stored.where(in_seasons(seasons)).drop("batch_id").join(latest, "player_id")
-    stale = join_null_safe(refreshed, listed, [*LOG_KEY, "batch_id"], "left_anti")
+    refreshed = join_by_key(stored.where(in_seasons(seasons)).drop("batch_id"), latest, ["player_id"])
+    stale = join_by_key(refreshed, listed, [*LOG_KEY, "batch_id"], "left_anti")
     return stale.select("ingest_seq", *LOG_KEY, "date", "team", "batch_id")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from formcast.functions.ordering import ascending, descending, sort_key
-from formcast.operators.keyed import join_null_safe, top_k
+from formcast.operators.keyed import join_by_key, top_k
 from formcast.sources.scratch import checkpointed
 
 # Session setting: a group of up to this many rows is never cut.
@@ -84,7 +84,7 @@ class OrderedGroups:
         )
         within = sliced.withColumn(name, _sum_so_far(count, self._window("_slice")))
         # One offset per slice, and the slices are bounded by the number of shuffle partitions.
-        joined = join_null_safe(within, F.broadcast(offsets), slice_key, "left")
+        joined = join_by_key(within, F.broadcast(offsets), slice_key, "left")
         return joined.withColumn(name, F.col(name) + F.zeroifnull("_before")).drop("_slice", "_before")
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
@@ -117,7 +117,7 @@ def shared_rank(rows: DataFrame, keys: Sequence[str], score: Column, name: str)
     levels = checkpointed(rows.groupBy(*level).agg(F.count("*").alias("_ties")))
     counted = OrderedGroups(levels, keys, ["_deficit"]).running_total(levels, F.col("_ties"), name)
     ranks = counted.select(*level, (F.col(name) - F.col("_ties") + 1).alias(name))
-    return join_null_safe(rows, ranks, level, "left").drop("_deficit")
+    return join_by_key(rows, ranks, level, "left").drop("_deficit")
 
 
 def _sum_so_far(count: Column, window: WindowSpec) -> Column:

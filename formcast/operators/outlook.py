@@ -15,7 +15,7 @@ from formcast.functions.parsing import home_value, parse_date
 from formcast.functions.scoring import has_model_features
 from formcast.operators.appearances import in_league
 from formcast.operators.form import as_opponent
-from formcast.operators.keyed import last_known, top_k
+from formcast.operators.keyed import join_by_key, last_known, top_k
 from formcast.operators.merge import latest_fixtures
 from formcast.operators.ordered import OrderedGroups
 from formcast.rules import (
@@ -23,6 +23,7 @@ from formcast.rules import (
     MIN_MINUTES,
     OPPONENT_FORM,
     PICKS_PER_POSITION,
+    PLAYER_FEATURES,
     STANDARD_RULES,
     TEAM_FORM,
     Rules,
@@ -30,6 +31,9 @@ from formcast.rules import (
 from formcast.schemas import FEATURE_KEY, FEATURE_ORDER
 
 NEXT_MATCH = ("fixture_date", "next_opponent", "next_venue")
+# Who a player is and how they are doing, and all that is needed to predict for them.
+STANDING = ("player", "team", "position_fantasy", "minutes_roll5", "fantasy_points_roll5")
+_MODEL_STATE = ("player", "team", "position_fantasy", *PLAYER_FEATURES)
 
 
 def upcoming(fixtures: DataFrame, cutoff: datetime.date | None = None) -> DataFrame:
@@ -63,16 +67,18 @@ def team_strength(features: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     if not set(TEAM_FORM) <= set(features.columns):
         features = features.limit(0).withColumns(dict.fromkeys(TEAM_FORM, F.lit(None).cast("double")))
     league = features.where(in_league(rules)).dropna(subset="team")
-    return as_opponent(last_known(league, ["team"], FEATURE_ORDER, TEAM_FORM), "next_opponent")
+    # Teammates repeat the same form; dropping the repeats by hash leaves far less to sort.
+    forms = league.groupBy("team", "date", "copy_no", *TEAM_FORM).agg(F.max("ingest_seq").alias("ingest_seq"))
+    return as_opponent(last_known(forms, ["team"], _play_order(), TEAM_FORM), "next_opponent")
 
 
-def player_states(features: DataFrame) -> DataFrame:
-    """Per player, the last known value of every feature column.
+def player_states(features: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per player, the last known value of these feature columns, by default of all.
 
     Each column is chosen separately, so a player last seen on the bench keeps their position.
     """
-    columns = features.drop("player_id", *FEATURE_KEY).columns
-    return last_known(_placed(features), ["player_id"], FEATURE_ORDER, columns)
+    columns = columns or features.drop("player_id", *FEATURE_KEY).columns
+    return last_known(_placed(features), ["player_id"], _play_order(), columns)
 
 
 def monthly_states(
@@ -82,7 +88,7 @@ def monthly_states(
     first_month, last_month = (F.lit(day.replace(day=1)) for day in (first, last))
     known_from = F.greatest(F.add_months(F.trunc("date", "month"), 1), first_month)
     history = _placed(features).where(F.col("date") < last_month).withColumn("as_of", known_from)
-    changes = last_known(history, ["player_id", "as_of"], FEATURE_ORDER, ["date", *columns])
+    changes = last_known(history, ["player_id", "as_of"], _play_order(), ["date", *columns])
     # A player has at most one row per month by now.
     months = Window.partitionBy("player_id").orderBy("as_of")
     holds_until = F.coalesce(F.add_months(F.lead("as_of").over(months), -1), last_month)
@@ -102,13 +108,13 @@ def plays_enough(min_minutes: float = MIN_MINUTES) -> Column:
 
 def with_next_fixture(states: DataFrame, next_matches: DataFrame, how: str = "inner") -> DataFrame:
     """The states with their team's next fixture, whose ground replaces that of the last match."""
-    joined = states.drop("is_home").join(next_matches, "team", how)
+    joined = join_by_key(states.drop("is_home"), next_matches, ["team"], how)
     return joined.withColumnRenamed("fixture_is_home", "is_home")
 
 
 def with_next_opponent(rows: DataFrame, strength: DataFrame) -> DataFrame:
     """The rows with the form of their `next_opponent` in place of the last opponent's."""
-    return rows.drop(*OPPONENT_FORM).join(strength, "next_opponent", "left")
+    return join_by_key(rows.drop(*OPPONENT_FORM), strength, ["next_opponent"], "left")
 
 
 def candidates(
@@ -118,8 +124,9 @@ def candidates(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """The model input for the next fixture of each player who can be picked."""
-    regulars = with_next_fixture(player_states(features).where(plays_enough(min_minutes)), next_matches)
-    complete = with_next_opponent(regulars, team_strength(features, rules)).where(has_model_features())
+    regulars = player_states(features, _MODEL_STATE).where(plays_enough(min_minutes))
+    placed = with_next_fixture(regulars, next_matches)
+    complete = with_next_opponent(placed, team_strength(features, rules)).where(has_model_features())
     return complete.select("player_id", "player", "team", "position_fantasy", *NEXT_MATCH, *ALL_FEATURES)
 
 
@@ -130,7 +137,7 @@ def candidate_funnel(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """For every known player, 'candidate' or the first reason why they are not one."""
-    placed = with_next_fixture(player_states(features), next_matches, "left")
+    placed = with_next_fixture(player_states(features, _MODEL_STATE), next_matches, "left")
     prospects = with_next_opponent(placed, team_strength(features, rules))
     status = (
         F.when(F.isnull("team"), "no_state")
@@ -153,7 +160,7 @@ def remaining_fixtures(
     teams = OrderedGroups(upcoming(fixtures, cutoff), ["team"], ["date", "ingest_seq"])
     numbered = teams.numbered(upcoming(latest_fixtures(fixtures), cutoff), "fixture_no")
     opponents = strength.withColumnRenamed("next_opponent", "opponent")
-    return numbered.join(opponents, "opponent", "left").select(
+    return join_by_key(numbered, opponents, ["opponent"], "left").select(
         "team",
         F.col("fixture_no").cast("int"),
         F.col("date").alias("fixture_date"),
@@ -169,7 +176,7 @@ def over_fixtures(players: DataFrame, remaining: DataFrame, horizon: int) -> Dat
     Ground and opponent change from fixture to fixture; the player's form stays as it is now.
     """
     ahead = remaining.where(F.col("fixture_no") <= horizon).dropna(subset=OPPONENT_FORM)
-    return players.drop("is_home", *NEXT_MATCH, *OPPONENT_FORM).join(ahead, "team")
+    return join_by_key(players.drop("is_home", *NEXT_MATCH, *OPPONENT_FORM), ahead, ["team"])
 
 
 def best_in_form(states: DataFrame, k: int = PICKS_PER_POSITION) -> DataFrame:
@@ -180,6 +187,11 @@ def best_in_form(states: DataFrame, k: int = PICKS_PER_POSITION) -> DataFrame:
     return best.select("position_fantasy", "rank", *shown)
 
 
+def _play_order() -> Column:
+    """A value that grows from one feature row to the next in time, undated rows coming last."""
+    return F.struct(F.isnull("date"), *FEATURE_ORDER)
+
+
 def _placed(features: DataFrame) -> DataFrame:
     """The rows that tell where a known player was on a known day."""
     return features.dropna(subset=["player_id", "date", "team"])

@@ -13,7 +13,7 @@ from formcast.functions.markup import hidden_blocks
 from formcast.operators.keyed import first_per_key
 from formcast.rules import DEFAULT_SITE, STANDARD_RULES, Rules, Site
 from formcast.schemas import FIXTURE_COLUMNS, MATCH_COLUMNS, STAT_COLUMNS
-from formcast.sources import html
+from formcast.sources import page_reader
 
 # What the id of a table contains if it lists a player's matches, or a team's.
 LOG_TABLES = ("matchlogs",)
@@ -66,7 +66,7 @@ def expand_comments(pages: DataFrame) -> DataFrame:
 
 def table_rows(copies: DataFrame) -> DataFrame:
     """The data rows of all log and schedule tables in these copies, with their `cells`."""
-    tables = html.with_tables(copies.select("url", "html"), SCHEDULE_TABLES)
+    tables = page_reader.with_tables(copies.select("url", "html"), SCHEDULE_TABLES)
     tables = _explode_from_one(tables, "tables", "table_pos", "table")
     return _explode_from_one(tables.select("url", "table_pos", "table.*"), "rows", "row_pos", "cells")
 
@@ -96,7 +96,7 @@ def cell_coverage(pages: DataFrame) -> DataFrame:
 
 def page_hrefs(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every link in the current pages: its `href` as written and its absolute `target`."""
-    found = html.with_hrefs(current_copies(pages).select("url", "html"))
+    found = page_reader.with_hrefs(current_copies(pages).select("url", "html"))
     hrefs = found.select("url", F.explode("hrefs").alias("href"))
     return hrefs.withColumn("target", links.absolute_url(links.strip("href"), site.base_url))
 
@@ -155,7 +155,7 @@ def unplayed_matches(copies: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
 
 def match_rows(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The dated rows of each copy's first log table, as text, by `url` and `row_pos`."""
-    tables = html.with_tables(copies.select("url", "html"), LOG_TABLES)
+    tables = page_reader.with_tables(copies.select("url", "html"), LOG_TABLES)
     first = tables.select("url", F.get("tables", 0)["rows"].alias("rows"))
     cells = F.col("cells")
     report = F.coalesce(cells["match_report"]["href"], cells["date"]["href"])
@@ -183,7 +183,7 @@ def _explode_from_one(rows: DataFrame, array: str, position: str, item: str) ->
 
 def _row_links(copies: DataFrame, cell_tags: Sequence[str], stat: str, marker: str) -> DataFrame:
     """Per table row, the first link with the marker in the row's `stat` cell, if it has text."""
-    rows = html.with_cell_links(copies.select("url", "html"), cell_tags, stat)
+    rows = page_reader.with_cell_links(copies.select("url", "html"), cell_tags, stat)
     first = F.get(F.filter("links", lambda link: link["href"].contains(marker)), 0)
     return (
         _explode_from_one(rows, "cell_links", "link_pos", "links")

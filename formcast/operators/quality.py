@@ -1,10 +1,11 @@
 """Checks that name what later stages would silently coerce, drop or multiply."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import links, parsing
-from formcast.functions.scoring import position_group
 from formcast.operators.form import league_reports
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.schemas import LOG_KEY, STAT_COLUMNS
@@ -14,21 +15,24 @@ _REQUIRED = (*LOG_KEY, "season", "team", "opponent")
 
 def faulty_rows(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The log rows that have a fault, whole, with the list of their `faults`."""
-    unreadable = [F.isnotnull(name) & parsing.parse_number(name).isNull() for name in STAT_COLUMNS]
+    unreadable = [parsing.parse_number(name).isNull() != F.isnull(name) for name in STAT_COLUMNS]
     checks = {
         **{f"no_{name}": F.isnull(name) for name in _REQUIRED},
         "bad_date": parsing.parse_date("date").isNull(),
         "bad_number": F.greatest(*unreadable),
         "bad_score": parsing.goals_against().isNull(),
-        "unknown_position": F.isnotnull("position") & position_group(rules).isNull(),
-        "superseded": F.isnull("is_latest"),
+        "unknown_position": ~F.col("position").isin(*chain(*rules.position_groups.values())),
     }
-    latest = logs.groupBy(*LOG_KEY).agg(F.max("ingest_seq").alias("ingest_seq"))
-    marked = logs.join(latest.select("ingest_seq", F.lit(True).alias("is_latest")), "ingest_seq", "left")
-    faults = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    # As a generator's output the list is computed once; a projection would repeat it in the filter.
-    checked = marked.select(*logs.columns, F.explode(F.array(faults)).alias("faults"))
-    return checked.where(F.size("faults") > 0)
+    found = F.concat_ws(" ", *[F.when(failed, name) for name, failed in checks.items()])
+    latest = logs.groupBy(*LOG_KEY).agg(F.max("ingest_seq").alias("latest_seq")).select("latest_seq")
+    superseded = F.isnull("latest_seq")
+    faults = F.split(F.trim(F.concat_ws(" ", "found", F.when(superseded, "superseded"))), " ")
+    return (
+        logs.withColumn("found", found)
+        .join(latest, F.col("ingest_seq") == F.col("latest_seq"), "left")
+        .where(superseded | (F.col("found") != ""))
+        .select(*logs.columns, faults.alias("faults"))
+    )
 
 
 def repaired_keys(logs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on points that were actually scored.
 
-`logs` holds one row of text per player and match, as `merge.latest_logs` gives it.
+`logs` holds one row per player and match, as `appearances.scored` gives it under the same rules.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from formcast.functions import scoring
 from formcast.functions.ordering import ascending, best_first
 from formcast.functions.parsing import finite, flag, or_zero, start_flag
-from formcast.operators.appearances import in_league, ready_to_score, scored
-from formcast.operators.keyed import first_per_key, top_k
+from formcast.operators.appearances import in_league
+from formcast.operators.keyed import first_per_key, top_k, with_totals
 from formcast.operators.ordered import OrderedGroups, shared_rank
 from formcast.operators.outlook import plays_enough
 from formcast.rules import EVENTS, PICKS_PER_POSITION, POSITIONS, STANDARD_RULES, Rules
@@ -39,12 +39,9 @@ def team_points_share(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     squad = ["season", "team"]
     players = _league_groups(logs, rules, *squad, "player_id")
     players = checkpointed(players.agg(F.sum("fantasy_points").alias("points")))
-    teams = players.groupBy(*squad).agg(F.sum("points").alias("team_points"))
-    ranked = shared_rank(players, squad, F.round("points", _RANK_DECIMALS), "team_rank")
-    share = _ratio(F.col("points"), F.col("team_points")).alias("share")
-    return ranked.join(teams, squad).select(
-        *squad, "player_id", "points", "team_points", share, "team_rank"
-    )
+    players = checkpointed(with_totals(players, squad, team_points=F.sum("points")))
+    shares = players.withColumn("share", _ratio(F.col("points"), F.col("team_points")))
+    return shared_rank(shares, squad, F.round("points", _RANK_DECIMALS), "team_rank")
 
 
 def points_conceded(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -79,7 +76,7 @@ def club_spells(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     def moves(window: WindowSpec) -> dict[str, Column]:
         return {"moved": flag(~F.col("team").eqNullSafe(F.lag("team").over(window)))}
 
-    history = scored(logs, rules).select("player_id", "date", "team", "ingest_seq", "fantasy_points")
+    history = logs.select("player_id", "date", "team", "ingest_seq", "fantasy_points")
     history = checkpointed(history.dropna(subset=["player_id", "date", "team"]))
     careers = OrderedGroups(history, ["player_id"], ["date", "ingest_seq"])
     numbered = careers.running_total(careers.look_back(history, 1, moves), F.col("moved"), "spell_no")
@@ -91,9 +88,8 @@ def club_spells(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
             F.sum("fantasy_points").alias("points"),
         )
     )
-    latest = spells.groupBy("player_id").agg(F.max("spell_no").alias("last_spell"))
-    is_current = (F.col("spell_no") == F.col("last_spell")).alias("is_current")
-    return spells.join(latest, "player_id").select(*spells.columns, is_current)
+    is_current = (F.col("spell_no") == F.col("spells")).alias("is_current")
+    return with_totals(spells, ["player_id"], spells=F.count("*")).select(*spells.columns, is_current)
 
 
 def points_breakdown(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -173,7 +169,7 @@ def _ratio(part: Column, whole: Column) -> Column:
 
 
 def _league_rows(logs: DataFrame, rules: Rules, *required: str) -> DataFrame:
-    return scored(logs.where(in_league(rules)), rules).dropna(subset=required)
+    return logs.where(in_league(rules)).dropna(subset=required)
 
 
 def _league_groups(logs: DataFrame, rules: Rules, *keys: str) -> GroupedData:
@@ -182,7 +178,5 @@ def _league_groups(logs: DataFrame, rules: Rules, *keys: str) -> GroupedData:
 
 def _event_totals(logs: DataFrame, rules: Rules) -> DataFrame:
     """Per player, season and position played, a column of league units for each event."""
-    keys = ["player_id", "season", "position_fantasy"]
-    league = ready_to_score(logs.where(in_league(rules)), rules).dropna(subset=keys)
     totals = [F.sum(units).alias(event) for event, units in scoring.event_units().items()]
-    return league.groupBy(*keys).agg(*totals)
+    return _league_groups(logs, rules, "player_id", "season", "position_fantasy", "position_enc").agg(*totals)

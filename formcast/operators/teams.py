@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formcast.operators.appearances import with_score
 from formcast.operators.components import with_component
 from formcast.operators.form import league_reports
+from formcast.operators.keyed import join_by_key, with_totals
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.sources.scratch import checkpointed, staged
 
@@ -47,7 +48,7 @@ def _meetings(pairs: DataFrame, teams: DataFrame) -> DataFrame:
     """
     rated = teams.select(F.col("team").alias("opponent"), F.lit(True).alias("is_rated"))
     stand_in = F.when(F.col("is_rated"), F.col("opponent")).otherwise(F.col("team"))
-    return staged(pairs.join(rated, "opponent", "left").withColumn("opponent", stand_in))
+    return staged(join_by_key(pairs, rated, ["opponent"], "left").withColumn("opponent", stand_in))
 
 
 def _rate(meetings: DataFrame, opposing: DataFrame, goals: str, mean_goals: float) -> DataFrame:
@@ -62,10 +63,8 @@ def divisions(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     meetings = checkpointed(league_reports(logs, rules).select("team", "opponent").distinct())
     names = meetings.select(F.explode(F.array("team", "opponent")).alias("team")).distinct()
     members = checkpointed(with_component(names, "team", meetings))
-    groups = members.groupBy("component").agg(
-        F.min("team").alias("division"), F.count("*").alias("division_size")
-    )
-    return members.join(groups, "component").drop("component")
+    sized = with_totals(members, ["component"], division=F.min("team"), division_size=F.count("*"))
+    return sized.drop("component")
 
 
 def name_aliases(logs: DataFrame) -> DataFrame:
@@ -76,13 +75,9 @@ def name_aliases(logs: DataFrame) -> DataFrame:
     side = ["match_id", "opponent"]
     uses = checkpointed(logs.dropna(subset="team").groupBy("team", *side).count())
     names = uses.groupBy("team").agg(F.sum("count").alias("n_rows"))
-    sides = uses.dropna(subset=side)
     # Linking each name to the side's first connects the same names as linking all pairs would.
-    first_names = sides.groupBy(*side).agg(F.min("team").alias("first_name"))
-    links = sides.join(first_names, side).select("team", "first_name")
-    members = checkpointed(with_component(names, "team", links))
-    groups = members.groupBy("component").agg(
-        F.min_by("team", F.struct(-F.col("n_rows"), "team")).alias("canonical_team"),
-        F.count("*").alias("spellings"),
-    )
-    return members.join(groups, "component").drop("component")
+    sides = with_totals(uses.dropna(subset=side), side, first_name=F.min("team"))
+    members = checkpointed(with_component(names, "team", sides.select("team", "first_name")))
+    commonest = F.min_by("team", F.struct(-F.col("n_rows"), "team"))
+    groups = with_totals(members, ["component"], canonical_team=commonest, spellings=F.count("*"))
+    return groups.drop("component")

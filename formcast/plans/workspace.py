@@ -62,3 +62,8 @@ class Workspace:
         self.picks = PublishedTable(folder / "picks")
         self.quarantine = PublishedTable(folder / "quarantine")
         self.rejected_records = PublishedTable(folder / "rejected_records")
+
+    def superseded(self) -> list[Folder]:
+        """The versions of all tables and models that have been replaced."""
+        outputs = [Versions(self.folder / name) for name in sorted(self.folder.names())]
+        return [version for output in outputs for version in output.superseded()]

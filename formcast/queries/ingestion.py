@@ -9,7 +9,7 @@ from formcast.operators.crawl import Crawl
 from formcast.plans import ingest
 from formcast.plans.ingest import Refresh
 from formcast.plans.workspace import Workspace
-from formcast.queries.inputs import new_workspace, stored_workspace, unique_logs
+from formcast.queries.inputs import new_workspace, stored_workspace
 from formcast.rules import DEFAULT_SITE
 from formcast.schemas import FIXTURE_COLUMNS, LOG_COLUMNS, LOG_ORDER
 from formcast.sources.csv_files import publish_csv, read_numbered_csv
@@ -41,7 +41,7 @@ def refresh_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs with only the last row to arrive for each player and match."""
-    return unique_logs(spark, data_dir)
+    return merge.latest_logs(read_table(spark, data_dir, "match_logs"))
 
 
 def dedup_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formcast.operators.appearances import scored
 from formcast.operators.form import feature_table
 from formcast.operators.merge import latest_logs
 from formcast.operators.outlook import next_fixtures
@@ -26,9 +27,9 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return empty_table(spark, INPUT_SCHEMAS[name])
 
 
-def unique_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored logs with one row per player and match."""
-    return latest_logs(read_table(spark, data_dir, "match_logs"))
+def appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scored row per player and match. Scoring first leaves fewer columns to shuffle."""
+    return latest_logs(scored(read_table(spark, data_dir, "match_logs")))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ MODEL_FEATURES = {
     "FW": (*SHARED_FEATURES, "goals_roll5", "shots_roll5", "xg_roll5", "assists_roll5"),
 }
 ALL_FEATURES = tuple(dict.fromkeys(name for names in MODEL_FEATURES.values() for name in names))
+# The inputs that describe the player rather than the match.
+PLAYER_FEATURES = tuple(name for name in ALL_FEATURES if name not in ("is_home", *OPPONENT_FORM))
 LABEL = "fantasy_points"
 
 # A player needs this many minutes a match, over the last five, to be picked.

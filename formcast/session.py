@@ -15,6 +15,13 @@ SETTINGS = {
     # Logs and pages compress more than tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM interprets longer methods, which is slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the rows seen, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from formcast.operators.keyed import join_null_safe
+from formcast.operators.keyed import join_by_key
 from formcast.sources.folder import Folder
 from formcast.sources.scratch import staged
 from formcast.sources.tables import conform, empty_table
@@ -35,6 +35,13 @@ class Versions:
                 return self.folder / name
         return None
 
+    def superseded(self) -> list[Folder]:
+        """The older versions that new readers no longer need, for whoever manages retention."""
+        needed = {version.name for version in (self.latest(), self.latest(FULL)) if version}
+        started = sorted(self._started())
+        newest = max((number for number, name in started if name in needed), default=0)
+        return [self.folder / name for number, name in started if number < newest and name not in needed]
+
     @contextmanager
     def new(self, kind: str = FULL) -> Iterator[Folder]:
         """A path to write to. It becomes the latest version if the block ends without error."""
@@ -132,5 +139,5 @@ class KeyedTable(PublishedTable):
         return latest if latest and latest.name.endswith(CHANGES) else None
 
     def _lay_over(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = join_null_safe(older, newer.select(*self._keys), self._keys, "left_anti")
+        untouched = join_by_key(older, newer.select(*self._keys), self._keys, "left_anti")
         return untouched.unionByName(self._conform(newer))

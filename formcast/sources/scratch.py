@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def application_folder(spark: SparkSession) -> Folder:
     """The running application's own part of the shared folder."""
-    return Folder(spark, f"{_shared_root(spark)}/formcast-{spark.sparkContext.applicationId}")
+    return Folder(spark, f"{shared_root(spark)}/formcast-{spark.sparkContext.applicationId}")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -22,7 +22,7 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
-    _shared_root(rows.sparkSession)
+    shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -34,7 +34,8 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 from formcast.functions.parsing import or_zero
 from formcast.operators.appearances import SCORING_INPUTS, in_league, scored
 from formcast.operators.form import current_form
+from formcast.operators.keyed import join_by_key
 from formcast.operators.merge import ARRIVAL, PRECEDENCE
 from formcast.plans.ingest import merge_into
 from formcast.rules import PLAYER_FORM_WINDOWS, STANDARD_RULES, Rules
@@ -48,7 +49,7 @@ class PlayerSummary(TableJob):
             self._summary.publish(self._summarise(self._winners.read()))
             return
         players = increment.select("player_id").distinct()
-        fresh = self._summarise(self._winners.read().join(players, "player_id", "left_semi"))
+        fresh = self._summarise(join_by_key(self._winners.read(), players, ["player_id"], "left_semi"))
         # A player with nothing left to summarise gets a blank row, which displaces the old ones.
         self._summary.replace_keys(players.join(fresh, "player_id", "left"))
 

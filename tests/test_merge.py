@@ -93,8 +93,8 @@ def test_a_reader_keeps_its_version(spark, folder):
     assert opened.collect() == [("a", "old")]
 
 
-@pytest.mark.parametrize(("fold_share", "full_versions"), [(100, 1), (0, 2)])
-def test_replacing_keys(spark, folder, fold_share, full_versions):
+@pytest.mark.parametrize(("fold_share", "base"), [(100, "v000001-full"), (0, "v000003-full")])
+def test_replacing_keys(spark, folder, fold_share, base):
     initial = pairs(spark, ("a", "1"), ("a", "2"), (None, "3"), ("b", "4"), ("c", "5"))
     table = KeyedTable(folder, ["key"], PAIRS, initial, fold_share)
     table.replace_keys(pairs(spark, ("b", "6")))
@@ -103,4 +103,5 @@ def test_replacing_keys(spark, folder, fold_share, full_versions):
     table.replace_keys(pairs(spark, ("e", "12")))
     expected = pairs(spark, ("a", "7"), (None, "9"), ("b", "6"), ("c", "5"), ("d", "10"), ("d", "11"), ("e", "12"))
     assert_same_rows(rows_of(table.read()), rows_of(expected))
-    assert sum(name.endswith("full") for name in folder.names()) == full_versions
+    in_use = set(folder.names()) - {version.name for version in table.versions.superseded()}
+    assert in_use == {base, "v000004-changes"}
