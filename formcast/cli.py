@@ -1,6 +1,5 @@
 """The command line: `python -m formcast COMMAND --workspace FOLDER ...`."""
 
-import argparse
 import datetime
 import logging
 from argparse import ArgumentParser, Namespace

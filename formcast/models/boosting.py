@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from formcast.models.dataset import SEED
 from formcast.rules import LABEL, MODEL_FEATURES
 from formcast.schemas import FEATURE_KEY
-from formcast.sources.scratch import shared_root
+from formcast.sources.scratch import checkpointed
 
 VECTOR = "feature_vector"
 PREDICTION = "predicted_pts"
@@ -102,15 +102,14 @@ def vectorised(rows: DataFrame, position: str, features: Sequence[str]) -> DataF
 
 def fit(training: DataFrame, position: str, boosting: Boosting = STANDARD_BOOSTING) -> PositionModel:
     """Fit a position's model to its training rows, of which there must be at least one."""
-    # MLlib cuts the lineage of its residuals only if a checkpoint folder is in place.
-    shared_root(training.sparkSession)
     features = MODEL_FEATURES[position]
     rows = vectorised(training, position, features).select(*FEATURE_KEY, VECTOR, LABEL)
     n_rows, mean = rows.agg(F.count("*"), F.avg(LABEL)).first()
-    # MLlib samples by partition and row order. Fixing both makes the model depend on the data
-    # alone, and lets a lost partition be rebuilt exactly.
+    # MLlib samples by partition and row order; fixing both makes a model depend on the data alone.
     arranged = rows.repartition(_tasks_for(n_rows), *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
-    return PositionModel(position, features, boosting.regressor().fit(arranged), n_rows, mean)
+    # After the loss of an executor, MLlib rebuilds its cache from this checkpoint.
+    ensemble = boosting.regressor().fit(checkpointed(arranged.select(VECTOR, LABEL)))
+    return PositionModel(position, features, ensemble, n_rows, mean)
 
 
 def predict(models: Sequence[PositionModel], rows: DataFrame) -> DataFrame:

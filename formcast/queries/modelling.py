@@ -1,16 +1,19 @@
 """Queries that train, examine and apply the position models.
 
 `train_by_position`, `model_registry` and `weekly_run` always train. The other queries that need
-the models load those that this application has saved for the same logs, and train if it has none.
+the models load those that this application has saved for the same logs and settings, and train
+only if it has none.
 """
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models import boosting, dataset, diagnostics, experiments, picks, training
-from formcast.models.boosting import PREDICTION, PositionModel
+from formcast.models import dataset, diagnostics, experiments, picks, training
+from formcast.models.boosting import PREDICTION, STANDARD_BOOSTING, Boosting, PositionModel, predict
+from formcast.models.experiments import QUICK_BOOSTING
 from formcast.models.registry import ModelRegistry
 from formcast.operators import outlook, profiles
 from formcast.plans.weekly import run_week
@@ -53,110 +56,133 @@ def form_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.form_baselines(_training(spark, data_dir))
 
 
-def train_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_by_position(
+    spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Train and save a model per position, and give its error on held-out players."""
-    registry = _registry(spark, data_dir)
-    training.train(_split(spark, data_dir), registry)
-    return _listed(registry.manifest()).drop("trees", "fitted_rows", "fitted_mean")
+    lab = _Lab(spark, data_dir, boosting)
+    lab.train()
+    return _listed(lab.registry.manifest()).drop("trees", "fitted_rows", "fitted_mean")
 
 
-def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save and load the models, and check that every prediction survives the round trip."""
-    split, registry = _split(spark, data_dir), _registry(spark, data_dir)
-    return _listed(training.check_reload(split, training.train(split, registry), registry))
+def model_registry(spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
+    """Train, save and load the models, and check that every prediction survives being saved."""
+    lab = _Lab(spark, data_dir, boosting)
+    return _listed(training.check_reload(lab.split, lab.train(), lab.registry))
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Every training row with its model's prediction and whether the model has seen it."""
-    predicted = boosting.predict(_saved_models(spark, data_dir), _split(spark, data_dir))
-    return predicted.select(*FEATURE_KEY, "position_fantasy", "player_id", LABEL, "is_holdout", PREDICTION)
+    lab = _Lab(spark, data_dir, boosting)
+    shown = (*FEATURE_KEY, "position_fantasy", "player_id", LABEL, "is_holdout", PREDICTION)
+    return predict(lab.saved_models(), lab.split).select(*shown)
 
 
-def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_mae(spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """The held-out error of the saved models, measured again from their predictions."""
-    return training.holdout_errors(_split(spark, data_dir), _saved_models(spark, data_dir))
+    lab = _Lab(spark, data_dir, boosting)
+    return training.holdout_errors(lab.split, lab.saved_models())
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Training and held-out error after every 50 trees, to show how many are needed."""
-    return diagnostics.boosting_curve(_split(spark, data_dir), _saved_models(spark, data_dir))
+    lab = _Lab(spark, data_dir, boosting)
+    return diagnostics.boosting_curve(lab.split, lab.saved_models())
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """How each model's held-out error grows when one of its inputs says nothing."""
-    return diagnostics.feature_importance(_split(spark, data_dir), _saved_models(spark, data_dir))
+    lab = _Lab(spark, data_dir, boosting)
+    return diagnostics.feature_importance(lab.split, lab.saved_models())
 
 
-def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_cross_validation(
+    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
     """Each position's error on unseen players, over five folds."""
-    return experiments.cross_validate(_training(spark, data_dir))
+    return experiments.cross_validate(_training(spark, data_dir), boosting=boosting)
 
 
-def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosting(spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Two tree depths and two learning rates compared on the same held-out players."""
-    return experiments.tune(_training(spark, data_dir))
+    return experiments.tune(_training(spark, data_dir), boosting=boosting)
 
 
-def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Each position's error on a season when it has learnt only from earlier ones."""
-    return experiments.backtest_seasons(_training(spark, data_dir))
+    return experiments.backtest_seasons(_training(spark, data_dir), boosting=boosting)
 
 
-def batch_predict(spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY) -> DataFrame:
+def batch_predict(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """The predicted points of every candidate in their next fixture."""
-    return _predictions(spark, data_dir, cutoff).select(
-        "player_id", "position_fantasy", "team", "fixture_date", "next_opponent", PREDICTION
-    )
+    predicted = _Lab(spark, data_dir, boosting).next_points(inputs.next_matches(spark, data_dir, cutoff))
+    shown = ("player_id", "position_fantasy", "team", "fixture_date", "next_opponent", PREDICTION)
+    return predicted.select(*shown)
 
 
-def recommend_top_five(spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY) -> DataFrame:
+def recommend_top_five(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """The five players per position who are predicted to score most in their next fixture."""
     next_matches = inputs.next_matches(spark, data_dir, cutoff)
-    return picks.top_picks(_predictions(spark, data_dir, cutoff), next_matches)
+    return picks.top_picks(_Lab(spark, data_dir, boosting).next_points(next_matches), next_matches)
 
 
-def five_fixture_forecast(spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY) -> DataFrame:
+def five_fixture_forecast(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """The predicted points of every candidate in each of their team's next five fixtures."""
-    features, fixtures = inputs.features(spark, data_dir), inputs.stored_table(spark, data_dir, "fixtures")
-    players = outlook.candidates(features, outlook.next_fixtures(fixtures, cutoff))
-    remaining = outlook.remaining_fixtures(fixtures, outlook.team_strength(features), cutoff)
+    lab, fixtures = _Lab(spark, data_dir, boosting), inputs.stored_table(spark, data_dir, "fixtures")
+    players = outlook.candidates(lab.features, outlook.next_fixtures(fixtures, cutoff))
+    remaining = outlook.remaining_fixtures(fixtures, outlook.team_strength(lab.features), cutoff)
     ahead = checkpointed(outlook.over_fixtures(players, remaining, horizon=5))
-    return boosting.predict(_saved_models(spark, data_dir), ahead).select(
+    return predict(lab.saved_models(), ahead).select(
         "player_id", "fixture_no", "position_fantasy", "team", "fixture_date", "opponent", PREDICTION
     )
 
 
-def weekly_run(spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY) -> DataFrame:
+def weekly_run(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """The picks after a whole week's work: refresh from the pages, prepare, train and recommend."""
     pages = read_table(spark, data_dir, "site_pages")
-    return run_week(inputs.stored_workspace(spark, data_dir), pages, cutoff)
-
+    return run_week(inputs.stored_workspace(spark, data_dir), pages, cutoff, boosting)
 
-def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.training_rows(inputs.features(spark, data_dir))
 
+class _Lab:
+    """The features, split and models of a data folder's logs, as one query needs them."""
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.with_holdout(_training(spark, data_dir))
+    def __init__(self, spark: SparkSession, data_dir: str, boosting: Boosting):
+        self._boosting = boosting
+        self.features = inputs.features(spark, data_dir)
+        logs = Folder(spark, table_path(data_dir, "match_logs"))
+        source = hashlib.sha256(repr((logs.path, logs.size(), logs.modified_at(), boosting)).encode())
+        self.registry = ModelRegistry(application_folder(spark) / f"models-{source.hexdigest()}")
 
+    @cached_property
+    def split(self) -> DataFrame:
+        return dataset.with_holdout(dataset.training_rows(self.features), self._boosting.seed)
 
-def _registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
-    """This application's registry for the logs as they now stand."""
-    logs = Folder(spark, table_path(data_dir, "match_logs"))
-    state = hashlib.sha256(f"{logs.path} {logs.size()} {logs.modified_at()}".encode()).hexdigest()
-    return ModelRegistry(application_folder(spark) / f"models-{state}")
+    def train(self) -> list[PositionModel]:
+        return training.train(self.split, self.registry, self._boosting)
 
+    def saved_models(self) -> list[PositionModel]:
+        if not self.registry.exists():
+            self.train()
+        return self.registry.load()
 
-def _saved_models(spark: SparkSession, data_dir: str) -> list[PositionModel]:
-    registry = _registry(spark, data_dir)
-    if not registry.exists():
-        training.train(_split(spark, data_dir), registry)
-    return registry.load()
+    def next_points(self, next_matches: DataFrame) -> DataFrame:
+        return picks.next_match_points(self.saved_models(), self.features, next_matches)
 
 
-def _predictions(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> DataFrame:
-    features, next_matches = inputs.features(spark, data_dir), inputs.next_matches(spark, data_dir, cutoff)
-    return picks.next_match_points(_saved_models(spark, data_dir), features, next_matches)
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.training_rows(inputs.features(spark, data_dir))
 
 
 def _listed(models: DataFrame) -> DataFrame:

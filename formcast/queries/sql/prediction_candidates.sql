@@ -5,7 +5,7 @@ WITH prospects AS (
         started_num_roll5, minutes_roll3, minutes_roll5, fantasy_points_roll3,
         fantasy_points_roll5, fantasy_points_roll10, strength.opponent_goals_for_roll5,
         strength.opponent_goals_against_roll5, strength.opponent_clean_sheet_roll5,
-        gk_saves_roll5, gk_save_pct_roll5, goals_roll5, assists_roll5, xg_roll5, shots_roll5
+        gk_saves_roll5, gk_save_pct_roll5, goals_roll5, assists_roll5, shots_roll5, xg_roll5
     FROM latest_player_state state
     JOIN next_fixture USING (team)
     LEFT JOIN latest_team_strength strength USING (next_opponent)

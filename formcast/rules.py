@@ -64,7 +64,15 @@ MODEL_FEATURES = {
     "MF": (*SHARED_FEATURES, "goals_roll5", "assists_roll5", "shots_roll5", "xg_roll5"),
     "FW": (*SHARED_FEATURES, "goals_roll5", "shots_roll5", "xg_roll5", "assists_roll5"),
 }
-ALL_FEATURES = tuple(dict.fromkeys(name for names in MODEL_FEATURES.values() for name in names))
+ALL_FEATURES = (
+    *SHARED_FEATURES,
+    "gk_saves_roll5",
+    "gk_save_pct_roll5",
+    "goals_roll5",
+    "assists_roll5",
+    "shots_roll5",
+    "xg_roll5",
+)
 # The inputs that describe the player rather than the match.
 PLAYER_FEATURES = tuple(name for name in ALL_FEATURES if name not in ("is_home", *OPPONENT_FORM))
 LABEL = "fantasy_points"

@@ -141,7 +141,9 @@ class Site:
             dict(league_url=url, team=team, team_pos=n, team_url=absolute(href))
             for url in sorted(self.trees)
             if "/comps/" in url
-            for n, (team, href) in enumerate(dict(self._row_links(url, ("td",), "team", "/squads/")).items(), 1)
+            for n, (team, href) in enumerate(
+                dict(self._row_links(url, ("td",), "team", "/squads/")).items(), 1
+            )
         ]
 
     def player_links(self, team_url: str) -> list[dict]:

@@ -46,10 +46,11 @@ def fetches() -> list[dict]:
         '<tr><th data-stat="team"><a href="/en/squads/th/x">Header</a></th></tr>',
         row(team=link("/en/squads/gone/Gone", "Gone &amp; Lost")),
     )
+    undated = [fixture("TBD", round="1"), fixture("TBD", round="2"), fixture("")]
     north = (
         table("squad", player("a1", "Twin"), player("b2", "Solo"), player("c3", "Twin"), player("XX", "Bad"))
         + table("schedule_played", fixture("2026-01-01", result="W 1–0"), fixture("2026-03-01", comp="Cup"))
-        + f"<!--{table('matchlogs_for', fixture('TBD', round='1'), fixture('TBD', round='2'), fixture(''))}-->"
+        + f"<!--{table('matchlogs_for', *undated)}-->"
         + f"<!--{table('schedule_next', fixture('2027-01-01'))}-->"
     )
     south = table("squad", player("b2", "Solo"), player("d4", "Failed"), player("e5", "Empty"))
@@ -72,7 +73,10 @@ def fetches() -> list[dict]:
     )
     pages = [
         (f"{BASE}/en/comps/1/League-Stats", first_league),
-        (f"{BASE}/en/comps/2/League-Stats", table("standings", row(team=link("/en/squads/n/North", "North")))),
+        (
+            f"{BASE}/en/comps/2/League-Stats",
+            table("standings", row(team=link("/en/squads/n/North", "North"))),
+        ),
         (f"{BASE}/en/squads/n/North", north),
         (f"{BASE}/en/squads/s/South", "<p>replaced at the same moment</p>"),
         (f"{BASE}/en/squads/s/South", south),
@@ -80,8 +84,14 @@ def fetches() -> list[dict]:
         (f"{BASE}/en/squads/s/South", None, 20),
         (f"{BASE}/en/squads/unlinked/x", table("schedule", player("f6", "Stray"), fixture("2026-05-01"))),
         (log_url("b2"), broken),
-        (log_url("b2", "2024-2025"), f"<!--\n{table('matchlogs_all', match('m1', '2025-05-01', '3'))}\xa0-->"),
-        (log_url("c3"), table("matchlogs_all", match("m1", "2025-09-09", "1"), match("m1", "2025-08-05", "2"))),
+        (
+            log_url("b2", "2024-2025"),
+            f"<!--\n{table('matchlogs_all', match('m1', '2025-05-01', '3'))}\xa0-->",
+        ),
+        (
+            log_url("c3"),
+            table("matchlogs_all", match("m1", "2025-09-09", "1"), match("m1", "2025-08-05", "2")),
+        ),
         (log_url("d4"), None),
         (log_url("e5"), table("matchlogs_all") + table("matchlogs_other", match("m9", "2025-08-09"))),
         (f"{BASE}/en/news/1", link("#top", "") + link("  ", "blank") + link("HTTP://x", "") + "<a>1 < 2</a>"),

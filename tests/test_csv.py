@@ -27,7 +27,9 @@ from tests.support import (
 )
 
 # Awkward field values, made up for the tests.
-AWKWARD = ['"', '""', ",", "\n", "\r\n", "a\rb", "\\", '\\"', " ", " x ", "NA", "null", "007", "#", "ż😀", "\t"]
+AWKWARD = [
+    '"', '""', ",", "\n", "\r\n", "a\rb", "\\", '\\"', " ", " x ", "NA", "null", "007", "#", "ż😀", "\t"
+]
 
 
 def as_files(*contents: str | None) -> list[dict]:
@@ -76,10 +78,14 @@ def test_typed_records(spark, sample_dir, tmp_path):
 
 def test_history_in_files_takes_in_scraped_rows(spark, messy_dir):
     records, _ = brute_force.csv_records(read_rows(messy_dir, "log_exports"))
-    scraped = sorted(read_rows(messy_dir, "log_batches"), key=lambda row: (row["batch_id"], row["ingest_seq"]))
+    scraped = sorted(
+        read_rows(messy_dir, "log_batches"), key=lambda row: (row["batch_id"], row["ingest_seq"])
+    )
     arrivals = [dict(row, origin="file", source_id=row["file_id"]) for row in records]
     arrivals += [dict(row, origin="batch", source_id=row["ingest_seq"], record_no=0) for row in scraped]
-    expected = [pick(row, "origin", "source_id", "record_no", *LOG_COLUMNS) for row in brute_force.merged(arrivals)]
+    expected = [
+        pick(row, "origin", "source_id", "record_no", *LOG_COLUMNS) for row in brute_force.merged(arrivals)
+    ]
     assert_same_rows(rows_of(ingestion.merge_csv_history(spark, messy_dir)), expected)
 
 

@@ -82,16 +82,22 @@ def test_the_picks_are_the_best_predicted_candidates(spark, workspace, messy_dir
         "fixture_rows": len(read_rows(refreshed_dir, "fixtures")),
         "feature_rows": run_statement(refreshed_dir, "prepare_features").num_rows,
     }
-    shown = ("position_fantasy", "player_id", "player", "team", "next_opponent", "next_venue", "minutes_roll5")
+    shown = (
+        "position_fantasy", "player_id", "player", "team", "next_opponent", "next_venue", "minutes_roll5"
+    )
     expected = []
     for model in workspace.models.load():
-        field = sorted(rows_of(model.predict(candidates)), key=lambda row: (-row[PREDICTION], row["player_id"]))
+        field = sorted(
+            rows_of(model.predict(candidates)), key=lambda row: (-row[PREDICTION], row["player_id"])
+        )
         for rank, row in enumerate(field[:5], 1):
             place = {"rank": rank, "candidates": len(field), "fixture_date": row["fixture_date"].isoformat()}
             expected.append(pick(row, *shown, PREDICTION) | place | sizes)
     assert len(expected) > 10
     assert_same_rows(week(workspace, messy_dir), expected)
-    assert_matches_statement(workspace.picks.read().select("fixture_label").distinct(), refreshed_dir, "fixture_date_label")
+    assert_matches_statement(
+        workspace.picks.read().select("fixture_label").distinct(), refreshed_dir, "fixture_date_label"
+    )
 
 
 def test_a_stopped_run_resumes_without_repeating_stages(workspace, messy_dir, folder, monkeypatch):
@@ -121,7 +127,9 @@ def test_a_position_without_a_model_is_left_out(spark, workspace, refreshed_dir)
 
 
 def test_each_coming_fixture_brings_its_own_ground_and_opponent(spark, messy_dir):
-    players, fixtures = (run_statement(messy_dir, name) for name in ("prediction_candidates", "fixture_difficulty"))
+    players, fixtures = (
+        run_statement(messy_dir, name) for name in ("prediction_candidates", "fixture_difficulty")
+    )
     expected = [
         {name: value for name, value in (player | fixture).items() if not name.startswith("next_")}
         for player in players.to_pylist()
@@ -163,7 +171,9 @@ def test_commands_take_over_a_csv_history(spark, folder, tmp_path):
     (tmp_path / "history.csv").write_text("player_id,match_id,goals\np,m1,1\np,m1,2\n", encoding="utf-8")
     (tmp_path / "old").mkdir()
     (tmp_path / "old" / "a.csv").write_text("goals,match_id,player_id\n3,m1,p\n4,m2,p\n", encoding="utf-8")
-    (tmp_path / "old" / "b.csv").write_text("match_id,player_id,goals\nm2,p,5\nm3,p,6,extra\n", encoding="utf-8")
+    (tmp_path / "old" / "b.csv").write_text(
+        "match_id,player_id,goals\nm2,p,5\nm3,p,6,extra\n", encoding="utf-8"
+    )
     history = ["--initial-logs", str(tmp_path / "history.csv")]
     main(["import-csv", "--files", str(tmp_path / "old"), "--workspace", folder.path, *history])
     workspace = Workspace(folder)

@@ -101,7 +101,9 @@ def test_replacing_keys(spark, folder, fold_share, base):
     table.replace_keys(pairs(spark, ("a", "7"), ("d", "8")))
     table.replace_keys(pairs(spark, (None, "9"), ("d", "10"), ("d", "11")))
     table.replace_keys(pairs(spark, ("e", "12")))
-    expected = pairs(spark, ("a", "7"), (None, "9"), ("b", "6"), ("c", "5"), ("d", "10"), ("d", "11"), ("e", "12"))
+    expected = pairs(
+        spark, ("a", "7"), (None, "9"), ("b", "6"), ("c", "5"), ("d", "10"), ("d", "11"), ("e", "12")
+    )
     assert_same_rows(rows_of(table.read()), rows_of(expected))
     in_use = set(folder.names()) - {version.name for version in table.versions.superseded()}
     assert in_use == {base, "v000004-changes"}

@@ -122,7 +122,9 @@ def test_match_rows(check, site):
 
 
 def test_streamed_match_rows(check, site):
-    expected = [row | pick(copy, "page_id") for url, copy in site.current.items() for row in site.match_rows(url)]
+    expected = [
+        row | pick(copy, "page_id") for url, copy in site.current.items() for row in site.match_rows(url)
+    ]
     check(live.stream_log_pages, expected)
 
 
@@ -187,7 +189,9 @@ def test_unclosed_comments_and_long_pages(spark):
     table = odd_site.table("matchlogs", odd_site.match("m1", "2025-08-01"))
     long_page = "<p class='x'>text " * 100_000 + f"<!--{table}-->"
     texts = [f"<p><!-- {table}", f"<script><!--{table}-->", f"<!--{table}--><!-- {table}", long_page]
-    fetches = frame(spark, [odd_site.fetch(n, str(n), text) for n, text in enumerate(texts)], schemas.SITE_PAGES)
+    fetches = frame(
+        spark, [odd_site.fetch(n, str(n), text) for n, text in enumerate(texts)], schemas.SITE_PAGES
+    )
     revealed = pages.expand_comments(fetches).orderBy("page_id").select("revealed").collect()
     assert revealed == [(0,), (0,), (1,), (1,)]
     assert sorted(row.url for row in pages.match_rows(fetches).collect()) == ["2", "3"]
@@ -195,7 +199,9 @@ def test_unclosed_comments_and_long_pages(spark):
 
 @pytest.mark.parametrize("mode", [Refresh.CURRENT_SEASON, Refresh.FULL])
 def test_a_second_refresh_changes_nothing(spark, folder, mode):
-    stored = logs_frame(spark, {"player_id": "c3", "match_id": "m1", "season": "2025-2026", "date": "2025-01-01"})
+    stored = logs_frame(
+        spark, {"player_id": "c3", "match_id": "m1", "season": "2025-2026", "date": "2025-01-01"}
+    )
     workspace = Workspace(folder, initial_logs=stored)
     fetches = frame(spark, odd_site.fetches(), schemas.SITE_PAGES)
     first_report, first = refresh(workspace, fetches, mode), rows_of(workspace.logs.read())

@@ -119,7 +119,9 @@ def test_next_fixture(spark):
 
 
 def test_the_cutoff_defaults_to_today(spark):
-    fixtures = fixtures_frame(spark, ("North", "2001-01-01", "Past", None), ("North", "2999-01-01", "Far", None))
+    fixtures = fixtures_frame(
+        spark, ("North", "2001-01-01", "Past", None), ("North", "2999-01-01", "Far", None)
+    )
     assert outlook.next_fixtures(fixtures).first().next_opponent == "Far"
 
 

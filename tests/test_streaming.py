@@ -90,14 +90,18 @@ def test_only_a_newer_copy_replaces_the_rows_of_a_page(spark, folder, tmp_path):
     landing = Landing(spark, tmp_path / "landing", schemas.SITE_PAGES)
 
     def copy(page_id: int, player_id: str, day: int, *match_ids: str) -> dict:
-        html = odd_site.table("matchlogs", *[odd_site.match(match_id, "2025-08-01") for match_id in match_ids])
+        html = odd_site.table(
+            "matchlogs", *[odd_site.match(match_id, "2025-08-01") for match_id in match_ids]
+        )
         return odd_site.fetch(page_id, odd_site.log_url(player_id), html, day)
 
     def rows_after(*fetches: dict) -> list:
         landing.deliver(list(fetches))
         return sorted(LogPageRows(folder).catch_up(landing.stream).select("page_id", "match_id").collect())
 
-    assert rows_after(copy(1, "a", 10, "m1", "m2"), copy(2, "b", 10, "m3")) == [(1, "m1"), (1, "m2"), (2, "m3")]
+    assert rows_after(copy(1, "a", 10, "m1", "m2"), copy(2, "b", 10, "m3")) == [
+        (1, "m1"), (1, "m2"), (2, "m3")
+    ]
     assert rows_after(copy(3, "a", 10, "m4"), copy(4, "b", 12)) == [(3, "m4")]
     failed = odd_site.fetch(6, odd_site.log_url("a"), None, 20)
     assert rows_after(copy(5, "b", 11, "m5"), failed) == [(3, "m4")]

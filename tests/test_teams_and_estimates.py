@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, logs_frame, read_rows, rows_of, run_
 
 
 def test_adjusted_strength(spark, messy_dir):
-    matches = [row for row in run_statement(messy_dir, "team_form").to_pylist() if row["goals_for"] is not None]
+    matches = [
+        row for row in run_statement(messy_dir, "team_form").to_pylist() if row["goals_for"] is not None
+    ]
     mean, by_team = fmean(row["goals_for"] for row in matches), defaultdict(list)
     for row in matches:
         by_team[row["team"]].append(row)
@@ -30,7 +32,9 @@ def test_adjusted_strength(spark, messy_dir):
     for _ in range(20):
         attack = rate("goals_for", leak)
         leak = rate("goals_against", attack)
-    expected = [dict(team=t, matches=len(rows), attack=attack[t], leak=leak[t]) for t, rows in by_team.items()]
+    expected = [
+        dict(team=t, matches=len(rows), attack=attack[t], leak=leak[t]) for t, rows in by_team.items()
+    ]
     assert_same_rows(rows_of(reporting.adjusted_team_strength(spark, messy_dir)), expected)
 
 
@@ -45,7 +49,9 @@ def test_a_long_chain_of_matches_is_one_division(spark):
     meetings = [*zip(chain, chain[1:]), ("alone", "alone"), ("y", "x")]
     rows = [{"team": team, "opponent": opponent} for team, opponent in meetings]
     found = teams.divisions(logs_frame(spark, *rows, date="2025-08-01", result="D 0–0"))
-    expected = [("alone", "alone", 1), *[(name, names[0], 300) for name in names], ("x", "x", 2), ("y", "x", 2)]
+    expected = [
+        ("alone", "alone", 1), *[(name, names[0], 300) for name in names], ("x", "x", 2), ("y", "x", 2)
+    ]
     assert sorted(found.collect()) == expected
 
 
@@ -92,7 +98,9 @@ def test_quantiles_are_within_their_rank_error(spark, larger_dir):
     assert sorted((row["position_fantasy"], row["feature"], row["pct"]) for row in estimates) == wanted
     for row in estimates:
         ordered = sorted(values[row["position_fantasy"], row["feature"]])
-        below, up_to = bisect_left(ordered, row["estimate"] - 1e-9), bisect_right(ordered, row["estimate"] + 1e-9)
+        below, up_to = bisect_left(ordered, row["estimate"] - 1e-9), bisect_right(
+            ordered, row["estimate"] + 1e-9
+        )
         assert row["n_rows"] == len(ordered) and below < up_to
         assert below <= (row["pct"] / 100 + 0.005) * len(ordered) + 1
         assert up_to >= (row["pct"] / 100 - 0.005) * len(ordered) - 1
