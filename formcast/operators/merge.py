@@ -49,11 +49,6 @@ def merge_logs(stored: DataFrame, new: DataFrame, arrival: Sequence[str] = ARRIV
     return winning_logs(stack(stored, new), arrival)
 
 
-def rows_of_keys(logs: DataFrame, others: DataFrame) -> DataFrame:
-    """The log rows whose player and match also occur in the other table."""
-    return join_by_key(logs, others.select(*LOG_KEY).distinct(), LOG_KEY, "left_semi")
-
-
 def origin() -> Column:
     """Where a row of the merged table came from: 'batch', 'file' or 'stored'."""
     from_batch = F.when(F.isnotnull("batch_id"), "batch")
@@ -73,7 +68,8 @@ def merge_preview(stored: DataFrame, new: DataFrame) -> DataFrame:
         printed = F.array(*[value.cast("string") for value in values]).alias("values")
         return best.select(*LOG_KEY, F.struct("ingest_seq", "precedence", printed).alias(side))
 
-    pairs = join_by_key(contender(new, "new"), contender(rows_of_keys(stored, new), "old"), LOG_KEY, "left")
+    touched = join_by_key(stored, new.select(*LOG_KEY).distinct(), LOG_KEY, "left_semi")
+    pairs = join_by_key(contender(new, "new"), contender(touched, "old"), LOG_KEY, "left")
     fresh, old = F.col("new"), F.col("old")
     changes = F.filter(
         F.lit(list(LOG_COLUMNS)), lambda _, at: ~fresh["values"][at].eqNullSafe(old["values"][at])

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,15 +71,11 @@ def refresh_fixtures(workspace: Workspace, crawl: Crawl) -> int:
 def merge_into(table: KeyedTable, new: DataFrame, arrival: Sequence[str] = merge.ARRIVAL) -> None:
     """Merge new rows into a log table. Doing so again, or with no rows, changes nothing.
 
-    The first merge takes in the whole initial history and settles its repeats. Later ones
-    shuffle and write only the keys that the new rows touch.
+    The first merge takes in the whole initial history and settles its repeats. After that, a
+    small merge shuffles and writes only the keys that it touches.
     """
-    if new.isEmpty():
-        return
-    if table.exists():
-        table.replace_keys(merge.merge_logs(merge.rows_of_keys(table.read(), new), new, arrival))
-    else:
-        table.publish(merge.merge_logs(table.read(), new, arrival))
+    if not new.isEmpty():
+        table.update(new, partial(merge.merge_logs, arrival=arrival))
 
 
 def import_csv(workspace: Workspace, files: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from formcast.sources.folder import Folder
 from formcast.sources.published import Versions
 from formcast.sources.tables import conform, empty_table
 
-# Quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
+# Quotes are doubled, no other character escapes, and outer spaces belong to the value.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -6,10 +6,11 @@ readers never see half a table. Nothing is overwritten or removed. One job write
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formcast.operators.keyed import join_by_key
@@ -21,6 +22,10 @@ FULL, CHANGES = "full", "changes"
 _VERSION = re.compile(rf"v([0-9]+)-(?:{FULL}|{CHANGES})")
 _COMPLETE = "_COMPLETE"
 
+_MAX_KEY_BYTES = 64 * 2**20
+# About what an entry of a broadcast hash table takes besides its text.
+_BYTES_PER_ENTRY = 100
+
 
 class Versions:
     """The numbered versions of one output."""
@@ -28,31 +33,34 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def latest(self, kind: str = "") -> Folder | None:
-        """The newest complete version, optionally of one kind."""
-        for _, name in sorted(self._started(), reverse=True):
-            if name.endswith(kind) and (self.folder / name).is_marked(_COMPLETE):
-                return self.folder / name
-        return None
+    def latest(self, kind: str = "", before: Folder | None = None) -> Folder | None:
+        """The newest complete version, optionally of one kind and older than another."""
+        versions = (self.folder / name for name in reversed(self._started(before)) if name.endswith(kind))
+        return next((version for version in versions if version.is_marked(_COMPLETE)), None)
 
     def superseded(self) -> list[Folder]:
         """The older versions that new readers no longer need, for whoever manages retention."""
-        needed = {version.name for version in (self.latest(), self.latest(FULL)) if version}
-        started = sorted(self._started())
-        newest = max((number for number, name in started if name in needed), default=0)
-        return [self.folder / name for number, name in started if number < newest and name not in needed]
+        latest = self.latest()
+        if latest is None:
+            return []
+        base = latest if latest.name.endswith(FULL) else self.latest(FULL, before=latest)
+        return [self.folder / name for name in self._started(latest) if name != base.name]
 
     @contextmanager
     def new(self, kind: str = FULL) -> Iterator[Folder]:
         """A path to write to. It becomes the latest version if the block ends without error."""
-        number, _ = max(self._started(), default=(0, ""))
-        version = self.folder / f"v{number + 1:06d}-{kind}"
+        number = max(map(_number, self._started()), default=0) + 1
+        version = self.folder / f"v{number:06d}-{kind}"
         yield version
         version.mark(_COMPLETE)
 
-    def _started(self) -> list[tuple[int, str]]:
-        matches = map(_VERSION.fullmatch, self.folder.names())
-        return [(int(match[1]), match[0]) for match in matches if match]
+    def _started(self, before: Folder | None = None) -> list[str]:
+        names = sorted(filter(_VERSION.fullmatch, self.folder.names()), key=_number)
+        return names[: names.index(before.name)] if before else names
+
+
+def _number(version_name: str) -> int:
+    return int(_VERSION.fullmatch(version_name)[1])
 
 
 class PublishedTable:
@@ -73,17 +81,22 @@ class PublishedTable:
         return self.versions.latest() is not None
 
     def read(self) -> DataFrame:
-        if version := self.versions.latest():
-            return self._read(version)
+        latest = self.versions.latest()
+        return self._read(latest) if latest else self._before_first_version()
+
+    def publish(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, FULL)
+
+    def _before_first_version(self) -> DataFrame:
         if self._initial is not None:
             return self._conform(self._initial)
         if self._schema is None:
             raise FileNotFoundError(f"No table has been published in {self.versions.folder.path}.")
-        return empty_table(self._spark, self._schema)
+        return self._nothing()
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, FULL)
+    def _nothing(self) -> DataFrame:
+        return empty_table(self._spark, self._schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self._schema) if self._schema else rows
@@ -98,10 +111,11 @@ class PublishedTable:
 
 
 class KeyedTable(PublishedTable):
-    """A published table in which the rows of some keys can be replaced without a rewrite.
+    """A published table in which the rows of a few keys can be replaced without a rewrite.
 
     The replacements since the last full version are kept beside it and laid over it on reading.
-    Once they outgrow `fold_share` of its size, the next write folds them into a full version.
+    That needs no shuffle, because their text keys are broadcast. A write that would take those
+    beyond `max_key_bytes` makes a new full version instead.
     """
 
     def __init__(
@@ -110,34 +124,49 @@ class KeyedTable(PublishedTable):
         keys: Sequence[str],
         schema: StructType,
         initial: DataFrame | None = None,
-        fold_share: float = 0.25,
+        max_key_bytes: int = _MAX_KEY_BYTES,
     ):
         super().__init__(folder, schema, initial)
         self._keys = keys
-        self._fold_share = fold_share
+        self._max_key_bytes = max_key_bytes
 
     def read(self) -> DataFrame:
-        changes = self._changes()
-        if changes is None:
-            return super().read()
-        return self._lay_over(self._read(self.versions.latest(FULL)), self._read(changes))
+        latest = self.versions.latest()
+        if latest is None or latest.name.endswith(FULL):
+            return self._read(latest) if latest else self._before_first_version()
+        full, changes = self._read(self.versions.latest(FULL, before=latest)), self._read(latest)
+        return self._filter(full, changes, "left_anti").unionByName(changes)
+
+    def update(self, new: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Set the table to `combine(stored, new)`. Null keys are equal.
+
+        `combine` must work key by key and keep every key, since it may be given only the stored
+        rows of the keys in `new`. The first update is given all. `new` is read several times.
+        """
+        latest = self.versions.latest()
+        changes = self._read(latest) if latest and latest.name.endswith(CHANGES) else self._nothing()
+        if latest is None or self._key_bytes(changes, new) > self._max_key_bytes:
+            self.publish(combine(self.read(), new))
+        else:
+            updated = self._conform(combine(self._filter(self.read(), new, "left_semi"), new))
+            self._write(self._filter(changes, new, "left_anti").unionByName(updated), CHANGES)
 
     def replace_keys(self, rows: DataFrame) -> None:
-        """Let these rows stand in for all rows of the same keys. Null keys are equal."""
-        full, earlier = self.versions.latest(FULL), self._changes()
-        if full is None and self._initial is None:
+        """Let these rows stand in for all rows of the same keys."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return join_by_key(stored, new.select(*self._keys), self._keys, "left_anti").unionByName(new)
+
+        if self._initial is None and not self.exists():
             self.publish(rows)
-        elif full is None or (earlier and earlier.size() > self._fold_share * full.size()):
-            self.publish(self._lay_over(self.read(), staged(rows)))
-        elif earlier:
-            self._write(self._lay_over(self._read(earlier), staged(rows)), CHANGES)
         else:
-            self._write(rows, CHANGES)
+            self.update(staged(self._conform(rows)), replace)
 
-    def _changes(self) -> Folder | None:
-        latest = self.versions.latest()
-        return latest if latest and latest.name.endswith(CHANGES) else None
+    def _key_bytes(self, one: DataFrame, other: DataFrame) -> int:
+        keys = one.select(*self._keys).union(other.select(*self._keys)).distinct()
+        size = F.octet_length(F.concat_ws("", *self._keys)) + _BYTES_PER_ENTRY
+        return keys.agg(F.sum(size)).first()[0] or 0
 
-    def _lay_over(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = join_by_key(older, newer.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(self._conform(newer))
+    def _filter(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """The rows that have, or lack, one of the keys that `update` has found few enough."""
+        return join_by_key(rows, F.broadcast(few.select(*self._keys).distinct()), self._keys, how)

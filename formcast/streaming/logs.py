@@ -50,9 +50,10 @@ class LogPageRows(TableJob):
         self._rows = KeyedTable(folder / "rows", ["url"], _PAGE_ROWS)
 
     def apply(self, increment: DataFrame) -> None:
-        recency = F.struct(*FETCH_ORDER)
-        held = self._rows.read().groupBy("url").agg(F.max(recency).alias("held"))
-        arrived = current_copies(increment.where(is_page("log"))).join(held, "url", "left")
+        fetches, recency = increment.where(is_page("log")), F.struct(*FETCH_ORDER)
+        known = self._rows.read().join(fetches.select("url").distinct(), "url", "left_semi")
+        held = known.groupBy("url").agg(F.max(recency).alias("held"))
+        arrived = current_copies(fetches).join(held, "url", "left")
         newer = checkpointed(arrived.where(F.isnull("held") | (recency > F.col("held"))))
         if newer.isEmpty():
             return

@@ -94,7 +94,7 @@ class Site:
             return values
 
         def rows(table: Element) -> list[dict]:
-            marked = set(table.findall(".//tbody//tr[@data-row]"))
+            marked = set(tree.findall(".//tbody//tr[@data-row]"))
             return [
                 cells(row)
                 for row in table.iter("tr")

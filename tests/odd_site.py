@@ -1,6 +1,7 @@
 """A small site whose pages are made up for the tests, with as much broken HTML as will fit."""
 
 import datetime
+import random
 
 from formcast.rules import DEFAULT_SITE
 
@@ -98,3 +99,26 @@ def fetches() -> list[dict]:
         (f"{BASE}/en/news/2", ""),
     ]
     return [fetch(page_id, *page) for page_id, page in enumerate(pages, 1)]
+
+
+def tag_soup(n_pages: int) -> list[dict]:
+    """Fetches of pages thrown together from pieces that open and close in no order."""
+    pieces = """
+        <table id=matchlogs><tbody>|<TABLE ID='a schedule'><TBODY>|<table id="other">|</table>|</tbody>
+        <tr data-row>|<tr data-row="1"><td data-stat=a>|<tr data-row class=thead>|<tr>|</tr>|</TR >
+        <td data-stat="a">|<th data-stat='b'>|<td data-stat = "c" />|<img data-stat=d>|</td>|</th>
+        <a href="/x?a=1&amp;b">|<a href=/y/>|<a title='<td> <!--' href="https://z">|<a>|<a href="">|</a>
+        <div>|</div>|<b>|</b>|<br>|</br>|<!-- note -->|<script>"<!-- <div></td>"</script>|<!DOCTYPE html>
+        one| two |&nbsp;|&lt;b&gt;|3 > 2|-->
+    """
+    choices = [piece for line in pieces.strip().splitlines() for piece in line.strip().split("|")]
+    chance = random.Random(13)
+
+    def stretch(length: int) -> str:
+        return choices[0] + "".join(chance.choices(choices, k=length))
+
+    def page() -> str:
+        hidden = [stretch(30).replace("<!-- note -->", "").replace("-->", "") for _ in range(2)]
+        return f"{stretch(40)}<!--{hidden[0]}-->{stretch(40)}<!-- {hidden[1]} -->"
+
+    return [fetch(number, f"{BASE}/en/news/{number}", page()) for number in range(n_pages)]

@@ -27,9 +27,7 @@ from tests.support import (
 )
 
 # Awkward field values, made up for the tests.
-AWKWARD = [
-    '"', '""', ",", "\n", "\r\n", "a\rb", "\\", '\\"', " ", " x ", "NA", "null", "007", "#", "ż😀", "\t"
-]
+AWKWARD = [*'",\\# \t\n\0\ufeff\u2028', '""', '\\"', "\r\n", "a\rb", " x ", "NA", "null", "007", "ż😀"]
 
 
 def as_files(*contents: str | None) -> list[dict]:

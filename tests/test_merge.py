@@ -5,12 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from formcast import schemas
+from formcast.operators.merge import origin
 from formcast.plans.ingest import merge_into
 from formcast.plans.workspace import Workspace
 from formcast.schemas import schema_of
 from formcast.sources.published import KeyedTable, PublishedTable
 from formcast.sources.tables import read_table
-from tests.support import assert_same_rows, frame, logs_frame, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, frame, logs_frame, rows_of
 
 PAIRS = schema_of("key", "value")
 
@@ -64,6 +65,17 @@ def test_merging_again_changes_nothing(spark, messy_dir, folder):
     assert_same_rows(rows_of(table.read()), first)
 
 
+@pytest.mark.parametrize("max_key_bytes", [0, 2**20])
+def test_merges_in_turn_equal_one_merge_with_or_without_rewrites(spark, messy_dir, folder, max_key_bytes):
+    stored, batches = (read_table(spark, messy_dir, name) for name in ("match_logs", "log_batches"))
+    table = KeyedTable(folder, schemas.LOG_KEY, schemas.MERGED_LOGS, stored, max_key_bytes)
+    for runs in ("batch_id > 4", "batch_id < 3", "batch_id IN (3, 4)"):
+        merge_into(table, batches.where(runs))
+    merged = table.read().select(origin().alias("origin"), "ingest_seq", *schemas.LOG_COLUMNS)
+    assert_matches_statement(merged, messy_dir, "upsert_logs")
+    assert table.versions.latest().name == ("v000003-changes" if max_key_bytes else "v000003-full")
+
+
 def test_a_failed_write_leaves_the_old_table_and_a_rerun_finishes(spark, folder):
     table = PublishedTable(folder, PAIRS)
     table.publish(pairs(spark, ("a", "old")))
@@ -93,10 +105,11 @@ def test_a_reader_keeps_its_version(spark, folder):
     assert opened.collect() == [("a", "old")]
 
 
-@pytest.mark.parametrize(("fold_share", "base"), [(100, "v000001-full"), (0, "v000003-full")])
-def test_replacing_keys(spark, folder, fold_share, base):
+# With room for two keys, the third write has to make a full version.
+@pytest.mark.parametrize(("max_key_bytes", "base"), [(10_000, "v000001-full"), (250, "v000003-full")])
+def test_replacing_keys(spark, folder, max_key_bytes, base):
     initial = pairs(spark, ("a", "1"), ("a", "2"), (None, "3"), ("b", "4"), ("c", "5"))
-    table = KeyedTable(folder, ["key"], PAIRS, initial, fold_share)
+    table = KeyedTable(folder, ["key"], PAIRS, initial, max_key_bytes)
     table.replace_keys(pairs(spark, ("b", "6")))
     table.replace_keys(pairs(spark, ("a", "7"), ("d", "8")))
     table.replace_keys(pairs(spark, (None, "9"), ("d", "10"), ("d", "11")))

@@ -13,7 +13,7 @@ from formcast.rules import DEFAULT_SITE
 from formcast.schemas import FIXTURE_COLUMNS, FIXTURE_KEY, LOG_COLUMNS, LOG_KEY
 from tests import brute_force, odd_site
 from tests.brute_force import last_per_key, pick
-from tests.support import assert_same_rows, frame, logs_frame, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, column, frame, logs_frame, read_rows, rows_of, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -185,6 +185,16 @@ def test_broken_markup_by_hand(spark):
     ]
 
 
+def test_tag_soup(spark):
+    soup = odd_site.tag_soup(400)
+    fetches, site = frame(spark, soup, schemas.SITE_PAGES), brute_force.Site(soup)
+    assert len(site.cells()) > 1000
+    assert_same_rows(rows_of(pages.table_cells(fetches)), site.cells())
+    assert sorted(map(tuple, pages.page_hrefs(fetches).collect())) == sorted(site.links())
+    expanded = ["\n".join([row["html"], *brute_force.hidden_blocks(row["html"])]) for row in soup]
+    assert column(pages.expand_comments(fetches), "expanded", "page_id") == expanded
+
+
 def test_unclosed_comments_and_long_pages(spark):
     table = odd_site.table("matchlogs", odd_site.match("m1", "2025-08-01"))
     long_page = "<p class='x'>text " * 100_000 + f"<!--{table}-->"
