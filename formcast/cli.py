@@ -20,10 +20,22 @@ from formcast.session import get_session
 from formcast.sources.csv_files import publish_csv, read_numbered_csv, read_whole_files
 from formcast.sources.folder import Folder
 from formcast.sources.tables import stream_parquet
-from formcast.streaming.logs import LogMerge
+from formcast.streaming.feeds import RefreshMonitor, TeamResults
+from formcast.streaming.job import StreamJob
+from formcast.streaming.logs import LogMerge, LogPageRows
+from formcast.streaming.players import CurrentForm, SeasonPoints
 
 log = logging.getLogger(__name__)
 
+_STREAM_JOBS: dict[str, Callable[[Workspace, Folder], StreamJob]] = {
+    "logs": lambda workspace, _: LogMerge(workspace),
+    "page-rows": lambda workspace, folder: LogPageRows(folder, workspace.site),
+    "season-points": lambda workspace, folder: SeasonPoints(folder, rules=workspace.rules),
+    "current-form": lambda workspace, folder: CurrentForm(folder, workspace.logs.read(), workspace.rules),
+    "team-results": lambda workspace, folder: TeamResults(folder, workspace.rules),
+    "monitor": lambda _, folder: RefreshMonitor(folder),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -45,13 +57,14 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Merge the files of scraped rows that have landed in a folder since the last time."""
-    job = LogMerge(_workspace(spark, options))
-    rows = stream_parquet(Folder(spark, options.batches), schemas.LOG_BATCHES)
+    """Run a streaming job over the files that have landed in a folder since its last run."""
+    workspace = _workspace(spark, options)
+    job = _STREAM_JOBS[options.job](workspace, workspace.folder / "streams" / options.job)
+    arrivals = stream_parquet(Folder(spark, options.source), job.input_schema, options.files_per_increment)
     if options.every:
-        job.follow(rows, options.every).awaitTermination()
+        job.follow(arrivals, options.every).awaitTermination()
     else:
-        log.info("The log table has %d rows.", job.catch_up(rows).count())
+        log.info("The output of %s has %d rows.", options.job, job.catch_up(arrivals).count())
 
 
 def import_csv(spark: SparkSession, options: Namespace) -> None:
@@ -130,8 +143,6 @@ def _parser() -> ArgumentParser:
 
     pages = ArgumentParser(add_help=False)
     pages.add_argument("--pages", required=True, help="Parquet table of fetched pages")
-    batches = ArgumentParser(add_help=False)
-    batches.add_argument("--batches", required=True, help="Parquet table of scraped rows")
     trees = ArgumentParser(add_help=False)
     trees.add_argument("--trees", type=int, default=STANDARD_BOOSTING.trees, help="trees per model")
     cutoff = ArgumentParser(add_help=False)
@@ -161,14 +172,17 @@ def _parser() -> ArgumentParser:
     command(weekly, workspace, pages, trees, cutoff).add_argument(
         "--run-name", help="what identifies the run (default: its date)"
     )
-    command(merge, workspace, batches)
-    command(stream, workspace, batches).add_argument(
-        "--every", help="keep running and look this often, e.g. '1 minute'"
-    )
+    command(merge, workspace).add_argument("--batches", required=True, help="Parquet table of scraped rows")
     command(import_csv, workspace).add_argument("--files", required=True, help="CSV file or folder")
     command(validate, workspace)
     command(superseded, workspace)
 
+    streaming = command(stream, workspace)
+    streaming.add_argument("job", choices=list(_STREAM_JOBS))
+    streaming.add_argument("--source", required=True, help="Parquet folder of scraped rows, or of pages")
+    streaming.add_argument("--files-per-increment", type=int, help="default: all that have landed")
+    streaming.add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
+
     exporting = command(export, workspace)
     exporting.add_argument("table", choices=["logs", "features"])
     exporting.add_argument("--to", required=True, help="folder that keeps the export's versions")

@@ -15,6 +15,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -27,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MARKUP = re.compile(rf"(<(?:{TAG_OR_CODE}|!--.*?(?:-->|{END_OF_PAGE})|[!?][^<>]*+>))", re.DOTALL)
 _TAG_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# A numeric entity with more digits than Python will convert; it names no character anyway.
+_ENDLESS_ENTITY = re.compile("&#[0-9]{640,};?")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Classes of table rows that repeat the header or stand in for left-out rows.
 _FILLER_ROWS = frozenset({"thead", "partial_table"})
@@ -84,7 +87,7 @@ class _Page:
     def __init__(self, html: str, known_tags: _Tags):
         self._tags, self._texts, self._ends = [], [], {}
         self._by_name = defaultdict(list)
-        visible = _MARKUP.split(html)[1:]
+        visible = _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html))[1:]
         hidden = []
         for comment in [markup for markup in visible[::2] if markup[1] == "!"]:
             if comment.endswith("-->") and any(marker in comment for marker in CONTENT_MARKERS):
@@ -188,4 +191,4 @@ def _read_pages(pages: DataFrame, reader: Callable[[_Page], list], field: Struct
                 yield columns.drop_columns("html")
 
     schema = StructType([*pages.drop("html").schema.fields, field])
-    return pages.mapInArrow(read_batches, schema)
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read_batches, schema)

@@ -9,12 +9,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from formcast.schemas import LOG_BATCHES
 from formcast.sources.folder import Folder
 
 
 class StreamJob(ABC):
     """A job that keeps its progress in a folder, and resumes from there when started again."""
 
+    input_schema = LOG_BATCHES
+
     def __init__(self, folder: Folder):
         self._folder = folder
 

@@ -9,7 +9,7 @@ from formcast.operators.pages import FETCH_ORDER, current_copies, match_rows
 from formcast.plans.ingest import merge_into
 from formcast.plans.workspace import Workspace
 from formcast.rules import DEFAULT_SITE, Site
-from formcast.schemas import MATCH_COLUMNS, STAT_COLUMNS, schema_of
+from formcast.schemas import MATCH_COLUMNS, SITE_PAGES, STAT_COLUMNS, schema_of
 from formcast.sources.folder import Folder
 from formcast.sources.published import KeyedTable
 from formcast.sources.scratch import checkpointed
@@ -44,6 +44,8 @@ class LogMerge(TableJob):
 class LogPageRows(TableJob):
     """Keeps the match rows of each log page's current copy, from a stream of fetched pages."""
 
+    input_schema = SITE_PAGES
+
     def __init__(self, folder: Folder, site: Site = DEFAULT_SITE):
         super().__init__(folder)
         self._site = site

@@ -155,7 +155,7 @@ def test_commands_from_pages_to_picks(spark, sample_dir, folder, tmp_path, capsy
     assert logs.read().where("batch_id IS NOT NULL").count() > 0
     run("refresh", "--pages", pages, "--full-refresh")
     assert_same_rows(rows_of(logs.read().select(*LOG_COLUMNS)), last_per_key(site.crawl(), *LOG_KEY))
-    run("stream", "--batches", table_path(sample_dir, "log_batches"))
+    run("stream", "logs", "--source", table_path(sample_dir, "log_batches"))
     assert "bad_score" in run("validate")
     run("prepare")
     assert "baseline_mae" in run("train", "--trees", "2")
@@ -181,6 +181,14 @@ def test_commands_take_over_a_csv_history(spark, folder, tmp_path):
     assert workspace.rejected_records.read().collect() == [(2, 2, "m3,p,6,extra")]
 
 
+@pytest.mark.parametrize("job", ["season-points", "current-form", "team-results"])
+def test_the_stream_command(spark, sample_dir, folder, caplog, job):
+    source, history = (table_path(sample_dir, name) for name in ("log_batches", "match_logs"))
+    main(["stream", job, "--source", source, "--workspace", folder.path, "--initial-logs", history])
+    expected = run_statement(sample_dir, f"stream_{job.replace('-', '_')}").num_rows
+    assert f"The output of {job} has {expected} rows." in caplog.text
+
+
 def test_the_query_command_saves_a_result(spark, sample_dir, tmp_path: Path):
     main(["query", "next_fixture", "--data", sample_dir, "--to", str(tmp_path / "result")])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "result")), sample_dir, "next_fixture")

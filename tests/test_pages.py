@@ -195,6 +195,14 @@ def test_tag_soup(spark):
     assert column(pages.expand_comments(fetches), "expanded", "page_id") == expanded
 
 
+def test_undecodable_text_stops_nothing(spark):
+    # Corrupted on purpose: an endless entity, and a byte that is not UTF-8 in place of the '@'.
+    page = odd_site.table("matchlogs", odd_site.row(date=f"a&#{'9' * 5000};b@c"))
+    fetches = frame(spark, [odd_site.fetch(1, "url", page)], schemas.SITE_PAGES)
+    corrupted = fetches.selectExpr("url", "replace(html, '@', string(unhex('FF'))) AS html")
+    assert pages.match_rows(corrupted).first().date == "a\ufffdb\ufffdc"
+
+
 def test_unclosed_comments_and_long_pages(spark):
     table = odd_site.table("matchlogs", odd_site.match("m1", "2025-08-01"))
     long_page = "<p class='x'>text " * 100_000 + f"<!--{table}-->"
