@@ -25,8 +25,8 @@ SCORING_INPUTS = (
 
 def typed(logs: DataFrame) -> DataFrame:
     """The logs with `date` as a date and the statistics as doubles; bad values become null."""
-    numbers = {name: parsing.parse_number(name) for name in logs.columns if name in STAT_COLUMNS}
-    return logs.withColumns({"date": parsing.parse_date("date"), **numbers})
+    numbers = {name: parsing.parse_number(F.col(name)) for name in logs.columns if name in STAT_COLUMNS}
+    return logs.withColumns({"date": parsing.parse_date(F.col("date")), **numbers})
 
 
 def in_league(rules: Rules = STANDARD_RULES) -> Column:

@@ -29,12 +29,16 @@ from formcast.schemas import FEATURE_KEY, FEATURE_ORDER, LOG_COLUMNS
 from formcast.sources.scratch import checkpointed, staged
 
 PAIRING = ("date", "team", "opponent")
-REPORT = (*PAIRING, "venue", "result")
+
+
+def league_accounts(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """What each log row says of its league match, if it gives a date, both teams and a result."""
+    return _played(_accounts(logs.where(appearances.in_league(rules)), rules))
 
 
 def league_reports(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The distinct accounts of league matches in the logs. Ones that disagree all stay."""
-    return _played(_accounts(logs.where(appearances.in_league(rules)), rules)).distinct()
+    return league_accounts(logs, rules).distinct()
 
 
 def team_form(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -132,7 +136,7 @@ def _accounts(logs: DataFrame, rules: Rules) -> DataFrame:
     """What each log row says of its match. Outside the league only the pairing matters."""
     league = appearances.in_league(rules)
     outcome = [F.when(league, F.col(name)).alias(name) for name in ("venue", "result")]
-    return logs.select(parse_date("date").alias("date"), "team", "opponent", *outcome)
+    return logs.select(parse_date(F.col("date")).alias("date"), "team", "opponent", *outcome)
 
 
 def _played(accounts: DataFrame) -> DataFrame:
@@ -165,7 +169,7 @@ def _with_player_form(rows: DataFrame, logs: DataFrame, windows: Sequence[int])
             for name, (stat, n) in _form_columns(windows).items()
         }
 
-    profile = logs.withColumns({"date": parse_date("date"), "copy_no": F.lit(1)})
+    profile = logs.withColumns({"date": parse_date(F.col("date")), "copy_no": F.lit(1)})
     players = OrderedGroups(profile, ["player_id"], FEATURE_ORDER)
     numeric = appearances.with_codes(appearances.zero_filled(rows))
     return players.look_back(numeric, max(windows), means)

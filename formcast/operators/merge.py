@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.ordering import descending, sort_key
-from formcast.operators.appearances import in_seasons, typed
+from formcast.functions.parsing import parse_date, parse_number
+from formcast.operators.appearances import in_seasons
 from formcast.operators.keyed import first_per_key, join_by_key
 from formcast.schemas import FIXTURE_KEY, LOG_COLUMNS, LOG_KEY, STAT_COLUMNS
 
@@ -62,18 +63,23 @@ def merge_preview(stored: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def contender(logs: DataFrame, side: str) -> DataFrame:
-        best = typed(winning_logs(logs).withColumn("precedence", sort_key(PRECEDENCE)))
-        # Adding zero makes -0.0 print like 0.0.
-        values = [F.col(name) + 0.0 if name in STAT_COLUMNS else F.col(name) for name in LOG_COLUMNS]
-        printed = F.array(*[value.cast("string") for value in values]).alias("values")
-        return best.select(*LOG_KEY, F.struct("ingest_seq", "precedence", printed).alias(side))
+        text = F.array(*LOG_COLUMNS).alias("text")
+        row = F.struct("ingest_seq", sort_key(PRECEDENCE).alias("precedence"), text)
+        return winning_logs(logs).select(*LOG_KEY, row.alias(side))
+
+    def differs(name: Column, place: Column) -> Column:
+        one, other = (F.col(side)["text"][place] for side in ("new", "old"))
+        return (
+            F.when(one.eqNullSafe(other), False)
+            .when(name == "date", ~parse_date(one).eqNullSafe(parse_date(other)))
+            .when(name.isin(*STAT_COLUMNS), ~parse_number(one).eqNullSafe(parse_number(other)))
+            .otherwise(True)
+        )
 
     touched = join_by_key(stored, new.select(*LOG_KEY).distinct(), LOG_KEY, "left_semi")
     pairs = join_by_key(contender(new, "new"), contender(touched, "old"), LOG_KEY, "left")
     fresh, old = F.col("new"), F.col("old")
-    changes = F.filter(
-        F.lit(list(LOG_COLUMNS)), lambda _, at: ~fresh["values"][at].eqNullSafe(old["values"][at])
-    )
+    changes = F.filter(F.lit(list(LOG_COLUMNS)), differs)
     outcome = (
         F.when(old.isNull(), "inserted")
         .when(F.col("changed_columns") == "", "unchanged")

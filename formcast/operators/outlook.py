@@ -31,14 +31,14 @@ from formcast.rules import (
 from formcast.schemas import FEATURE_KEY, FEATURE_ORDER
 
 NEXT_MATCH = ("fixture_date", "next_opponent", "next_venue")
-# Who a player is and how they are doing, and all that is needed to predict for them.
+# The columns of a state that say who a player is and how they are doing.
 STANDING = ("player", "team", "position_fantasy", "minutes_roll5", "fantasy_points_roll5")
 _MODEL_STATE = ("player", "team", "position_fantasy", *PLAYER_FEATURES)
 
 
 def upcoming(fixtures: DataFrame, cutoff: datetime.date | None = None) -> DataFrame:
     """The fixtures between named teams on or after the cutoff, by default today."""
-    dated = fixtures.dropna(subset=["team", "opponent"]).withColumn("date", parse_date("date"))
+    dated = fixtures.dropna(subset=["team", "opponent"]).withColumn("date", parse_date(F.col("date")))
     return dated.where(F.col("date") >= (cutoff or F.current_date()))
 
 

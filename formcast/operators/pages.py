@@ -44,13 +44,14 @@ def page_index(pages: DataFrame) -> DataFrame:
 
     `page_id` is null if every fetch failed.
     """
-    recency = F.when(F.isnotnull("html"), F.struct(*FETCH_ORDER))
-    return pages.groupBy("url").agg(
+    sizes = pages.select("url", *FETCH_ORDER, F.length("html").cast("long").alias("html_chars"))
+    recency = F.when(F.isnotnull("html_chars"), F.struct(*FETCH_ORDER))
+    return sizes.groupBy("url").agg(
         F.max_by("page_id", recency).alias("page_id"),
         links.page_kind().alias("kind"),
-        F.max_by(F.length("html"), recency).cast("long").alias("html_chars"),
+        F.max_by("html_chars", recency).alias("html_chars"),
         F.count("*").alias("copies"),
-        F.count_if(F.isnull("html")).alias("failed"),
+        F.count_if(F.isnull("html_chars")).alias("failed"),
     )
 
 

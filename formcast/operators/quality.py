@@ -2,7 +2,7 @@
 
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import links, parsing
@@ -15,11 +15,14 @@ _REQUIRED = (*LOG_KEY, "season", "team", "opponent")
 
 def faulty_rows(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The log rows that have a fault, whole, with the list of their `faults`."""
-    unreadable = [parsing.parse_number(name).isNull() != F.isnull(name) for name in STAT_COLUMNS]
+
+    def unreadable(text: Column) -> Column:
+        return text.isNotNull() & parsing.parse_number(text).isNull()
+
     checks = {
         **{f"no_{name}": F.isnull(name) for name in _REQUIRED},
-        "bad_date": parsing.parse_date("date").isNull(),
-        "bad_number": F.greatest(*unreadable),
+        "bad_date": parsing.parse_date(F.col("date")).isNull(),
+        "bad_number": F.exists(F.array(*STAT_COLUMNS), unreadable),
         "bad_score": parsing.goals_against().isNull(),
         "unknown_position": ~F.col("position").isin(*chain(*rules.position_groups.values())),
     }
@@ -58,7 +61,7 @@ def match_conflicts(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         )
         .where(F.col("variants") > 1)
     )
-    sides = _both_sides(logs.withColumn("date", parsing.parse_date("date")))
+    sides = _both_sides(logs.withColumn("date", parsing.parse_date(F.col("date"))))
     affected = sides.groupBy("team", "date").agg(
         F.count_if("is_own").alias("own_rows"), F.count_if(~F.col("is_own")).alias("opposing_rows")
     )

@@ -10,7 +10,7 @@ from formcast.operators.keyed import join_by_key, with_totals
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.sources.scratch import checkpointed, staged
 
-_SWEEPS_PER_CHECKPOINT = 4
+_SWEEPS_PER_CHECKPOINT = 2
 
 
 def adjusted_strength(logs: DataFrame, rules: Rules = STANDARD_RULES, sweeps: int = 20) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turns HTML into tables and links. This is the only Python that runs on executors.
+"""Turns HTML into tables and links, in Arrow batches on the executors.
 
 Nesting is the one thing about a page that Spark's string functions cannot follow, so it is
 resolved here, a page at a time. Which table, row or link counts is decided by the operators.

@@ -3,8 +3,10 @@
 They leave that to Spark's state store.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from formcast.functions.parsing import flag, parse_date
 from formcast.operators.appearances import with_score
-from formcast.operators.form import league_reports
+from formcast.operators.form import league_accounts
 from formcast.operators.merge import stack
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.schemas import schema_of
@@ -37,6 +39,20 @@ _COUNTS = ("deliveries", "n_rows", "players", "bad_dates", "no_match_id")
 _PROGRESS = schema_of(*_HOUR.items(), *[(name, LongType()) for name in _COUNTS])
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it comes.
+
+    Spark's streaming deduplication shuffles every row, so all repeats of a common one would meet
+    in one task. They are thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).distinct()
+
+
 class TeamResults(StreamJob):
     """Appends each distinct account of a league match to a table, exactly once."""
 
@@ -49,7 +65,7 @@ class TeamResults(StreamJob):
         return self._table.spark.read.schema(_RESULTS).parquet(self._table.path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        results = with_score(league_reports(stream, self._rules))
+        results = with_score(first_sightings(league_accounts(stream, self._rules)))
         return results.writeStream.format("parquet").option("path", self._table.path)
 
 
@@ -69,14 +85,14 @@ class RefreshMonitor(StreamJob):
             {"fetch_date": F.col("fetched_at").cast("date"), "fetch_hour": F.hour("fetched_at")}
         )
         deliveries = rows.select(*_HOUR, one.alias("deliveries"))
-        new_players = rows.select(*_HOUR, "player_id").distinct().withColumn("players", one)
-        new_rows = rows.select(
+        new_players = first_sightings(rows.select(*_HOUR, "player_id")).withColumn("players", one)
+        checked = rows.select(
             *_HOUR,
             "ingest_seq",
-            one.alias("n_rows"),
-            flag(parse_date("date").isNull()).alias("bad_dates"),
+            flag(parse_date(F.col("date")).isNull()).alias("bad_dates"),
             flag(F.isnull("match_id")).alias("no_match_id"),
-        ).dropDuplicates(["ingest_seq"])
+        )
+        new_rows = first_sightings(checked).withColumn("n_rows", one)
         events = reduce(stack, [deliveries, new_players, new_rows])
         hours = events.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _COUNTS])
         return hours.writeStream.outputMode("complete").foreachBatch(
