@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM interprets longer methods, which is slower than doing without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Queries share most of their generated code, but the default cache is too small to keep it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the rows seen, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The records of a longer file are shared out among tasks before they are split into fields.
+_LONG_FILE_BYTES = 2**20
+
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -84,23 +87,33 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     Gives `file_id`, `record_no`, the raw `record`, the wanted columns as text, and `rejected`,
     which is true for a record with more fields than its header.
     """
+    is_long = F.octet_length("content") > _LONG_FILE_BYTES
+    spread = _records(files.where(is_long), columns).repartition("file_id", "record_no")
+    return (
+        _records(files.where(~is_long), columns)
+        .unionByName(spread)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("cells", F.transform("places", lambda at: _field_value(F.get("fields", at))))
+        .select(
+            "file_id",
+            "record_no",
+            "record",
+            *[F.get("cells", at).alias(name) for at, name in enumerate(columns)],
+            (F.size("fields") > F.col("width")).alias("rejected"),
+        )
+    )
+
+
+def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record as text, with its header's `width` and the `places` of the columns in it."""
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    places = [F.array_position("header", name).cast("int") - 1 for name in columns]
-    records = (
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+    return (
         files.select("file_id", lines.alias("lines"))
         .withColumn("header", F.transform(_fields(F.get("lines", 0)), _field_value))
-        .withColumns({"width": F.size("header"), "places": F.array(*places)})
+        .withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
         .select("file_id", "width", "places", F.posexplode_outer("lines").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("cells", F.transform("places", lambda at: _field_value(F.get("fields", at))))
-    )
-    return records.select(
-        "file_id",
-        "record_no",
-        "record",
-        *[F.get("cells", at).alias(name) for at, name in enumerate(columns)],
-        (F.size("fields") > F.col("width")).alias("rejected"),
     )
 
 

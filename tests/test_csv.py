@@ -53,7 +53,8 @@ def test_sample_files(spark, larger_dir):
 def test_awkward_files(spark, folder):
     chance = random.Random(3)
     long_field = 'player\n"' + 'x"",\n' * 20_000 + '"'
-    fixed = [None, "", "\ufeff", "player", 'player\n""\n \nlast', "player,team\n,\n", long_field]
+    long_file = "team,player\n" + "".join(f"{n},{'x' * 500}\n" for n in range(3000))
+    fixed = [None, "", "\ufeff", "player", 'player\n""\n \nlast', "player,team\n,\n", long_field, long_file]
     files = as_files(*fixed, *[random_file(chance) for _ in range(300)])
     workspace = Workspace(folder)
     accepted, rejected = brute_force.csv_records(files)

@@ -1,5 +1,8 @@
 """Every query that has an SQL statement returns what that statement does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from formcast.queries.catalog import QUERIES, has_statement
@@ -8,6 +11,12 @@ from tests.support import assert_matches_statement
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+def test_the_guide_lists_every_query_and_links_its_statement():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| \[?`(\w+)`", guide, re.MULTILINE) == list(QUERIES)
+    assert re.findall(r"sql/(\w+)\.sql", guide) == STATED
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_messy_tables(spark, messy_dir, name):
     assert_matches_statement(QUERIES[name](spark, messy_dir), messy_dir, name)
