@@ -169,7 +169,9 @@ def _with_player_form(rows: DataFrame, logs: DataFrame, windows: Sequence[int])
             for name, (stat, n) in _form_columns(windows).items()
         }
 
-    profile = logs.withColumns({"date": parse_date(F.col("date")), "copy_no": F.lit(1)})
-    players = OrderedGroups(profile, ["player_id"], FEATURE_ORDER)
+    # Rows without a player have no form. Each stands alone, or they would make one large group.
+    stray = F.when(F.isnull("player_id"), F.col("ingest_seq"))
+    profile = logs.withColumns({"date": parse_date(F.col("date")), "copy_no": F.lit(1), "stray": stray})
+    players = OrderedGroups(profile, ["player_id", "stray"], FEATURE_ORDER)
     numeric = appearances.with_codes(appearances.zero_filled(rows))
-    return players.look_back(numeric, max(windows), means)
+    return players.look_back(numeric.withColumn("stray", stray), max(windows), means)

@@ -6,8 +6,10 @@ from the ones before it: their last few rows, or their total. The cuts come from
 they only balance the work; any cuts give the same result, also when a task is run again.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,13 +98,15 @@ class OrderedGroups:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Set a column to each row's place, from 1, in the whole table sorted with nulls last."""
+    """Set a column to each row's place, from 1, in the whole table sorted with nulls last.
+
+    The table is numbered slice by slice; only one count per slice is collected.
+    """
     sliced = rows.withColumn("_slice", _slice_number(rows, order, rows.count(), _max_slices(rows)))
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    before = [0]
-    for number in range(max(sizes, default=0)):
-        before.append(before[-1] + sizes.get(number, 0))
-    offset = F.get(F.from_json(F.lit(str(before)), "array<long>"), "_slice")
+    counts = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    rows_before = json.dumps(list(accumulate(counts, initial=0)))
+    offset = F.get(F.from_json(F.lit(rows_before), "array<long>"), "_slice")
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*ascending(order)))
     return sliced.withColumn(name, offset + within).drop("_slice")
 

@@ -137,14 +137,12 @@ class Site:
         ]
 
     def teams(self) -> list[dict]:
-        return [
-            dict(league_url=url, team=team, team_pos=n, team_url=absolute(href))
-            for url in sorted(self.trees)
-            if "/comps/" in url
-            for n, (team, href) in enumerate(
-                dict(self._row_links(url, ("td",), "team", "/squads/")).items(), 1
-            )
-        ]
+        teams = []
+        for url in sorted(url for url in self.trees if "/comps/" in url):
+            hrefs = dict(self._row_links(url, ("td",), "team", "/squads/"))
+            for n, team in enumerate(hrefs, 1):
+                teams.append(dict(league_url=url, team=team, team_pos=n, team_url=absolute(hrefs[team])))
+        return teams
 
     def player_links(self, team_url: str) -> list[dict]:
         return [

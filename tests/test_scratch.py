@@ -23,6 +23,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_checkpointed_rows_depend_on_nothing_that_an_executor_holds(spark):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = checkpointed(spark.range(10).repartition(2))
+    lineage = rows.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_a_cluster_uses_its_own_folder():
     rows = rows_in_session("yarn", "hdfs:///shared")
     checkpointed(rows)

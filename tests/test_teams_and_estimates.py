@@ -98,9 +98,8 @@ def test_quantiles_are_within_their_rank_error(spark, larger_dir):
     assert sorted((row["position_fantasy"], row["feature"], row["pct"]) for row in estimates) == wanted
     for row in estimates:
         ordered = sorted(values[row["position_fantasy"], row["feature"]])
-        below, up_to = bisect_left(ordered, row["estimate"] - 1e-9), bisect_right(
-            ordered, row["estimate"] + 1e-9
-        )
+        below = bisect_left(ordered, row["estimate"] - 1e-9)
+        up_to = bisect_right(ordered, row["estimate"] + 1e-9)
         assert row["n_rows"] == len(ordered) and below < up_to
         assert below <= (row["pct"] / 100 + 0.005) * len(ordered) + 1
         assert up_to >= (row["pct"] / 100 - 0.005) * len(ordered) - 1
