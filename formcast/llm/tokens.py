@@ -1,59 +1,95 @@
 """Token ids of whole texts, with each distinct word sent to the tokenizer only once."""
 
-from itertools import chain, repeat
+from collections.abc import Iterable
+from itertools import repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from formcast.llm.arrays import borders_of, ranges
-from formcast.llm.text import NOT_SPACE, Words
+from formcast.llm.arrays import binary_array
+from formcast.llm.text import NOT_SPACE, Words, utf8
 
 _MOST_WORDS = 2**20
-_PROBE = "It's a\ttest,  of\r\nwhite \x0b space\x0c: 12 34 ́é ΟΔΟΣ 語 !\n"
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_LETTER_BYTES = bytes(bytes([value]).isalpha() for value in range(256))
+_STOP_BYTES = bytes(value in b".,;:!?" for value in range(256))
+# A text on which each shortcut would show if it did not suit the tokenizer.
+_PROBE = f"It's a\ttest,  Of\r\nwhite... \x0b space\x0c: 12 3.4 ́é ΟΔΟΣ 語 e.g. a!'s b?; c:d {_LETTERS}\n"
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives without special tokens.
 
-    A tokenizer that drops white space treats each word by itself, so the ids of words are
-    remembered. Any other is handed whole texts.
+    A byte-level tokenizer that drops case and white space, and parts letters from punctuation,
+    treats each word by itself. For such a one the ids of words are remembered, and plain words go
+    straight to its model. Any other is handed whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._encode([_PROBE])[0], self._encode(_PROBE.split())[0])
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._as_model_input = {ord(letter): spell(letter.lower())[0][0] for letter in _LETTERS}
         self._forget()
+        self._by_word = np.array_equal(self._encode([_PROBE])[0], self._from_words(pa.array([_PROBE]))[0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders between the texts."""
-        if not self._by_word:
-            return self._encode(texts.to_pylist())
-        words = Words(texts, NOT_SPACE)
+        return self._from_words(texts) if self._by_word else self._encode(texts.to_pylist())
+
+    def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(_stops_set_apart(texts), NOT_SPACE)
         coded = words.spelled().dictionary_encode()
-        entries = self._entries(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
-        sizes = self._borders[entries + 1] - self._borders[entries]
-        return self._ids[ranges(self._borders[entries], sizes)], borders_of(sizes)[words.borders]
+        entries = self._entries(coded.dictionary)
+        ids, borders = utf8(binary_array(self._borders, self._ids).take(entries).take(coded.indices))
+        return ids.view(self._ids.dtype), borders[words.borders] // self._ids.itemsize
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
+    def _entries(self, words: pa.BinaryArray) -> np.ndarray:
         """Where the ids of these distinct words are kept; new words are encoded first."""
         if len(self._known) > _MOST_WORDS:
             self._forget()
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(words[new], entries[new].tolist()))
-        ids, borders = self._encode(list(map(bytes.decode, words[new])))
-        self._borders = np.concatenate([self._borders, len(self._ids) + borders[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        keys = words.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
+        new, words = np.flatnonzero(entries < 0), words.cast(pa.string())
+        plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for rows, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode)):
+            entries[rows] = len(self._known) + np.arange(len(rows))
+            self._known.update(zip(keys[rows], entries[rows].tolist()))
+            ids, borders = encode(words.take(rows).to_numpy(zero_copy_only=False).tolist())
+            self._borders = np.concatenate([self._borders, len(self._ids) + borders[1:]])
+            self._ids = np.concatenate([self._ids, ids])
         return entries
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), borders_of(list(map(len, ids)))
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return _end_to_end(map(attrgetter("ids"), encoded))
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = map(self._tokenizer.model.tokenize, " ".join(words).translate(self._as_model_input).split())
+        return _end_to_end(map(map, repeat(attrgetter("id")), tokens))
 
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._ids, self._borders = self._encode([])
+        self._ids, self._borders = _end_to_end([])
+
+
+def _stops_set_apart(texts: pa.Array) -> pa.BinaryArray:
+    """The texts with a space between a letter and a stop, so that a word is the same wherever it stands."""
+    data, borders = utf8(texts)
+    letters, stops = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_LETTER_BYTES, _STOP_BYTES))
+    cuts = np.flatnonzero(letters[:-1] & stops[1:]) + 1
+    return binary_array(borders + np.searchsorted(cuts, borders), np.insert(data, cuts, ord(" ")))
+
+
+def _end_to_end(lists: Iterable[Iterable[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, borders = [], [0]
+    for more in lists:
+        ids += more
+        borders.append(len(ids))
+    return np.array(ids, np.uint32), np.array(borders)
