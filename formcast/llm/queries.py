@@ -1,33 +1,126 @@
 """Each corpus operator applied, with its usual settings, to the whole tables of a data folder.
 
 The folder has `documents`, `labels`, `benchmark` and `embeddings`, each as `NAME.parquet`. Where an
-operator returns texts or token ids, the query reports their digests.
+operator returns kept text or token ids, the query reports their digests.
 """
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.llm.decontamination import benchmark_matches
+from formcast.llm.licenses import scan_licenses
+from formcast.llm.neighbours import nearest_neighbours
 from formcast.llm.packing import pack_documents
 from formcast.llm.phrase_dedup import remove_repeated_passages
+from formcast.llm.quality import fit_quality, with_quality
 from formcast.llm.simhash import near_duplicate_groups
 from formcast.llm.suffix_dedup import remove_repeated_bytes
+from formcast.llm.surrogates import with_surrogates
+from formcast.llm.toxicity import fit_toxicity, with_toxicity
 from formcast.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
+QUERY_EVERY = 50
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SURROGATE_KEY_SETTING = "spark.formcast.surrogateSecret"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the labels, as the classifiers take it."""
+    return corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The vocabulary that sequences are packed with, by default in the folder `TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one a public key is used, which suits only trials."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anyone can test a guess against the surrogates.", SURROGATE_KEY_SETTING)
+    return "public trial key"
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and where the best-aligned one stands."""
+    docs = corpus_table(spark, data_dir, "documents")
+    matches = benchmark_matches(docs, corpus_table(spark, data_dir, "benchmark"))
+    best = F.min(F.struct(-F.col("score"), "item_id", "score", "start", "end")).alias("best")
+    leaks = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
+        "doc_id",
+        F.isnotnull("best").alias("contaminated"),
+        F.coalesce("best.score", F.lit(0.0)).alias("score"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.item_id",
+        F.col("best.start").alias("start_word"),
+        F.col("best.end").alias("end_word"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors, by cosine, for each whose id is divisible by 50."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses: by exact phrases (base), and by templates too. `score` is the best match."""
+
+    def listed(names: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    n_base = F.size("phrases").cast("long")
+    return scan_licenses(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        n_base.alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.greatest(F.array_max("notices.containment"), (n_base > 0).cast("double")).alias("score"),
+    )
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data and secrets, their number and their kinds."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_surrogates(docs, surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join(F.array_sort(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good text, learnt without the labels of a fifth of them."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_quality(docs, labels(spark, data_dir, "quality").where(~held_out))
+    return _decisions(with_quality(docs, model, "score"), held_out, GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt without the labels of a third of them."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = fit_toxicity(docs, labels(spark, data_dir, "toxic").where(~held_out))
+    return _decisions(with_toxicity(docs, model, "score"), held_out, TOXIC_FROM)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are removed."""
     return remove_repeated_bytes(corpus_table(spark, data_dir, "documents")).select(
@@ -56,3 +149,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(corpus_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_DOCUMENT)
     digest = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "curve_key")
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
