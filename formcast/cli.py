@@ -1,6 +1,7 @@
 """The command line: `python -m formcast COMMAND --workspace FOLDER ...`."""
 
 import datetime
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from formcast import schemas
 from formcast.models.boosting import STANDARD_BOOSTING, Boosting
-from formcast.plans import forecast, ingest
+from formcast.plans import exports, forecast, ingest
 from formcast.plans.ingest import Refresh
 from formcast.plans.weekly import run_week
 from formcast.plans.workspace import Workspace
+from formcast.queries import inputs
 from formcast.queries.catalog import QUERIES
 from formcast.rules import DEFAULT_SITE, PICKS_PER_POSITION, POSITIONS, STANDARD_RULES, Rules, Site
 from formcast.session import get_session
-from formcast.sources.csv_files import publish_csv, read_numbered_csv, read_whole_files
+from formcast.sources.csv_files import read_numbered_csv, read_records
 from formcast.sources.folder import Folder
 from formcast.sources.tables import stream_parquet
 from formcast.streaming.feeds import RefreshMonitor, TeamResults
@@ -52,7 +54,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet table of scraped rows into the logs."""
     logs = _workspace(spark, options).logs
-    ingest.merge_into(logs, spark.read.schema(schemas.LOG_BATCHES).parquet(options.batches))
+    ingest.merge_into(logs, _batches(spark, options))
     log.info("The log table has %d rows.", logs.read().count())
 
 
@@ -70,9 +72,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def import_csv(spark: SparkSession, options: Namespace) -> None:
     """Merge old CSV log files, each with its own header, into the logs."""
     workspace = _workspace(spark, options)
-    records = ingest.import_csv(workspace, read_whole_files(Folder(spark, options.files)))
-    ingest.merge_into(workspace.logs, records)
-    log.info("Read %d records, rejected %d.", records.count(), workspace.rejected_records.read().count())
+    records = read_records(Folder(spark, options.files), schemas.LOG_COLUMNS, options.one_line_records)
+    rows = ingest.import_csv(workspace, records)
+    ingest.merge_import(workspace, rows)
+    log.info("Read %d records, rejected %d.", rows.count(), workspace.rejected_records.read().count())
 
 
 def validate(spark: SparkSession, options: Namespace) -> None:
@@ -82,6 +85,13 @@ def validate(spark: SparkSession, options: Namespace) -> None:
     faults.groupBy("fault").count().orderBy("fault").show(truncate=False)
 
 
+def mend(spark: SparkSession, options: Namespace) -> None:
+    """Publish a copy of the logs with ids, spellings, repeats and conflicts mended."""
+    workspace = _workspace(spark, options)
+    mended = ingest.mend(workspace, forecast.numbered_logs(workspace))
+    mended.groupBy("changed_columns").count().orderBy("count", ascending=False).show(truncate=False)
+
+
 def prepare(spark: SparkSession, options: Namespace) -> None:
     """Score the logs and publish the feature table."""
     log.info("The feature table has %d rows.", forecast.prepare(_workspace(spark, options)).count())
@@ -98,6 +108,11 @@ def recommend(spark: SparkSession, options: Namespace) -> None:
     _show_picks(forecast.recommend(_workspace(spark, options), options.date, options.top), options.top)
 
 
+def settle(spark: SparkSession, options: Namespace) -> None:
+    """Hold the forecasts that `recommend` has saved against the results in scraped rows."""
+    forecast.settle(_workspace(spark, options), _batches(spark, options))
+
+
 def weekly(spark: SparkSession, options: Namespace) -> None:
     """Refresh, prepare, train and recommend. Run it again after a stop to resume."""
     workspace, boosting = _workspace(spark, options), Boosting(trees=options.trees)
@@ -106,15 +121,10 @@ def weekly(spark: SparkSession, options: Namespace) -> None:
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Write the logs or the feature table as sorted CSV."""
+    """Replace the CSV exports of the logs, the fixtures or the features, each at its fixed path."""
     workspace = _workspace(spark, options)
-    if options.table == "logs":
-        rows, columns = workspace.logs.read(), schemas.LOG_COLUMNS
-        order = [*schemas.LOG_ORDER, "player_id", "ingest_seq"]
-    else:
-        rows = workspace.features.read()
-        columns, order = rows.drop(*schemas.FEATURE_KEY).columns, ["player_id", *schemas.FEATURE_ORDER]
-    log.info("Exported to %s.", publish_csv(rows, Folder(spark, options.to), columns, order).path)
+    tables = {name: getattr(workspace, name).read() for name in options.datasets}
+    exports.publish(Folder(spark, options.to), tables)
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
@@ -125,7 +135,14 @@ def superseded(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder; show its first rows or save all of them."""
-    result = QUERIES[options.name](spark, options.data)
+    run, dated = QUERIES[options.name], {"cutoff": options.date} if options.date else {}
+    if dated and "cutoff" not in inspect.signature(run).parameters:
+        raise SystemExit(f"The result of {options.name} does not depend on a date.")
+    session = spark.newSession()
+    session.conf.set(inputs.LEAGUE_SETTING, options.league)
+    session.conf.set(inputs.SITE_SETTING, options.site)
+    session.conf.set(inputs.SEASONS_SETTING, ",".join(options.seasons))
+    result = run(session, options.data, **dated)
     if options.to:
         result.write.parquet(options.to)
     else:
@@ -133,16 +150,24 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    workspace = ArgumentParser(add_help=False)
+    game = ArgumentParser(add_help=False)
+    game.add_argument("--league", default=STANDARD_RULES.league, help="competition that scores")
+    game.add_argument("--site", default=DEFAULT_SITE.base_url, help="base address of the pages")
+    game.add_argument("--seasons", nargs="+", default=DEFAULT_SITE.seasons, help="newest first")
+
+    workspace = ArgumentParser(add_help=False, parents=[game])
     workspace.add_argument("--workspace", required=True, help="folder of the tables and models")
-    workspace.add_argument("--league", default=STANDARD_RULES.league, help="competition that scores")
-    workspace.add_argument("--site", default=DEFAULT_SITE.base_url, help="base address of the pages")
-    workspace.add_argument("--seasons", nargs="+", default=DEFAULT_SITE.seasons, help="newest first")
     for name in ("logs", "fixtures"):
         workspace.add_argument(f"--initial-{name}", help=f"Parquet or .csv {name} to start from")
+    workspace.add_argument("--initial-features", help="CSV file or folder of features to start from")
+    workspace.add_argument(
+        "--one-line-records", action="store_true", help="no CSV field has a line break, so split large files"
+    )
 
     pages = ArgumentParser(add_help=False)
     pages.add_argument("--pages", required=True, help="Parquet table of fetched pages")
+    batches = ArgumentParser(add_help=False)
+    batches.add_argument("--batches", required=True, help="Parquet table of scraped rows")
     trees = ArgumentParser(add_help=False)
     trees.add_argument("--trees", type=int, default=STANDARD_BOOSTING.trees, help="trees per model")
     cutoff = ArgumentParser(add_help=False)
@@ -172,9 +197,11 @@ def _parser() -> ArgumentParser:
     command(weekly, workspace, pages, trees, cutoff).add_argument(
         "--run-name", help="what identifies the run (default: its date)"
     )
-    command(merge, workspace).add_argument("--batches", required=True, help="Parquet table of scraped rows")
+    command(merge, workspace, batches)
+    command(settle, workspace, batches)
     command(import_csv, workspace).add_argument("--files", required=True, help="CSV file or folder")
     command(validate, workspace)
+    command(mend, workspace)
     command(superseded, workspace)
 
     streaming = command(stream, workspace)
@@ -184,27 +211,34 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
 
     exporting = command(export, workspace)
-    exporting.add_argument("table", choices=["logs", "features"])
-    exporting.add_argument("--to", required=True, help="folder that keeps the export's versions")
+    exporting.add_argument("datasets", nargs="+", choices=list(exports.DATASETS))
+    exporting.add_argument("--to", required=True, help="folder with a subfolder per dataset")
 
-    querying = command(query)
+    querying = command(query, game)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder of input tables")
+    querying.add_argument(
+        "--date", type=datetime.date.fromisoformat, help="day to look ahead from (default: the snapshot's)"
+    )
     querying.add_argument("--to", help="new folder for the result as Parquet")
     return parser
 
 
 def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
+    features = options.initial_features and Folder(spark, options.initial_features)
     return Workspace(
         Folder(spark, options.workspace),
         Site(options.site, tuple(options.seasons)),
         Rules(league=options.league),
-        _initial(spark, options.initial_logs, schemas.MATCH_LOGS),
-        _initial(spark, options.initial_fixtures, schemas.FIXTURES),
+        _initial(spark, options.initial_logs, schemas.MATCH_LOGS, options.one_line_records),
+        _initial(spark, options.initial_fixtures, schemas.FIXTURES, options.one_line_records),
+        exports.read_features(features, options.one_line_records) if features else None,
     )
 
 
-def _initial(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame | None:
+def _initial(
+    spark: SparkSession, path: str | None, schema: StructType, one_line_records: bool
+) -> DataFrame | None:
     """A table to start from. The records of a CSV file count as having arrived in file order."""
     if path is None:
         return None
@@ -213,7 +247,7 @@ def _initial(spark: SparkSession, path: str | None, schema: StructType) -> DataF
         raise FileNotFoundError(f"There is no table at {path} to start from.")
     if path.endswith(".csv"):
         columns = [name for name in schema.names if name != "ingest_seq"]
-        return read_numbered_csv(source, columns, "ingest_seq")
+        return read_numbered_csv(source, columns, "ingest_seq", one_line_records)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -221,5 +255,9 @@ def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(schemas.SITE_PAGES).parquet(options.pages)
 
 
+def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.LOG_BATCHES).parquet(options.batches)
+
+
 def _show_picks(picks: DataFrame, per_position: int) -> None:
     picks.orderBy("position_fantasy", "rank").show(per_position * len(POSITIONS), truncate=False)

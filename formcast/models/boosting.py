@@ -20,6 +20,7 @@ from formcast.sources.scratch import checkpointed
 
 VECTOR = "feature_vector"
 PREDICTION = "predicted_pts"
+ROWS_PER_TASK_SETTING = "spark.formcast.trainingRowsPerTask"
 
 _CONCURRENT_JOBS = 8
 _MIN_ROWS_PER_TASK = 20_000
@@ -106,7 +107,8 @@ def fit(training: DataFrame, position: str, boosting: Boosting = STANDARD_BOOSTI
     rows = vectorised(training, position, features).select(*FEATURE_KEY, VECTOR, LABEL)
     n_rows, mean = rows.agg(F.count("*"), F.avg(LABEL)).first()
     # MLlib samples by partition and row order; fixing both makes a model depend on the data alone.
-    arranged = rows.repartition(_tasks_for(n_rows), *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
+    n_tasks = _tasks_for(training.sparkSession, n_rows)
+    arranged = rows.repartition(n_tasks, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
     # After the loss of an executor, MLlib rebuilds its cache from this checkpoint.
     ensemble = boosting.regressor().fit(checkpointed(arranged.select(VECTOR, LABEL)))
     return PositionModel(position, features, ensemble, n_rows, mean)
@@ -130,6 +132,8 @@ def side_by_side(
         return [future.result() for future in running]
 
 
-def _tasks_for(n_rows: int) -> int:
-    """Every tree level shuffles from each task to each task, so tasks grow slower than rows."""
+def _tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Every tree level shuffles from each task to each task, so by default tasks grow slower than rows."""
+    if rows_per_task := spark.conf.get(ROWS_PER_TASK_SETTING, None):
+        return math.ceil(n_rows / int(rows_per_task))
     return math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))

@@ -7,13 +7,14 @@ before the row's own match, so a feature never knows the result that it is meant
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructType
 
 from formcast.functions.ordering import descending
 from formcast.functions.parsing import or_zero, parse_date
 from formcast.operators import appearances
-from formcast.operators.keyed import join_by_key, top_k
+from formcast.operators.keyed import join_by_key, top_k, with_totals
 from formcast.operators.ordered import OrderedGroups
 from formcast.rules import (
     OPPONENT_FORM,
@@ -25,7 +26,7 @@ from formcast.rules import (
     TEAM_FORM_WINDOW,
     Rules,
 )
-from formcast.schemas import FEATURE_KEY, FEATURE_ORDER, LOG_COLUMNS
+from formcast.schemas import FEATURE_ORDER, LOG_COLUMNS, STAT_COLUMNS, schema_of
 from formcast.sources.scratch import checkpointed, staged
 
 PAIRING = ("date", "team", "opponent")
@@ -57,14 +58,9 @@ def pairing_form(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     A side with several accounts of the date gives a row for each, numbered by `copy_no`.
     """
     accounts = checkpointed(_accounts(logs, rules).dropna(subset="date").distinct())
-    same_day = Window.partitionBy("team", "date")
-    form = _team_form(_played(accounts)).select(
-        "date",
-        "team",
-        *TEAM_FORM,
-        (F.col("match_no") - F.min("match_no").over(same_day)).alias("earlier"),
-        F.count("*").over(same_day).alias("accounts"),
-    )
+    form = staged(_team_form(_played(accounts)).select("date", "team", "match_no", *TEAM_FORM))
+    form = with_totals(form, ["team", "date"], first_no=F.min("match_no"), accounts=F.count("*"))
+    form = form.withColumn("earlier", F.col("match_no") - F.col("first_no")).drop("match_no", "first_no")
     own = form.withColumnRenamed("earlier", "own_earlier").drop("accounts")
     copy_no = (
         F.zeroifnull("own_earlier") * F.coalesce("accounts", F.lit(1)) + F.zeroifnull("earlier") + 1
@@ -101,17 +97,26 @@ def feature_table(
     logs: DataFrame, rules: Rules = STANDARD_RULES, windows: Sequence[int] = PLAYER_FORM_WINDOWS
 ) -> DataFrame:
     """The logs with points, team, opponent and player form: all that the models learn from."""
-    return _with_player_form(fixture_context(logs, rules), logs, windows).select(
-        *FEATURE_KEY,
-        *LOG_COLUMNS,
-        "fantasy_points",
-        *TEAM_FORM,
-        *OPPONENT_FORM,
+    rolled = _with_player_form(fixture_context(logs, rules), logs, windows)
+    return rolled.select(*feature_schema(windows).names)
+
+
+def feature_schema(windows: Sequence[int] = PLAYER_FORM_WINDOWS) -> StructType:
+    """The columns of the feature table, in order."""
+
+    def doubles(*names: str) -> list[tuple[str, DoubleType]]:
+        return [(name, DoubleType()) for name in names]
+
+    log_types = dict([("date", DateType()), *doubles(*STAT_COLUMNS)])
+    return schema_of(
+        ("ingest_seq", LongType()),
+        ("copy_no", IntegerType()),
+        *[(name, log_types[name]) if name in log_types else name for name in LOG_COLUMNS],
+        *doubles("fantasy_points", *TEAM_FORM, *OPPONENT_FORM),
         "position_fantasy",
-        "started_num",
-        *_form_columns(windows),
-        "is_home",
-        "position_enc",
+        ("started_num", IntegerType()),
+        *doubles(*_form_columns(windows), "is_home"),
+        ("position_enc", IntegerType()),
     )
 
 

@@ -17,8 +17,9 @@ from formcast.schemas import FIXTURE_KEY, LOG_COLUMNS, LOG_KEY, STAT_COLUMNS
 # In a merge, the row of a key that is greatest in these columns wins, null being greatest.
 PRECEDENCE = ("season", "date", "player")
 # Ties go to the later arrival. A row without one of these came before any row that has it, so
-# a scraped batch beats the history, and the history beats a record of an old file.
-ARRIVAL = ("batch_id", "ingest_seq", "file_id", "record_no")
+# a scraped batch beats an earlier crawl, that beats the history, and the history beats a record of
+# an old file. Of those records, the later import's wins.
+ARRIVAL = ("batch_id", "crawled", "ingest_seq", "import_no", "file_id", "record_no")
 
 
 def latest_logs(logs: DataFrame, arrival: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -51,9 +52,9 @@ def merge_logs(stored: DataFrame, new: DataFrame, arrival: Sequence[str] = ARRIV
 
 
 def origin() -> Column:
-    """Where a row of the merged table came from: 'batch', 'file' or 'stored'."""
-    from_batch = F.when(F.isnotnull("batch_id"), "batch")
-    return from_batch.when(F.isnotnull("file_id"), "file").otherwise("stored")
+    """Where a row of the merged table came from: 'batch', 'crawl', 'file' or 'stored'."""
+    scraped = F.when(F.isnotnull("batch_id"), "batch").when(F.col("crawled"), "crawl")
+    return scraped.when(F.isnotnull("file_id"), "file").otherwise("stored")
 
 
 def merge_preview(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from formcast.rules import (
     Rules,
 )
 from formcast.schemas import FEATURE_KEY, FEATURE_ORDER
+from formcast.sources.scratch import staged
 
 NEXT_MATCH = ("fixture_date", "next_opponent", "next_venue")
 # The columns of a state that say who a player is and how they are doing.
@@ -124,6 +125,7 @@ def candidates(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """The model input for the next fixture of each player who can be picked."""
+    features = _model_inputs(features)
     regulars = player_states(features, _MODEL_STATE).where(plays_enough(min_minutes))
     placed = with_next_fixture(regulars, next_matches)
     complete = with_next_opponent(placed, team_strength(features, rules)).where(has_model_features())
@@ -137,6 +139,7 @@ def candidate_funnel(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """For every known player, 'candidate' or the first reason why they are not one."""
+    features = _model_inputs(features)
     placed = with_next_fixture(player_states(features, _MODEL_STATE), next_matches, "left")
     prospects = with_next_opponent(placed, team_strength(features, rules))
     status = (
@@ -187,6 +190,12 @@ def best_in_form(states: DataFrame, k: int = PICKS_PER_POSITION) -> DataFrame:
     return best.select("position_fantasy", "rank", *shown)
 
 
+def _model_inputs(features: DataFrame) -> DataFrame:
+    """The feature columns that players' and teams' states are taken from, computed once for both."""
+    wanted = {*FEATURE_ORDER, "player_id", "competition", *_MODEL_STATE, *TEAM_FORM}
+    return staged(features.select(*[name for name in features.columns if name in wanted]))
+
+
 def _play_order() -> Column:
     """A value that grows from one feature row to the next in time, undated rows coming last."""
     return F.struct(F.isnull("date"), *FEATURE_ORDER)

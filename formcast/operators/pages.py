@@ -1,10 +1,9 @@
 """What stored pages contain: their current copies, cells, links, teams, players and matches.
 
 `pages` is always the table of fetches, with old copies and failed attempts still in it.
+`copies` are pages that have been read, with the parts that a function names.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +13,14 @@ from formcast.operators.keyed import first_per_key
 from formcast.rules import DEFAULT_SITE, STANDARD_RULES, Rules, Site
 from formcast.schemas import FIXTURE_COLUMNS, MATCH_COLUMNS, STAT_COLUMNS
 from formcast.sources import page_reader
+from formcast.sources.page_reader import Part
+from formcast.sources.scratch import staged
 
-# What the id of a table contains if it lists a player's matches, or a team's.
-LOG_TABLES = ("matchlogs",)
-SCHEDULE_TABLES = ("matchlogs", "schedule")
+# The tables that list a player's matches, or anyone's, by what their ids contain.
+LOG_TABLES = page_reader.tables(["matchlogs"])
+SCHEDULE_TABLES = page_reader.tables(["matchlogs", "schedule"])
+TEAM_CELLS = page_reader.cell_links(["td"], "team")
+PLAYER_CELLS = page_reader.cell_links(["th", "td"], "player")
 
 # The `data-stat` of the cell behind a column, where it is not the column's own name.
 CELL_NAMES = {
@@ -32,11 +35,31 @@ CELL_NAMES = {
 
 # Of a page's successful fetches, the greatest in this order is current.
 FETCH_ORDER = ("fetched_at", "page_id")
+_ID_SLOTS = 2**23
+
+
+def current_fetches(pages: DataFrame) -> DataFrame:
+    """Which fetch of each url is current. Neither a failed retry nor a late old copy displaces it."""
+    fetches = pages.dropna(subset="html").select("url", *FETCH_ORDER)
+    return first_per_key(fetches, ["url"], [*map(F.desc, FETCH_ORDER)])
 
 
-def current_copies(pages: DataFrame) -> DataFrame:
-    """The current copy of each url. Neither a failed retry nor a late old copy displaces it."""
-    return first_per_key(pages.dropna(subset="html"), ["url"], [*map(F.desc, FETCH_ORDER)])
+def read_fetches(pages: DataFrame, fetches: DataFrame, *parts: Part) -> DataFrame:
+    """The `url` and these parts of the fetches with the given `page_id`s, which should be stored.
+
+    Pages are parsed where they are scanned, so HTML is never shuffled. Other copies are skipped by
+    the last bits of their ids, which fit a broadcast for any number of pages; those that slip
+    through are dropped once parsed.
+    """
+    slot = F.pmod("page_id", _ID_SLOTS).alias("slot")
+    likely = pages.select("page_id", "url", "html", slot)
+    likely = likely.join(F.broadcast(fetches.select(slot).distinct()), "slot", "left_semi")
+    return page_reader.read_pages(likely.drop("slot"), *parts).join(fetches, "page_id", "left_semi").drop("page_id")
+
+
+def read_current(pages: DataFrame, *parts: Part) -> DataFrame:
+    """The `url` and these parts of each url's current copy."""
+    return read_fetches(pages, staged(current_fetches(pages).select("page_id")), *parts)
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -66,15 +89,14 @@ def expand_comments(pages: DataFrame) -> DataFrame:
 
 
 def table_rows(copies: DataFrame) -> DataFrame:
-    """The data rows of all log and schedule tables in these copies, with their `cells`."""
-    tables = page_reader.with_tables(copies.select("url", "html"), SCHEDULE_TABLES)
-    tables = _explode_from_one(tables, "tables", "table_pos", "table")
+    """The data rows of these copies' `SCHEDULE_TABLES`, with their `cells`."""
+    tables = _explode_from_one(copies.select("url", "tables"), "tables", "table_pos", "table")
     return _explode_from_one(tables.select("url", "table_pos", "table.*"), "rows", "row_pos", "cells")
 
 
 def table_cells(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every cell of the current log and schedule tables, with its text and absolute link."""
-    rows = table_rows(current_copies(pages))
+    rows = table_rows(read_current(pages, SCHEDULE_TABLES))
     cells = rows.select("*", F.explode("cells").alias("stat", "cell"))
     href = links.absolute_url(F.col("cell.href"), site.base_url).alias("href")
     return cells.select("url", "table_pos", "table_id", "row_pos", "stat", "cell.text", href)
@@ -82,7 +104,7 @@ def table_cells(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def cell_coverage(pages: DataFrame) -> DataFrame:
     """How often each statistic's cell is present, filled and linked in each kind of table."""
-    rows = table_rows(current_copies(pages))
+    rows = table_rows(read_current(pages, SCHEDULE_TABLES))
     cells = rows.select("url", "table_id", F.posexplode("cells").alias("place", "stat", "cell"))
     coverage = cells.groupBy("table_id", "stat").agg(
         F.count_distinct("url").alias("n_pages"),
@@ -97,8 +119,7 @@ def cell_coverage(pages: DataFrame) -> DataFrame:
 
 def page_hrefs(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every link in the current pages: its `href` as written and its absolute `target`."""
-    found = page_reader.with_hrefs(current_copies(pages).select("url", "html"))
-    hrefs = found.select("url", F.explode("hrefs").alias("href"))
+    hrefs = read_current(pages, page_reader.hrefs()).select("url", F.explode("hrefs").alias("href"))
     return hrefs.withColumn("target", links.absolute_url(links.strip("href"), site.base_url))
 
 
@@ -122,8 +143,8 @@ def link_index(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def team_links(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The link to a team in each table row of these league pages."""
-    found = _row_links(copies, ["td"], "team", links.PAGE_MARKERS["squad"])
+    """The link to a team in each of these league pages' `TEAM_CELLS`."""
+    found = _row_links(copies, links.PAGE_MARKERS["squad"])
     return found.select(
         F.col("url").alias("league_url"),
         "link_pos",
@@ -133,8 +154,8 @@ def team_links(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def player_links(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The link to a player in each table row of these team pages, if it carries an id."""
-    found = _row_links(copies, ["th", "td"], "player", links.PLAYER_MARKER)
+    """The link to a player in each of these team pages' `PLAYER_CELLS`, if it carries an id."""
+    found = _row_links(copies, links.PLAYER_MARKER)
     return found.select(
         F.col("url").alias("team_url"),
         "link_pos",
@@ -146,7 +167,7 @@ def player_links(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def unplayed_matches(copies: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The rows in these copies' schedules that announce a league match without a result yet."""
+    """The rows in these copies' `SCHEDULE_TABLES` that announce a league match without a result yet."""
     announced = _cell_text("date").isNotNull() & _cell_text("opponent").isNotNull()
     pending = (_cell_text("competition") == rules.league) & _cell_text("result").isNull()
     details = [_cell_text(name).alias(name) for name in FIXTURE_COLUMNS if name != "team"]
@@ -155,9 +176,8 @@ def unplayed_matches(copies: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
 
 
 def match_rows(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The dated rows of each copy's first log table, as text, by `url` and `row_pos`."""
-    tables = page_reader.with_tables(copies.select("url", "html"), LOG_TABLES)
-    first = tables.select("url", F.get("tables", 0)["rows"].alias("rows"))
+    """The dated rows of the first of each copy's `LOG_TABLES`, as text, by `url` and `row_pos`."""
+    first = copies.select("url", F.get("tables", 0)["rows"].alias("rows"))
     cells = F.col("cells")
     report = F.coalesce(cells["match_report"]["href"], cells["date"]["href"])
     return (
@@ -173,6 +193,12 @@ def match_rows(copies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
+def match_count() -> Column:
+    """How many `match_rows` a copy has."""
+    dated = F.filter(F.get("tables", 0)["rows"], lambda cells: cells["date"]["text"].isNotNull())
+    return F.zeroifnull(F.array_size(dated))
+
+
 def _cell_text(column: str) -> Column:
     return F.col("cells")[CELL_NAMES.get(column, column)]["text"]
 
@@ -182,12 +208,11 @@ def _explode_from_one(rows: DataFrame, array: str, position: str, item: str) ->
     return exploded.withColumn(position, F.col(position) + 1)
 
 
-def _row_links(copies: DataFrame, cell_tags: Sequence[str], stat: str, marker: str) -> DataFrame:
-    """Per table row, the first link with the marker in the row's `stat` cell, if it has text."""
-    rows = page_reader.with_cell_links(copies.select("url", "html"), cell_tags, stat)
+def _row_links(copies: DataFrame, marker: str) -> DataFrame:
+    """Per table row, the first link with the marker among the row's `cell_links`, if it has text."""
     first = F.get(F.filter("links", lambda link: link["href"].contains(marker)), 0)
     return (
-        _explode_from_one(rows, "cell_links", "link_pos", "links")
+        _explode_from_one(copies.select("url", "cell_links"), "cell_links", "link_pos", "links")
         .withColumn("link", first)
         .select("url", "link_pos", "link.text", links.strip("link.href").alias("href"))
         .dropna(subset="text")

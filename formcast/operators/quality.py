@@ -38,13 +38,16 @@ def faulty_rows(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
+def with_restored_ids(logs: DataFrame) -> DataFrame:
+    """The logs with each null id taken from the row's link, where that has one."""
+    restored = {"player_id": links.player_id_in("player_url"), "match_id": links.match_id_in("match_url")}
+    return logs.withColumns({name: F.coalesce(name, linked) for name, linked in restored.items()})
+
+
 def repaired_keys(logs: DataFrame) -> DataFrame:
     """For each row that lacks an id, both ids as far as the row's links can restore them."""
-    repaired = logs.where(F.isnull("player_id") | F.isnull("match_id")).select(
-        "ingest_seq",
-        F.coalesce("player_id", links.player_id_in("player_url")).alias("player_id"),
-        F.coalesce("match_id", links.match_id_in("match_url")).alias("match_id"),
-    )
+    lacking = logs.where(F.isnull("player_id") | F.isnull("match_id"))
+    repaired = with_restored_ids(lacking).select("ingest_seq", *LOG_KEY)
     return repaired.withColumn("is_complete", F.isnotnull("player_id") & F.isnotnull("match_id"))
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from formcast.operators import merge
 from formcast.operators.crawl import CRAWL_ORDER, FIXTURE_CRAWL_ORDER, Crawl
+from formcast.operators.mending import mended_logs
 from formcast.operators.quality import faulty_rows
 from formcast.plans.workspace import Workspace
 from formcast.schemas import LOG_COLUMNS
-from formcast.sources.csv_files import parse_csv_files
+from formcast.sources.csv_files import parse_records
 from formcast.sources.published import KeyedTable
 from formcast.sources.scratch import checkpointed
 
@@ -46,7 +47,7 @@ def refresh(workspace: Workspace, pages: DataFrame, mode: Refresh = Refresh.CURR
     site = workspace.site
     crawl = Crawl(pages, site, workspace.rules)
     seasons = [site.current_season] if mode is Refresh.CURRENT_SEASON else site.seasons
-    crawled = checkpointed(crawl.log_rows(seasons))
+    crawled = checkpointed(crawl.log_rows(seasons).withColumn("crawled", F.lit(True)))
     crawled_rows = crawled.count()
     if mode is not Refresh.FULL:
         merge_into(workspace.logs, crawled, (*CRAWL_ORDER, *merge.ARRIVAL))
@@ -72,21 +73,32 @@ def merge_into(table: KeyedTable, new: DataFrame, arrival: Sequence[str] = merge
     """Merge new rows into a log table. Doing so again, or with no rows, changes nothing.
 
     The first merge takes in the whole initial history and settles its repeats. After that, a
-    small merge shuffles and writes only the keys that it touches.
+    merge reads and writes only the buckets of the players that it touches.
     """
     if not new.isEmpty():
         table.update(new, partial(merge.merge_logs, arrival=arrival))
 
 
-def import_csv(workspace: Workspace, files: DataFrame) -> DataFrame:
-    """The log rows in whole CSV files. Records longer than their header are set aside."""
+def import_csv(workspace: Workspace, records: DataFrame) -> DataFrame:
+    """The log rows in the records of CSV files. Those longer than their header are set aside."""
     rejected = F.col("rejected")
-    records = parse_csv_files(files, LOG_COLUMNS)
+    records = parse_records(records, LOG_COLUMNS)
     records = checkpointed(records.withColumn("record", F.when(rejected, F.col("record"))))
     workspace.rejected_records.publish(records.where(rejected).select("file_id", "record_no", "record"))
     return records.where(~rejected).drop("record", "rejected")
 
 
+def merge_import(workspace: Workspace, rows: DataFrame) -> None:
+    """Merge the rows of `import_csv` into the logs, where they win ties against earlier imports only."""
+    merge_into(workspace.logs, rows.withColumn("import_no", F.lit(workspace.logs.versions.next_number())))
+
+
+def mend(workspace: Workspace, logs: DataFrame) -> DataFrame:
+    """Publish and return a mended copy of the logs, which stay as they are."""
+    workspace.mended_logs.publish(mended_logs(logs))
+    return workspace.mended_logs.read()
+
+
 def quarantine_faults(workspace: Workspace, logs: DataFrame) -> DataFrame:
     """Copy the faulty log rows to the quarantine table, and list a row per fault."""
     workspace.quarantine.publish(faulty_rows(logs, workspace.rules))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from formcast import schemas
 from formcast.models.registry import ModelRegistry
 from formcast.rules import DEFAULT_SITE, STANDARD_RULES, Rules, Site
-from formcast.sources.csv_files import publish_csv, read_csv
+from formcast.sources.csv_files import read_csv, write_csv
 from formcast.sources.folder import Folder
 from formcast.sources.published import KeyedTable, PublishedTable, Versions
 from formcast.sources.tables import conform, empty_table
@@ -33,15 +33,16 @@ class FixtureList:
         """
         n_fixtures = fixtures.count()
         if n_fixtures:
-            publish_csv(fixtures, self._folder, schemas.FIXTURE_COLUMNS, schemas.FIXTURE_KEY)
+            with Versions(self._folder).new() as version:
+                write_csv(fixtures, version, schemas.FIXTURE_COLUMNS, schemas.FIXTURE_KEY)
         return n_fixtures
 
 
 class Workspace:
     """The tables and models of one game.
 
-    An existing history and fixture list can be adopted as `initial_logs` and `initial_fixtures`.
-    They are read where they lie, and never changed, until a job first publishes its own.
+    An existing history, fixture list and feature table can be adopted as the initial ones. They
+    are read where they lie, and never changed, until a job first publishes its own.
     """
 
     def __init__(
@@ -51,14 +52,19 @@ class Workspace:
         rules: Rules = STANDARD_RULES,
         initial_logs: DataFrame | None = None,
         initial_fixtures: DataFrame | None = None,
+        initial_features: DataFrame | None = None,
+        models: ModelRegistry | None = None,
     ):
         self.folder = folder
         self.site = site
         self.rules = rules
         self.logs = KeyedTable(folder / "logs", schemas.LOG_KEY, schemas.MERGED_LOGS, initial_logs)
         self.fixtures = FixtureList(folder / "fixtures", initial_fixtures)
-        self.features = PublishedTable(folder / "features")
-        self.models = ModelRegistry(folder / "models")
+        self.features = PublishedTable(folder / "features", initial=initial_features)
+        self.models = models or ModelRegistry(folder / "models")
+        self.forecasts = KeyedTable(folder / "forecasts", ["cutoff"], schemas.FORECASTS)
+        self.settlements = PublishedTable(folder / "settlements")
+        self.mended_logs = PublishedTable(folder / "mended_logs")
         self.picks = PublishedTable(folder / "picks")
         self.quarantine = PublishedTable(folder / "quarantine")
         self.rejected_records = PublishedTable(folder / "rejected_records")

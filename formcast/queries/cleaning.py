@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.functions import links
 from formcast.operators import appearances, profiles, quality, teams
-from formcast.plans.ingest import quarantine_faults
-from formcast.queries.inputs import new_workspace
+from formcast.plans.ingest import mend, quarantine_faults
+from formcast.queries.inputs import new_workspace, rules
 from formcast.schemas import LOG_KEY, STAT_COLUMNS
 from formcast.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def typed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of the competition that scores."""
-    return _logs(spark, data_dir).where(appearances.in_league())
+    return _logs(spark, data_dir).where(appearances.in_league(rules(spark)))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +78,12 @@ def repair_log_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team matches whose accounts disagree, and the appearances that this multiplies."""
-    return quality.match_conflicts(_logs(spark, data_dir))
+    return quality.match_conflicts(_logs(spark, data_dir), rules(spark))
 
 
 def team_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league matches that are missing from a team's form because only the other side has them."""
-    return quality.history_gaps(_logs(spark, data_dir))
+    return quality.history_gaps(_logs(spark, data_dir), rules(spark))
 
 
 def team_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,11 @@ def team_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.name_aliases(_logs(spark, data_dir))
 
 
+def clean_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mended copy of the logs: ids restored, spellings unified, repeats and conflicts resolved."""
+    return mend(new_workspace(spark), _logs(spark, data_dir))
+
+
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many players and matches the logs cover per team, per season and in all."""
     return profiles.coverage_counts(_logs(spark, data_dir))

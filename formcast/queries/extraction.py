@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.functions.links import is_page
 from formcast.operators import pages
-from formcast.operators.crawl import Crawl, league_teams
+from formcast.operators.crawl import league_teams
+from formcast.queries.inputs import crawl, rules, site
 from formcast.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def expand_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all log and schedule tables, each with its text and link."""
-    return pages.table_cells(_fetches(spark, data_dir))
+    return pages.table_cells(_fetches(spark, data_dir), site(spark))
 
 
 def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,55 +31,55 @@ def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams on each league page and the addresses of their own pages."""
-    return league_teams(_fetches(spark, data_dir))
+    return league_teams(_fetches(spark, data_dir), site(spark))
 
 
 def extract_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players on each team page, with id, slug and address."""
-    return Crawl(_fetches(spark, data_dir)).roster()
+    return crawl(spark, data_dir).roster()
 
 
 def roster_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who drop out of a roster because a teammate has the same name."""
-    return Crawl(_fetches(spark, data_dir)).lost_namesakes()
+    return crawl(spark, data_dir).lost_namesakes()
 
 
 def filter_unplayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unplayed league matches in every schedule of every team page, linked or not."""
     team_pages = _fetches(spark, data_dir).where(is_page("squad"))
-    return pages.unplayed_matches(pages.current_copies(team_pages))
+    return pages.unplayed_matches(pages.read_current(team_pages, pages.SCHEDULE_TABLES), rules(spark))
 
 
 def extract_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed team's unplayed league matches."""
-    return Crawl(_fetches(spark, data_dir)).fixtures()
+    return crawl(spark, data_dir).fixtures()
 
 
 def extract_match_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per match from each player's season page."""
     log_pages = _fetches(spark, data_dir).where(is_page("log"))
-    return pages.match_rows(pages.current_copies(log_pages))
+    return pages.match_rows(pages.read_current(log_pages, pages.LOG_TABLES), site(spark))
 
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log page of every listed player and season, and whether it is still to be fetched."""
-    return Crawl(_fetches(spark, data_dir)).manifest()
+    return crawl(spark, data_dir).manifest()
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team, the players, fixtures, log pages and match rows that the stored pages yield."""
-    return Crawl(_fetches(spark, data_dir)).audit()
+    return crawl(spark, data_dir).audit()
 
 
 def absolute_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link graph: each page's links as written and as absolute addresses, with their counts."""
-    hrefs = pages.page_hrefs(_fetches(spark, data_dir))
+    hrefs = pages.page_hrefs(_fetches(spark, data_dir), site(spark))
     return hrefs.groupBy("url", "href", "target").count().withColumnRenamed("count", "links")
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that is linked to, with the ids in it and whether its page is stored."""
-    return pages.link_index(_fetches(spark, data_dir))
+    return pages.link_index(_fetches(spark, data_dir), site(spark))
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from formcast.functions.ordering import ascending
 from formcast.operators import appearances, merge
-from formcast.operators.crawl import Crawl
-from formcast.plans import ingest
+from formcast.plans import exports, forecast, ingest
 from formcast.plans.ingest import Refresh
 from formcast.plans.workspace import Workspace
-from formcast.queries.inputs import new_workspace, stored_workspace
-from formcast.rules import DEFAULT_SITE
+from formcast.queries.inputs import crawl, features, new_workspace, site, stored_workspace
 from formcast.schemas import FIXTURE_COLUMNS, LOG_COLUMNS, LOG_ORDER
-from formcast.sources.csv_files import publish_csv, read_numbered_csv
+from formcast.sources.csv_files import file_records, read_numbered_csv
 from formcast.sources.scratch import checkpointed, new_folder
 from formcast.sources.tables import read_table
 
@@ -35,7 +33,7 @@ def ingest_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixture list after it has been replaced by the unplayed matches on the team pages."""
     workspace = stored_workspace(spark, data_dir)
-    ingest.refresh_fixtures(workspace, Crawl(read_table(spark, data_dir, "site_pages")))
+    ingest.refresh_fixtures(workspace, crawl(spark, data_dir))
     return workspace.fixtures.read().select(*FIXTURE_COLUMNS)
 
 
@@ -76,19 +74,20 @@ def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored row, whether a refresh of the current season covers it."""
-    in_scope = appearances.in_seasons([DEFAULT_SITE.current_season]).alias("in_scope")
+    in_scope = appearances.in_seasons([site(spark).current_season]).alias("in_scope")
     return read_table(spark, data_dir, "match_logs").select("ingest_seq", "season", in_scope)
 
 
 def stale_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current season's stored rows that the source has withdrawn and a merge would keep."""
     stored, new = (read_table(spark, data_dir, name) for name in ("match_logs", "log_batches"))
-    return merge.stale_rows(stored, new, [DEFAULT_SITE.current_season])
+    return merge.stale_rows(stored, new, [site(spark).current_season])
 
 
 def import_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the old CSV files as one table of text, aligned by each file's header."""
-    return ingest.import_csv(new_workspace(spark), read_table(spark, data_dir, "log_exports"))
+    records = file_records(read_table(spark, data_dir, "log_exports"), LOG_COLUMNS)
+    return ingest.import_csv(new_workspace(spark), records)
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_csv_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history in the old CSV files after all scraped batches have been merged in."""
-    merged = _with_batches(new_workspace(spark, import_log_csv(spark, data_dir)), data_dir)
+    merged = _with_batches(new_workspace(spark, initial_logs=import_log_csv(spark, data_dir)), data_dir)
     return merged.select(
         merge.origin().alias("origin"),
         F.coalesce("file_id", "ingest_seq").alias("source_id"),
@@ -114,9 +113,23 @@ def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs as they read back from a sorted CSV export, with their place in it."""
-    logs = read_table(spark, data_dir, "match_logs")
-    export = publish_csv(logs, new_folder(spark, "export"), LOG_COLUMNS, [*LOG_ORDER, "ingest_seq"])
-    return read_numbered_csv(export, LOG_COLUMNS)
+    destination = new_folder(spark, "exports")
+    exports.publish(destination, {"logs": read_table(spark, data_dir, "match_logs")})
+    return read_numbered_csv(destination / "logs", LOG_COLUMNS)
+
+
+def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other tools find at the paths of the CSV exports, before and after a refresh."""
+    workspace, destination = stored_workspace(spark, data_dir), new_folder(spark, "exports")
+
+    def published(run_no: int, feature_table: DataFrame) -> DataFrame:
+        stored = {"logs": workspace.logs.read(), "fixtures": workspace.fixtures.read()}
+        exports.publish(destination, stored | {"features": feature_table})
+        return checkpointed(exports.column_counts(destination).select(F.lit(run_no).alias("run_no"), "*"))
+
+    before = published(1, features(spark, data_dir))
+    ingest.refresh(workspace, read_table(spark, data_dir, "site_pages"))
+    return before.union(published(2, forecast.prepare(workspace)))
 
 
 def _refreshed(workspace: Workspace, data_dir: str, mode: Refresh) -> DataFrame:

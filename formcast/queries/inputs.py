@@ -5,10 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.appearances import scored
+from formcast.operators.crawl import Crawl
 from formcast.operators.form import feature_table
 from formcast.operators.merge import latest_logs
 from formcast.operators.outlook import next_fixtures
 from formcast.plans.workspace import Workspace
+from formcast.rules import DEFAULT_SITE, STANDARD_RULES, Rules, Site
 from formcast.sources.folder import Folder
 from formcast.sources.scratch import new_folder
 from formcast.sources.tables import INPUT_SCHEMAS, empty_table, read_table, table_path
@@ -16,9 +18,27 @@ from formcast.sources.tables import INPUT_SCHEMAS, empty_table, read_table, tabl
 # A data folder is a snapshot. Queries look ahead from the day it was taken unless given another
 # cutoff; a cutoff of None means today.
 SNAPSHOT_DAY = datetime.date(2026, 1, 25)
+# The day of its first scraping run: what is forecast from then on can be settled.
+FIRST_SCRAPE = datetime.date(2025, 12, 16)
 
 Cutoff = datetime.date | None
 
+# Session settings that point the queries at another competition. Seasons are comma-separated, newest first.
+LEAGUE_SETTING = "spark.formcast.league"
+SITE_SETTING = "spark.formcast.site"
+SEASONS_SETTING = "spark.formcast.seasons"
+
+
+def rules(spark: SparkSession) -> Rules:
+    """The standard rules, for the session's league."""
+    return Rules(league=spark.conf.get(LEAGUE_SETTING, STANDARD_RULES.league))
+
+
+def site(spark: SparkSession) -> Site:
+    """The session's site and seasons."""
+    seasons = spark.conf.get(SEASONS_SETTING, ",".join(DEFAULT_SITE.seasons))
+    return Site(spark.conf.get(SITE_SETTING, DEFAULT_SITE.base_url), tuple(seasons.split(",")))
+
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that earlier runs may not have left yet, in which case it is empty."""
@@ -29,12 +49,12 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored row per player and match. Scoring first leaves fewer columns to shuffle."""
-    return latest_logs(scored(read_table(spark, data_dir, "match_logs")))
+    return latest_logs(scored(read_table(spark, data_dir, "match_logs"), rules(spark)))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the stored logs."""
-    return feature_table(read_table(spark, data_dir, "match_logs"))
+    return feature_table(read_table(spark, data_dir, "match_logs"), rules(spark))
 
 
 def next_matches(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> DataFrame:
@@ -42,15 +62,17 @@ def next_matches(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> DataFram
     return next_fixtures(stored_table(spark, data_dir, "fixtures"), cutoff)
 
 
-def new_workspace(spark: SparkSession, initial_logs: DataFrame | None = None) -> Workspace:
-    """A workspace in which nothing has been written."""
-    return Workspace(new_folder(spark, "workspace"), initial_logs=initial_logs)
+def crawl(spark: SparkSession, data_dir: str) -> Crawl:
+    """What can be reached from the stored league pages."""
+    return Crawl(read_table(spark, data_dir, "site_pages"), site(spark), rules(spark))
+
+
+def new_workspace(spark: SparkSession, **adopted) -> Workspace:
+    """A workspace in which nothing has been written, with the initial tables or models given."""
+    return Workspace(new_folder(spark, "workspace"), site(spark), rules(spark), **adopted)
 
 
 def stored_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A new workspace that starts from the stored logs and fixtures."""
-    return Workspace(
-        new_folder(spark, "workspace"),
-        initial_logs=stored_table(spark, data_dir, "match_logs"),
-        initial_fixtures=stored_table(spark, data_dir, "fixtures"),
-    )
+    logs, fixtures = (stored_table(spark, data_dir, name) for name in ("match_logs", "fixtures"))
+    return new_workspace(spark, initial_logs=logs, initial_fixtures=fixtures)

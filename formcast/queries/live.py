@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.merge import origin
-from formcast.queries.inputs import stored_workspace
+from formcast.queries.inputs import rules, site, stored_workspace
 from formcast.schemas import LOG_COLUMNS
 from formcast.sources.scratch import new_folder
 from formcast.sources.tables import read_table, stream_table
@@ -21,23 +21,26 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match rows of each log page's newest copy, extracted as the pages arrive."""
     pages = stream_table(spark, data_dir, "site_pages")
-    return LogPageRows(new_folder(spark, "log-pages")).catch_up(pages)
+    return LogPageRows(new_folder(spark, "log-pages"), site(spark)).catch_up(pages)
 
 
 def stream_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season totals from the scraped rows, corrections replacing what they correct."""
-    return SeasonPoints(new_folder(spark, "season-points")).catch_up(_scraped_rows(spark, data_dir))
+    job = SeasonPoints(new_folder(spark, "season-points"), rules=rules(spark))
+    return job.catch_up(_scraped_rows(spark, data_dir))
 
 
 def stream_current_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's form, started from the stored logs and kept up with the scraped rows."""
-    job = CurrentForm(new_folder(spark, "current-form"), read_table(spark, data_dir, "match_logs"))
+    history = read_table(spark, data_dir, "match_logs")
+    job = CurrentForm(new_folder(spark, "current-form"), history, rules(spark))
     return job.catch_up(_scraped_rows(spark, data_dir))
 
 
 def stream_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct league result in the scraped rows, published once."""
-    return TeamResults(new_folder(spark, "team-results")).catch_up(_scraped_rows(spark, data_dir))
+    job = TeamResults(new_folder(spark, "team-results"), rules(spark))
+    return job.catch_up(_scraped_rows(spark, data_dir))
 
 
 def stream_refresh_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Queries that train, examine and apply the position models.
 
-`train_by_position`, `model_registry` and `weekly_run` always train. The other queries that need
-the models load those that this application has saved for the same logs and settings, and train
-only if it has none.
+`train_by_position`, `model_registry`, `weekly_run` and `forecast_from_feature_csv` always train.
+The other queries that need the models load those that this application has saved for the same log
+files and settings, and train only if it has none.
 """
 
 import hashlib
@@ -11,19 +11,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models import dataset, diagnostics, experiments, picks, training
+from formcast.models import dataset, diagnostics, experiments, training
 from formcast.models.boosting import PREDICTION, STANDARD_BOOSTING, Boosting, PositionModel, predict
 from formcast.models.experiments import QUICK_BOOSTING
 from formcast.models.registry import ModelRegistry
 from formcast.operators import outlook, profiles
+from formcast.plans import exports, forecast
 from formcast.plans.weekly import run_week
+from formcast.plans.workspace import Workspace
 from formcast.queries import inputs
-from formcast.queries.inputs import SNAPSHOT_DAY, Cutoff
+from formcast.queries.inputs import FIRST_SCRAPE, SNAPSHOT_DAY, Cutoff
 from formcast.rules import LABEL
 from formcast.schemas import FEATURE_KEY
-from formcast.sources.folder import Folder
-from formcast.sources.scratch import application_folder, checkpointed
-from formcast.sources.tables import read_table, table_path
+from formcast.sources.scratch import application_folder, checkpointed, new_folder
+from formcast.sources.tables import fingerprint, read_table
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def batch_predict(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
 ) -> DataFrame:
     """The predicted points of every candidate in their next fixture."""
-    predicted = _Lab(spark, data_dir, boosting).next_points(inputs.next_matches(spark, data_dir, cutoff))
+    workspace = _Lab(spark, data_dir, boosting).workspace()
+    predicted = forecast.predict(workspace, inputs.next_matches(spark, data_dir, cutoff), cutoff)
     shown = ("player_id", "position_fantasy", "team", "fixture_date", "next_opponent", PREDICTION)
     return predicted.select(*shown)
 
@@ -78,8 +80,17 @@ def recommend_top_five(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
 ) -> DataFrame:
     """The five players per position who are predicted to score most in their next fixture."""
-    next_matches = inputs.next_matches(spark, data_dir, cutoff)
-    return picks.top_picks(_Lab(spark, data_dir, boosting).next_points(next_matches), next_matches)
+    fixtures = inputs.stored_table(spark, data_dir, "fixtures")
+    return forecast.recommend(_Lab(spark, data_dir, boosting).workspace(), cutoff, fixtures=fixtures)
+
+
+def settle_forecasts(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = FIRST_SCRAPE, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
+    """Forecasts made and saved before the scraped rows came, with the results that those brought."""
+    workspace = _Lab(spark, data_dir, boosting).workspace()
+    forecast.predict(workspace, inputs.next_matches(spark, data_dir, cutoff), cutoff)
+    return forecast.settle(workspace, read_table(spark, data_dir, "log_batches")).drop("cutoff")
 
 
 def five_fixture_forecast(
@@ -87,8 +98,9 @@ def five_fixture_forecast(
 ) -> DataFrame:
     """The predicted points of every candidate in each of their team's next five fixtures."""
     lab, fixtures = _Lab(spark, data_dir, boosting), inputs.stored_table(spark, data_dir, "fixtures")
-    players = outlook.candidates(lab.features, outlook.next_fixtures(fixtures, cutoff))
-    remaining = outlook.remaining_fixtures(fixtures, outlook.team_strength(lab.features), cutoff)
+    rules = inputs.rules(spark)
+    players = outlook.candidates(lab.features, outlook.next_fixtures(fixtures, cutoff), rules)
+    remaining = outlook.remaining_fixtures(fixtures, outlook.team_strength(lab.features, rules), cutoff)
     ahead = checkpointed(outlook.over_fixtures(players, remaining, horizon=5))
     return predict(lab.saved_models(), ahead).select(
         "player_id", "fixture_no", "position_fantasy", "team", "fixture_date", "opponent", PREDICTION
@@ -132,9 +144,26 @@ def weekly_run(
     return run_week(inputs.stored_workspace(spark, data_dir), pages, cutoff, boosting)
 
 
+def forecast_from_feature_csv(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = SNAPSHOT_DAY, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
+    """The candidates' predictions and the picks among them, from nothing but a feature CSV and fixtures."""
+    handover = new_folder(spark, "exports")
+    exports.publish(handover, {"features": inputs.features(spark, data_dir)})
+    workspace = inputs.new_workspace(spark, initial_features=exports.read_features(handover / "features"))
+    models = forecast.train(workspace, boosting)
+    next_matches = inputs.next_matches(spark, data_dir, cutoff)
+    predictions = forecast.predict(workspace, next_matches, cutoff)
+    ranks = forecast.pick(workspace, predictions, next_matches).selectExpr("player_id", "rank AS pick_rank")
+    candidate = ("player_id", "player", "team", "position_fantasy", *outlook.NEXT_MATCH)
+    form, model = ("minutes_roll5", "fantasy_points_roll10"), ("n_rows", "n_players", "mae", "baseline_mae")
+    joined = predictions.join(F.broadcast(models), "position_fantasy").join(ranks, "player_id", "left")
+    return joined.select(*candidate, *form, *model, PREDICTION, "pick_rank")
+
+
 def season_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Each position's error on a season when it has learnt only from earlier ones."""
-    return experiments.backtest_seasons(_training(spark, data_dir), boosting=boosting)
+    return experiments.backtest_seasons(_training(spark, data_dir), inputs.site(spark).seasons, boosting)
 
 
 def grouped_cross_validation(
@@ -161,9 +190,9 @@ class _Lab:
     def __init__(self, spark: SparkSession, data_dir: str, boosting: Boosting):
         self._boosting = boosting
         self.features = inputs.features(spark, data_dir)
-        logs = Folder(spark, table_path(data_dir, "match_logs"))
-        source = hashlib.sha256(repr((logs.path, logs.size(), logs.modified_at(), boosting)).encode())
-        self.registry = ModelRegistry(application_folder(spark) / f"models-{source.hexdigest()}")
+        source = fingerprint(spark, data_dir, "match_logs"), inputs.rules(spark), boosting
+        digest = hashlib.sha256(repr(source).encode()).hexdigest()
+        self.registry = ModelRegistry(application_folder(spark) / f"models-{digest}")
 
     @cached_property
     def split(self) -> DataFrame:
@@ -173,12 +202,14 @@ class _Lab:
         return training.train(self.split, self.registry, self._boosting)
 
     def saved_models(self) -> list[PositionModel]:
+        return self.workspace().models.load()
+
+    def workspace(self) -> Workspace:
+        """A new workspace with the features and the models, which are trained if there are none."""
         if not self.registry.exists():
             self.train()
-        return self.registry.load()
-
-    def next_points(self, next_matches: DataFrame) -> DataFrame:
-        return picks.next_match_points(self.saved_models(), self.features, next_matches)
+        spark = self.features.sparkSession
+        return inputs.new_workspace(spark, initial_features=self.features, models=self.registry)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,55 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators import reports, teams
-from formcast.queries.inputs import appearances, features
+from formcast.queries.inputs import appearances, features, rules
 from formcast.sources.tables import read_table
 
 
 def season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players ranked by their league points in each season."""
-    return reports.season_leaderboard(appearances(spark, data_dir))
+    return reports.season_leaderboard(appearances(spark, data_dir), rules(spark))
 
 
 def round_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best performances per position on every league matchday."""
-    return reports.matchday_best(appearances(spark, data_dir))
+    return reports.matchday_best(appearances(spark, data_dir), rules(spark))
 
 
 def points_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season points by scoring event."""
-    return reports.points_breakdown(appearances(spark, data_dir))
+    return reports.points_breakdown(appearances(spark, data_dir), rules(spark))
 
 
 def rescore_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season points under every alternative set of weights."""
-    return reports.rescore(appearances(spark, data_dir), read_table(spark, data_dir, "scoring_rules"))
+    rule_sets = read_table(spark, data_dir, "scoring_rules")
+    return reports.rescore(appearances(spark, data_dir), rule_sets, rules(spark))
 
 
 def points_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each team gives away to opponents of each position."""
-    return reports.points_conceded(appearances(spark, data_dir))
+    return reports.points_conceded(appearances(spark, data_dir), rules(spark))
 
 
 def team_points_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's share of the team's points in a season, and their rank in the team."""
-    return reports.team_points_share(appearances(spark, data_dir))
+    return reports.team_points_share(appearances(spark, data_dir), rules(spark))
 
 
 def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells at one team, to compare their output before and after a move."""
-    return reports.club_spells(appearances(spark, data_dir))
+    return reports.club_spells(appearances(spark, data_dir), rules(spark))
 
 
 def form_pick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What picking five by form would have scored on every matchday, against the best five."""
-    return reports.form_pick_backtest(features(spark, data_dir))
+    return reports.form_pick_backtest(features(spark, data_dir), rules(spark))
 
 
 def adjusted_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's attack and defence, corrected for the strength of its opponents."""
-    return teams.adjusted_strength(read_table(spark, data_dir, "match_logs"))
+    return teams.adjusted_strength(read_table(spark, data_dir, "match_logs"), rules(spark))
 
 
 def league_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The division of each team, which the logs do not name, from who plays whom."""
-    return teams.divisions(read_table(spark, data_dir, "match_logs"))
+    return teams.divisions(read_table(spark, data_dir, "match_logs"), rules(spark))

@@ -1,7 +1,9 @@
 """Column lists and declared schemas. Stored logs are text; they are typed when they are used."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -72,5 +74,22 @@ SCORING_RULES = schema_of(
 
 # The merged log table also records where each row came from; what does not apply is null.
 MERGED_LOGS = schema_of(
-    _INGEST_SEQ, _BATCH_ID, _FILE_ID, ("record_no", IntegerType()), *LOG_COLUMNS
+    _INGEST_SEQ,
+    _BATCH_ID,
+    ("crawled", BooleanType()),
+    ("import_no", IntegerType()),
+    _FILE_ID,
+    ("record_no", IntegerType()),
+    *LOG_COLUMNS,
+)
+
+FORECASTS = schema_of(
+    ("cutoff", DateType()),
+    "player_id",
+    "position_fantasy",
+    "team",
+    ("fixture_date", DateType()),
+    "next_opponent",
+    ("predicted_pts", DoubleType()),
+    ("fantasy_points_roll10", DoubleType()),
 )

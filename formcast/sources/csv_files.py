@@ -1,9 +1,12 @@
-"""CSV in and out: sorted exports that read back without loss, and old files whose columns drift."""
+"""CSV in and out: sorted exports that read back without loss, and old files whose columns drift.
+
+A quoted field may hold a line break, so a file is normally read by one task. With `one_line_records`
+the caller promises that none does, and a large file is then read by many tasks.
+"""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.ordering import ascending
@@ -11,6 +14,7 @@ from formcast.operators.ordered import number_rows
 from formcast.schemas import schema_of
 from formcast.sources.folder import Folder
 from formcast.sources.published import Versions
+from formcast.sources.scratch import staged
 from formcast.sources.tables import conform, empty_table
 
 # Quotes are doubled, no other character escapes, and outer spaces belong to the value.
@@ -22,9 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-# The records of a longer file are shared out among tasks before they are split into fields.
-_LONG_FILE_BYTES = 2**20
+_EXPORT = "_EXPORT"
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -32,67 +34,82 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
 
-def publish_csv(rows: DataFrame, target: Folder, columns: Sequence[str], order: Sequence[str]) -> Folder:
-    """Write a new version of an export, sorted within and across its files, and return it."""
-    with Versions(target).new() as version:
-        rows.orderBy(*ascending(order)).select(*columns).write.options(**_DIALECT).csv(version.path)
-    return version
+def write_csv(rows: DataFrame, target: Folder, columns: Sequence[str], order: Sequence[str]) -> None:
+    """Write a new folder of CSV files, sorted within and across them."""
+    rows.orderBy(*ascending(order)).select(*columns).write.options(**_DIALECT).csv(target.path)
 
 
-def read_csv(source: Folder, columns: Sequence[str]) -> DataFrame:
-    """Text columns, by name, from a CSV file or a folder of files with one header.
+def publish_csv(rows: DataFrame, target: Folder, columns: Sequence[str], order: Sequence[str]) -> Folder:
+    """Make `target` hold this export and nothing older, and return it.
 
-    Empty fields and absent columns are null, and a missing path is an empty table.
+    The export is written aside and then renamed, so the path shows a whole export or, for a moment,
+    none. The one before it is kept in a sibling folder. A folder with other content is refused.
     """
-    return _scan(source, columns).select(*columns)
-
+    if target.names() and not target.is_marked(_EXPORT):
+        raise FileExistsError(f"{target.path} holds something other than an export.")
+    with Versions(target.sibling(f"_{target.name}.replaced")).new() as version:
+        write_csv(rows, version / "new", columns, order)
+        (version / "new").mark(_EXPORT)
+        if target.exists():
+            target.rename(version / "replaced")
+        (version / "new").rename(target)
+    return target
 
-def read_numbered_csv(source: Folder, columns: Sequence[str], name: str = "record_no") -> DataFrame:
-    """Like `read_csv`, with each record's place from 1, taking the files in name order."""
-    # One task reads a whole file in order, so the ids within a file are consecutive.
-    records = _scan(source, columns).withColumn("_id", F.monotonically_increasing_id())
-    files = records.groupBy("_file").agg(F.min("_id"), F.count("*")).collect()
-    shifts, before = {}, 0
-    for path, first_id, size in sorted(files):
-        shifts[path] = before + 1 - first_id
-        before += size
-    # A row per file: no more than the file listing that Spark holds for the scan.
-    lookup = source.spark.createDataFrame(
-        pa.table({"_file": list(shifts), "_shift": list(shifts.values())}),
-        "_file string, _shift long",
-    )
-    place = (F.col("_id") + F.col("_shift")).alias(name)
-    return records.join(lookup, "_file", "left").select(place, *columns)
 
+def read_csv(source: Folder, columns: Sequence[str] | None = None) -> DataFrame:
+    """Text columns, by name or else all, from a CSV file or a folder of files with one header.
 
-def _scan(source: Folder, columns: Sequence[str]) -> DataFrame:
-    schema = schema_of("_file", *columns)
+    Empty fields and absent columns are null, and a missing path is an empty table.
+    """
     if not source.exists():
-        return empty_table(source.spark, schema)
-    reader = source.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    records = reader.csv(source.path).withColumn("_file", F.col("_metadata.file_path"))
-    return conform(records, schema)
+        return empty_table(source.spark, schema_of(*columns or ()))
+    records = _scan(source, one_line_records=False)
+    return conform(records, schema_of(*columns)) if columns else records
 
 
-def read_whole_files(source: Folder) -> DataFrame:
-    """A row per file, with its `content` and a `file_id` that follows the order of the names."""
-    files = source.spark.read.text(source.path, wholetext=True)
-    named = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
-    return named.join(number_rows(named.select("file_name"), ["file_name"], "file_id"), "file_name")
-
+def read_numbered_csv(
+    source: Folder, columns: Sequence[str], name: str = "record_no", one_line_records: bool = False
+) -> DataFrame:
+    """Like `read_csv`, with each record's place from 1, taking the files in name order."""
+    records, pieces = _in_pieces(conform(_scan(source, one_line_records), schema_of(*columns)))
+    # A row per piece: no more than the list of tasks that Spark holds for the scan.
+    pieces = staged(pieces.withColumn("_end", F.sum("_size").over(Window.orderBy("_file", "_start"))))
+    return _numbered(records, pieces, name).select(name, *columns)
+
+
+def read_records(source: Folder, columns: Sequence[str], one_line_records: bool = False) -> DataFrame:
+    """`file_records` of the files at a path, with a `file_id` that follows the order of their names."""
+    if not one_line_records:
+        files = source.spark.read.text(source.path, wholetext=True)
+        named = files.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content"))
+        return file_records(named.join(number_rows(named.select("_file"), ["_file"], "file_id"), "_file"), columns)
+    lines, pieces = _in_pieces(source.spark.read.text(source.path).where("value != ''"))
+    so_far = F.sum("_size").over(Window.partitionBy("_file").orderBy("_start"))
+    file_ids = number_rows(pieces.select("_file").distinct(), ["_file"], "file_id")
+    lines = _numbered(lines, pieces.withColumn("_end", so_far - 1).join(file_ids, "_file"), "record_no")
+    lines = lines.select("file_id", F.col("record_no").cast("int"), F.col("value").alias("record"))
+    headers = _with_layout(lines.where("record_no = 0"), F.col("record"), columns)
+    return lines.where("record_no > 0").join(staged(headers.select("file_id", "width", "places")), "file_id")
+
+
+def file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each `record` of whole CSV files given as `file_id` and `content`, shared out among tasks.
+
+    A record has its `record_no`, its header's `width`, and the `places` of the columns in that.
+    """
+    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+    return (
+        _with_layout(files.select("file_id", lines.alias("lines")), F.get("lines", 0), columns)
+        .select("file_id", "width", "places", F.posexplode_outer("lines").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .repartition("file_id", "record_no")
+    )
 
-def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of whole CSV files given as `file_id` and `content`, each by its own header.
 
-    Gives `file_id`, `record_no`, the raw `record`, the wanted columns as text, and `rejected`,
-    which is true for a record with more fields than its header.
-    """
-    is_long = F.octet_length("content") > _LONG_FILE_BYTES
-    spread = _records(files.where(is_long), columns).repartition("file_id", "record_no")
+def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records with their columns as text. One with more fields than its header is `rejected`."""
     return (
-        _records(files.where(~is_long), columns)
-        .unionByName(spread)
-        .withColumn("fields", _fields(F.col("record")))
+        records.withColumn("fields", _fields(F.col("record")))
         .withColumn("cells", F.transform("places", lambda at: _field_value(F.get("fields", at))))
         .select(
             "file_id",
@@ -104,17 +121,32 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record as text, with its header's `width` and the `places` of the columns in it."""
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+def _scan(source: Folder, one_line_records: bool) -> DataFrame:
+    reader = source.spark.read.options(**_DIALECT, multiLine=not one_line_records, enforceSchema=False)
+    return reader.csv(source.path)
+
+
+def _in_pieces(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a file scan with an `_id`, and the `_size` and `_last_id` of each piece of a file.
+
+    A piece is read in order by one task, so its ids are consecutive. They depend on how the pieces
+    fall to tasks, which can differ from scan to scan, and so they are stored.
+    """
+    piece = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = staged(scan.withColumns({**piece, "_id": F.monotonically_increasing_id()}))
+    return rows, staged(rows.groupBy(*piece).agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id")))
+
+
+def _numbered(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
+    """Number the rows, given as `_end` the number of each piece's last."""
+    number = F.col("_end") + F.col("_id") - F.col("_last_id")
+    return rows.join(pieces, ["_file", "_start"]).withColumn(name, number)
+
+
+def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
-    return (
-        files.select("file_id", lines.alias("lines"))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _field_value))
-        .withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
-        .select("file_id", "width", "places", F.posexplode_outer("lines").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-    )
+    named = rows.withColumn("header", F.transform(_fields(header), _field_value))
+    return named.withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
 
 
 def _fields(record: Column) -> Column:

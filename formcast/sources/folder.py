@@ -1,7 +1,12 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_NO_NOTE = ("FileNotFoundException", "ChecksumException", "EOFException")
+
 
 class Folder:
     """A path that can be listed and marked. Data goes through Spark's readers and writers."""
@@ -27,13 +32,28 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
-    def modified_at(self) -> int:
-        """When the path last changed, in milliseconds since the epoch."""
-        return self._files.getFileStatus(self._location).getModificationTime()
+    def sibling(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.removesuffix(self.name)}{name}")
+
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a path that nothing has yet."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a short text under this name in the folder."""
+        with closing(self._files.create((self / name)._location)) as file:
+            file.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text kept under this name; empty if there is none, or if its writer was cut short."""
+        try:
+            with closing(self._files.open((self / name)._location)) as file:
+                return file.readAllBytes().decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _NO_NOTE:
+                return ""
+            raise
 
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder."""

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,24 +40,49 @@ _LINK = schema_of("text", "href")
 _TABLE = schema_of("table_id", ("rows", ArrayType(MapType(StringType(), _LINK))))
 
 
-def with_tables(pages: DataFrame, id_markers: Sequence[str]) -> DataFrame:
-    """Replace `html` by `tables`: those whose id contains a marker, with their data rows.
+class Part(NamedTuple):
+    """Something to take from a page: its column, and how it is read."""
+
+    field: StructField
+    read: Callable[["_Page"], list]
+
+
+def tables(id_markers: Sequence[str]) -> Part:
+    """`tables`: those whose id contains a marker, with their data rows.
 
     A row maps each `data-stat` to the `text` and `href` of the first element that carries it.
     """
-    reader = partial(_tables, id_markers=id_markers)
-    return _read_pages(pages, reader, StructField("tables", ArrayType(_TABLE)))
+    return Part(StructField("tables", ArrayType(_TABLE)), partial(_tables, id_markers=id_markers))
+
+
+def cell_links(cell_tags: Sequence[str], stat: str) -> Part:
+    """`cell_links`: per table row, the links in its first cell for `stat`."""
+    field = StructField("cell_links", ArrayType(ArrayType(_LINK)))
+    return Part(field, partial(_cell_links, cell_tags=cell_tags, stat=stat))
 
 
-def with_cell_links(pages: DataFrame, cell_tags: Sequence[str], stat: str) -> DataFrame:
-    """Replace `html` by `cell_links`: per table row, the links in its first cell for `stat`."""
-    reader = partial(_cell_links, cell_tags=cell_tags, stat=stat)
-    return _read_pages(pages, reader, StructField("cell_links", ArrayType(ArrayType(_LINK))))
+def hrefs() -> Part:
+    """`hrefs`: the non-empty targets of all links."""
+    return Part(StructField("hrefs", ArrayType(StringType())), _hrefs)
 
 
-def with_hrefs(pages: DataFrame) -> DataFrame:
-    """Replace `html` by `hrefs`: the non-empty targets of all its links."""
-    return _read_pages(pages, _hrefs, StructField("hrefs", ArrayType(StringType())))
+def read_pages(pages: DataFrame, *parts: Part) -> DataFrame:
+    """Replace `html` by these parts of it. A page is tokenised once for all of them."""
+    arrow_types = [to_arrow_type(part.field.dataType) for part in parts]
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = _Tags()
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                some = batch.slice(start, _PAGES_PER_BATCH)
+                parsed = (_Page(html or "", tags) for html in some["html"].to_pylist())
+                found = zip(*[[part.read(page) for part in parts] for page in parsed])
+                for part, arrow_type, values in zip(parts, arrow_types, found):
+                    some = some.append_column(part.field.name, pa.array(values, arrow_type))
+                yield some.drop_columns("html")
+
+    schema = StructType([*pages.drop("html").schema.fields, *(part.field for part in parts)])
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read_batches, schema)
 
 
 class _Tags(dict):
@@ -176,19 +202,3 @@ def _cell_links(page: _Page, cell_tags: Sequence[str], stat: str) -> list:
 
 def _hrefs(page: _Page) -> list[str]:
     return [href for link in page.find("a") if (href := page.attribute(link, "href"))]
-
-
-def _read_pages(pages: DataFrame, reader: Callable[[_Page], list], field: StructField) -> DataFrame:
-    name, arrow_type = field.name, to_arrow_type(field.dataType)
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tags = _Tags()
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                part = batch.slice(start, _PAGES_PER_BATCH)
-                found = [reader(_Page(html or "", tags)) for html in part["html"].to_pylist()]
-                columns = part.append_column(name, pa.array(found, arrow_type))
-                yield columns.drop_columns("html")
-
-    schema = StructType([*pages.drop("html").schema.fields, field])
-    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read_batches, schema)

@@ -2,14 +2,14 @@
 
 Every write goes to a new numbered folder, which counts only once it is marked complete. A job
 can therefore read the table that it replaces, a stop leaves the old version in force, and
-readers never see half a table. Nothing is overwritten or removed. One job writes at a time.
+readers never see half a table. No data is overwritten or removed. One job writes at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,49 +18,67 @@ from formcast.sources.folder import Folder
 from formcast.sources.scratch import staged
 from formcast.sources.tables import conform, empty_table
 
-FULL, CHANGES = "full", "changes"
-_VERSION = re.compile(rf"v([0-9]+)-(?:{FULL}|{CHANGES})")
-_COMPLETE = "_COMPLETE"
+BUCKETS_SETTING = "spark.formcast.buckets"
 
-_MAX_KEY_BYTES = 64 * 2**20
-# About what an entry of a broadcast hash table takes besides its text.
-_BYTES_PER_ENTRY = 100
+_VERSION = re.compile("v[0-9]{6,}")
+_COMPLETE = "_COMPLETE"
+_LATEST = "_LATEST"
+_BUCKETS = "_BUCKETS"
 
 
 class Versions:
-    """The numbered versions of one output."""
+    """The numbered versions of one output. Its file `_LATEST` names the newest complete one.
+
+    That file is written last, so after a stop it may lag. Readers start from it and look ahead,
+    and list the folder only if it is missing.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def latest(self, kind: str = "", before: Folder | None = None) -> Folder | None:
-        """The newest complete version, optionally of one kind and older than another."""
-        versions = (self.folder / name for name in reversed(self._started(before)) if name.endswith(kind))
+    def latest(self) -> Folder | None:
+        """The newest complete version."""
+        versions = map(self._version, range(self.next_number() - 1, 0, -1))
         return next((version for version in versions if version.is_marked(_COMPLETE)), None)
 
+    def next_number(self) -> int:
+        """The number that the next version will have."""
+        known = self.folder.read_note(_LATEST)
+        number = max(map(_number, [known] if _VERSION.fullmatch(known) else self._names()), default=0) + 1
+        while self._version(number).exists():
+            number += 1
+        return number
+
     def superseded(self) -> list[Folder]:
         """The older versions that new readers no longer need, for whoever manages retention."""
         latest = self.latest()
         if latest is None:
             return []
-        base = latest if latest.name.endswith(FULL) else self.latest(FULL, before=latest)
-        return [self.folder / name for name in self._started(latest) if name != base.name]
+        older = {name for name in self._names() if _number(name) < _number(latest.name)}
+        return [self.folder / name for name in sorted(older - set(_homes(latest)), key=_number)]
 
     @contextmanager
-    def new(self, kind: str = FULL) -> Iterator[Folder]:
+    def new(self) -> Iterator[Folder]:
         """A path to write to. It becomes the latest version if the block ends without error."""
-        number = max(map(_number, self._started()), default=0) + 1
-        version = self.folder / f"v{number:06d}-{kind}"
+        version = self._version(self.next_number())
         yield version
         version.mark(_COMPLETE)
+        self.folder.write_note(_LATEST, version.name)
 
-    def _started(self, before: Folder | None = None) -> list[str]:
-        names = sorted(filter(_VERSION.fullmatch, self.folder.names()), key=_number)
-        return names[: names.index(before.name)] if before else names
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"v{number:06d}"
+
+    def _names(self) -> list[str]:
+        return list(filter(_VERSION.fullmatch, self.folder.names()))
 
 
 def _number(version_name: str) -> int:
-    return int(_VERSION.fullmatch(version_name)[1])
+    return int(version_name.removeprefix("v"))
+
+
+def _homes(version: Folder) -> list[str]:
+    """For each bucket of a keyed table, the version that last wrote it."""
+    return version.read_note(_BUCKETS).split()
 
 
 class PublishedTable:
@@ -82,91 +100,93 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         latest = self.versions.latest()
-        return self._read(latest) if latest else self._before_first_version()
+        return self._read([latest]) if latest else self._before_first_version()
 
     def publish(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, FULL)
+        with self.versions.new() as version:
+            self._conform(rows).write.parquet(version.path)
 
     def _before_first_version(self) -> DataFrame:
         if self._initial is not None:
             return self._conform(self._initial)
         if self._schema is None:
             raise FileNotFoundError(f"No table has been published in {self.versions.folder.path}.")
-        return self._nothing()
-
-    def _nothing(self) -> DataFrame:
-        return empty_table(self._spark, self._schema)
+        return self._read([])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self._schema) if self._schema else rows
 
-    def _read(self, version: Folder) -> DataFrame:
+    def _read(self, folders: Collection[Folder]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(version.path)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        with self.versions.new(kind) as version:
-            self._conform(rows).write.parquet(version.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
 
 class KeyedTable(PublishedTable):
-    """A published table in which the rows of a few keys can be replaced without a rewrite.
+    """A published table that is partitioned by a hash of its first key, and sorted by all keys.
 
-    The replacements since the last full version are kept beside it and laid over it on reading.
-    That needs no shuffle, because their text keys are broadcast. A write that would take those
-    beyond `max_key_bytes` makes a new full version instead.
+    An update reads and writes only the buckets of its rows. The number of buckets is fixed when
+    the whole table is published: `spark.formcast.buckets`, by default one per shuffle partition.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        keys: Sequence[str],
-        schema: StructType,
-        initial: DataFrame | None = None,
-        max_key_bytes: int = _MAX_KEY_BYTES,
+        self, folder: Folder, keys: Sequence[str], schema: StructType, initial: DataFrame | None = None
     ):
         super().__init__(folder, schema, initial)
         self._keys = keys
-        self._max_key_bytes = max_key_bytes
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table, or at least its rows that share their first key with a row of `around`."""
         latest = self.versions.latest()
-        if latest is None or latest.name.endswith(FULL):
-            return self._read(latest) if latest else self._before_first_version()
-        full, changes = self._read(self.versions.latest(FULL, before=latest)), self._read(latest)
-        return self._filter(full, changes, "left_anti").unionByName(changes)
+        if latest is None:
+            return self._before_first_version()
+        homes = _homes(latest)
+        return self._read_buckets(homes, range(len(homes)) if around is None else self._buckets(around, homes))
+
+    def publish(self, rows: DataFrame) -> None:
+        settings = self._spark.conf
+        n_buckets = int(settings.get(BUCKETS_SETTING, settings.get("spark.sql.shuffle.partitions")))
+        self._write_buckets(rows, [""] * n_buckets, range(n_buckets))
 
     def update(self, new: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Set the table to `combine(stored, new)`. Null keys are equal.
+        """Set the table to `combine(stored, new)`, which must work key by key. `new` is read twice.
 
-        `combine` must work key by key and keep every key, since it may be given only the stored
-        rows of the keys in `new`. The first update is given all. `new` is read several times.
+        The first update is given all initial rows, and later ones the buckets that `new` touches.
         """
         latest = self.versions.latest()
-        changes = self._read(latest) if latest and latest.name.endswith(CHANGES) else self._nothing()
-        if latest is None or self._key_bytes(changes, new) > self._max_key_bytes:
-            self.publish(combine(self.read(), new))
-        else:
-            updated = self._conform(combine(self._filter(self.read(), new, "left_semi"), new))
-            self._write(self._filter(changes, new, "left_anti").unionByName(updated), CHANGES)
+        if latest is None:
+            self.publish(combine(self._before_first_version(), new))
+        elif touched := self._buckets(new, homes := _homes(latest)):
+            self._write_buckets(combine(self._read_buckets(homes, touched), new), homes, touched)
 
     def replace_keys(self, rows: DataFrame) -> None:
-        """Let these rows stand in for all rows of the same keys."""
+        """Let these rows stand in for all rows of the same keys. Null keys are equal."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_by_key(stored, new.select(*self._keys), self._keys, "left_anti").unionByName(new)
+            return join_by_key(stored, new.select(*self._keys).distinct(), self._keys, "left_anti").union(new)
 
         if self._initial is None and not self.exists():
             self.publish(rows)
         else:
             self.update(staged(self._conform(rows)), replace)
 
-    def _key_bytes(self, one: DataFrame, other: DataFrame) -> int:
-        keys = one.select(*self._keys).union(other.select(*self._keys)).distinct()
-        size = F.octet_length(F.concat_ws("", *self._keys)) + _BYTES_PER_ENTRY
-        return keys.agg(F.sum(size)).first()[0] or 0
+    def _bucket(self, n_buckets: int) -> Column:
+        first_key = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(first_key.name).cast(first_key.dataType)), n_buckets).alias("bucket")
+
+    def _buckets(self, rows: DataFrame, homes: Sequence[str]) -> set[int]:
+        return {row.bucket for row in self._conform(rows).select(self._bucket(len(homes))).distinct().collect()}
+
+    def _read_buckets(self, homes: Sequence[str], buckets: Iterable[int]) -> DataFrame:
+        folders = (self.versions.folder / f"{homes[bucket]}/bucket={bucket}" for bucket in buckets)
+        return self._read([folder for folder in folders if folder.exists()])
 
-    def _filter(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
-        """The rows that have, or lack, one of the keys that `update` has found few enough."""
-        return join_by_key(rows, F.broadcast(few.select(*self._keys).distinct()), self._keys, how)
+    def _write_buckets(self, rows: DataFrame, homes: Sequence[str], buckets: Collection[int]) -> None:
+        # Unlike a repartition, a rebalance lets adaptive execution split the bucket of a dominant key.
+        arranged = self._conform(rows).select("*", self._bucket(len(homes))).hint("rebalance", "bucket")
+        with self.versions.new() as version:
+            arranged.sortWithinPartitions("bucket", *self._keys).write.partitionBy("bucket").parquet(version.path)
+            homes = [version.name if bucket in buckets else home for bucket, home in enumerate(homes)]
+            version.write_note(_BUCKETS, "\n".join(homes))

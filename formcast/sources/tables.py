@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes with the path, size or time of any data file of an input table."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder, as a stream."""
     return stream_parquet(Folder(spark, table_path(data_dir, name)), INPUT_SCHEMAS[name])

@@ -19,7 +19,7 @@ from formcast.operators.merge import stack
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.schemas import schema_of
 from formcast.sources.folder import Folder
-from formcast.sources.published import PublishedTable
+from formcast.sources.published import KeyedTable
 from formcast.streaming.job import StreamJob
 
 _RESULTS = schema_of(
@@ -74,7 +74,7 @@ class RefreshMonitor(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._hours = PublishedTable(folder / "hours", _PROGRESS)
+        self._hours = KeyedTable(folder / "hours", list(_HOUR), _PROGRESS)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -95,6 +95,6 @@ class RefreshMonitor(StreamJob):
         new_rows = first_sightings(checked).withColumn("n_rows", one)
         events = reduce(stack, [deliveries, new_players, new_rows])
         hours = events.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        return hours.writeStream.outputMode("complete").foreachBatch(
-            lambda table, _: self._hours.publish(table)
+        return hours.writeStream.outputMode("update").foreachBatch(
+            lambda changed, _: self._hours.replace_keys(changed)
         )

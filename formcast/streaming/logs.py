@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from formcast.functions.links import is_page
-from formcast.operators.pages import FETCH_ORDER, current_copies, match_rows
+from formcast.operators.pages import FETCH_ORDER, LOG_TABLES, current_fetches, match_rows, read_fetches
 from formcast.plans.ingest import merge_into
 from formcast.plans.workspace import Workspace
 from formcast.rules import DEFAULT_SITE, Site
 from formcast.schemas import MATCH_COLUMNS, SITE_PAGES, STAT_COLUMNS, schema_of
 from formcast.sources.folder import Folder
 from formcast.sources.published import KeyedTable
-from formcast.sources.scratch import checkpointed
+from formcast.sources.scratch import staged
 from formcast.streaming.job import TableJob
 
 _PAGE_ROWS = schema_of(
@@ -52,16 +52,18 @@ class LogPageRows(TableJob):
         self._rows = KeyedTable(folder / "rows", ["url"], _PAGE_ROWS)
 
     def apply(self, increment: DataFrame) -> None:
-        fetches, recency = increment.where(is_page("log")), F.struct(*FETCH_ORDER)
-        known = self._rows.read().join(fetches.select("url").distinct(), "url", "left_semi")
-        held = known.groupBy("url").agg(F.max(recency).alias("held"))
-        arrived = current_copies(fetches).join(held, "url", "left")
-        newer = checkpointed(arrived.where(F.isnull("held") | (recency > F.col("held"))))
+        log_pages, recency = increment.where(is_page("log")), F.struct(*FETCH_ORDER)
+        arrived = staged(current_fetches(log_pages))
+        known = self._rows.read(around=arrived).join(arrived, "url", "left_semi")
+        arrived = arrived.join(known.groupBy("url").agg(F.max(recency).alias("held")), "url", "left")
+        newer = staged(arrived.where(F.isnull("held") | (recency > F.col("held"))).drop("held"))
         if newer.isEmpty():
             return
+        rows = match_rows(read_fetches(log_pages, newer, LOG_TABLES), self._site)
+        # A fetch may have been delivered twice.
+        rows = rows.distinct()
         # A copy without rows leaves a blank one, which keeps an older copy from coming back.
-        copies = newer.select("url", *FETCH_ORDER)
-        self._rows.replace_keys(copies.join(match_rows(newer, self._site), "url", "left"))
+        self._rows.replace_keys(newer.join(rows, "url", "left"))
 
     def result(self) -> DataFrame:
         return self._rows.read().dropna(subset="row_pos").drop("fetched_at")

@@ -49,7 +49,8 @@ class PlayerSummary(TableJob):
             self._summary.publish(self._summarise(self._winners.read()))
             return
         players = increment.select("player_id").distinct()
-        fresh = self._summarise(join_by_key(self._winners.read(), players, ["player_id"], "left_semi"))
+        histories = join_by_key(self._winners.read(around=players), players, ["player_id"], "left_semi")
+        fresh = self._summarise(histories)
         # A player with nothing left to summarise gets a blank row, which displaces the old ones.
         self._summary.replace_keys(players.join(fresh, "player_id", "left"))
 

@@ -5,14 +5,24 @@ import io
 import random
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+
 from formcast import schemas
+from formcast.plans import exports
 from formcast.plans.ingest import import_csv
 from formcast.plans.workspace import Workspace
-from formcast.queries import ingestion
+from formcast.queries import ingestion, inputs
 from formcast.schemas import LOG_COLUMNS, schema_of
-from formcast.sources.csv_files import publish_csv, read_csv, read_numbered_csv
+from formcast.sources.csv_files import (
+    file_records,
+    parse_records,
+    publish_csv,
+    read_csv,
+    read_numbered_csv,
+    read_records,
+)
 from formcast.sources.folder import Folder
-from formcast.sources.published import Versions
 from tests import brute_force
 from tests.brute_force import pick
 from tests.support import (
@@ -58,14 +68,16 @@ def test_awkward_files(spark, folder):
     files = as_files(*fixed, *[random_file(chance) for _ in range(300)])
     workspace = Workspace(folder)
     accepted, rejected = brute_force.csv_records(files)
-    assert_same_rows(rows_of(import_csv(workspace, frame(spark, files, schemas.LOG_EXPORTS))), accepted)
+    records = file_records(frame(spark, files, schemas.LOG_EXPORTS), LOG_COLUMNS)
+    assert_same_rows(rows_of(import_csv(workspace, records)), accepted)
     assert rejected
     assert_same_rows(rows_of(workspace.rejected_records.read().drop("record")), rejected)
 
 
 def test_broken_quoting_stays_within_its_file(spark, folder):
     files = frame(spark, as_files('player\n"never closed\nx', "player\nAda"), schemas.LOG_EXPORTS)
-    assert import_csv(Workspace(folder), files).where("file_id = 2").select("player").collect() == [("Ada",)]
+    rows = import_csv(Workspace(folder), file_records(files, LOG_COLUMNS))
+    assert rows.where("file_id = 2").select("player").collect() == [("Ada",)]
 
 
 def test_typed_records(spark, sample_dir, tmp_path):
@@ -98,13 +110,51 @@ def test_an_export_of_many_files_comes_back_in_order(spark, folder):
     assert len(files) > 1
     assert all(file.read_text(encoding="utf-8").startswith("a,b\n") for file in files)
     expected = [dict(row, record_no=n) for n, row in enumerate(rows, 1)]
-    assert_same_rows(rows_of(read_numbered_csv(export, ["a", "b"])), expected)
+    numbered = read_numbered_csv(export, ["a", "b"])
+    # As when executors leave between building a query and running it.
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "2"}):
+        assert_same_rows(rows_of(numbered), expected)
+
+
+def test_files_of_one_line_records_are_read_in_pieces_and_keep_their_order(spark, tmp_path):
+    files = as_files(*["\ufeffteam,player\r\n" + "".join(f'{n},"a, {name}"\n\n' for n in range(900)) for name in "xy"])
+    for file in files:
+        (tmp_path / f"{file['file_id']}.csv").write_text(file["content"], encoding="utf-8")
+    source, (expected, _) = Folder(spark, str(tmp_path)), brute_force.csv_records(files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        numbered = read_numbered_csv(source, ["team", "player"], one_line_records=True)
+        records = parse_records(read_records(source, LOG_COLUMNS, one_line_records=True), LOG_COLUMNS)
+    assert len(numbered.inputFiles()) > 2 * len(files)
+    assert sorted(numbered.collect()) == [(n, row["team"], row["player"]) for n, row in enumerate(expected, 1)]
+    assert_same_rows(rows_of(records.drop("record", "rejected")), expected)
 
 
 def test_a_new_export_takes_the_place_of_the_old(spark, folder):
     for value in ("old", "new"):
         publish_csv(frame(spark, [{"a": value}], schema_of("a")), folder, ["a"], ["a"])
-    assert rows_of(read_csv(Versions(folder).latest(), ["a"])) == [{"a": "new"}]
+    with pytest.raises(PySparkException):
+        publish_csv(spark.range(1).selectExpr("string(raise_error('stop')) AS a"), folder, ["a"], ["a"])
+    assert [file.read_text(encoding="utf-8") for file in Path(folder.path).rglob("*.csv")] == ["a\nnew\n"]
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine", encoding="utf-8")
+    with pytest.raises(FileExistsError):
+        publish_csv(frame(spark, [], schema_of("a")), Folder(spark, str(tmp_path)), ["a"], ["a"])
+
+
+def test_a_feature_table_comes_back_from_its_export(spark, messy_dir, folder):
+    features = inputs.features(spark, messy_dir)
+    exports.publish(folder, {"features": features})
+    returned = exports.read_features(folder / "features")
+    assert returned.dtypes == features.dtypes
+    assert set(returned.collect()) == set(features.replace("", None).collect())
+
+
+def test_an_empty_fixture_list_replaces_no_export(spark, folder):
+    for fixtures in ([{"team": "North"}], []):
+        exports.publish(folder, {"fixtures": frame(spark, fixtures, schemas.FIXTURES)})
+    assert rows_of(read_csv(folder / "fixtures", ["team"])) == [{"team": "North"}]
 
 
 def test_columns_are_found_by_name(spark, tmp_path):

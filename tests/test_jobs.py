@@ -1,6 +1,5 @@
 """The jobs from end to end, through the command line and the weekly run."""
 
-import csv
 import datetime
 from collections import Counter
 from pathlib import Path
@@ -19,7 +18,7 @@ from formcast.rules import DEFAULT_SITE, OPPONENT_FORM
 from formcast.schemas import FIXTURE_COLUMNS, FIXTURE_KEY, LOG_COLUMNS, LOG_KEY, LOG_ORDER
 from formcast.sources.folder import Folder
 from formcast.sources.tables import read_table, table_path
-from tests import brute_force
+from tests import brute_force, odd_site
 from tests.brute_force import last_per_key, pick
 from tests.support import (
     assert_matches_statement,
@@ -40,9 +39,9 @@ def adopt(folder: Folder, data_dir: str) -> Workspace:
     return Workspace(folder, initial_logs=logs, initial_fixtures=fixtures)
 
 
-def week(workspace: Workspace, data_dir: str) -> list[dict]:
+def week(workspace: Workspace, data_dir: str, cutoff: datetime.date | None = CUTOFF) -> list[dict]:
     pages = read_table(workspace.folder.spark, data_dir, "site_pages")
-    return rows_of(run_week(workspace, pages, CUTOFF, FEW_TREES))
+    return rows_of(run_week(workspace, pages, cutoff, FEW_TREES))
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +99,9 @@ def test_the_picks_are_the_best_predicted_candidates(spark, workspace, messy_dir
     )
 
 
-def test_a_stopped_run_resumes_without_repeating_stages(workspace, messy_dir, folder, monkeypatch):
+def test_a_stopped_run_resumes_on_a_later_day_without_repeating_stages(
+    workspace, messy_dir, folder, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -109,7 +110,7 @@ def test_a_stopped_run_resumes_without_repeating_stages(workspace, messy_dir, fo
         week(adopt(folder, messy_dir), messy_dir)
     monkeypatch.setattr(ingest, "refresh", lambda *_: pytest.fail("refreshed twice"))
     monkeypatch.setattr(forecast, "prepare", lambda *_: pytest.fail("prepared twice"))
-    assert_same_rows(week(adopt(folder, messy_dir), messy_dir), week(workspace, messy_dir))
+    assert_same_rows(week(adopt(folder, messy_dir), messy_dir, cutoff=None), week(workspace, messy_dir))
 
 
 def test_no_fixtures_mean_no_picks(workspace, folder, caplog):
@@ -162,9 +163,16 @@ def test_commands_from_pages_to_picks(spark, sample_dir, folder, tmp_path, capsy
     printed = run("recommend", "--date", CUTOFF.isoformat(), "--top", "1")
     chosen = rows_of(Workspace(folder).picks.read())
     assert chosen and all(row["rank"] == 1 and row["player_id"] in printed for row in chosen)
-    run("export", "features", "--to", str(tmp_path / "export"))
-    with next((tmp_path / "export").glob("*/*.csv")).open(encoding="utf-8") as file:
-        assert len(next(csv.reader(file))) == 67
+    run("settle", "--batches", table_path(sample_dir, "log_batches"))
+    assert {row["cutoff"] for row in rows_of(Workspace(folder).settlements.read())} == {CUTOFF}
+    assert "changed_columns" in run("mend")
+
+    run("export", "features", "fixtures", "--to", str(tmp_path / "export"))
+    elsewhere, fixtures = folder.sibling("elsewhere"), next(tmp_path.glob("export/fixtures/*.csv"))
+    handed_over = [f"--initial-features={tmp_path}/export/features", f"--initial-fixtures={fixtures}"]
+    for command in (["train", "--trees", "2"], ["recommend", "--date", CUTOFF.isoformat(), "--top", "1"]):
+        main([*command, "--workspace", elsewhere.path, *handed_over])
+    assert_same_rows(rows_of(Workspace(elsewhere).picks.read()), chosen)
 
 
 def test_commands_take_over_a_csv_history(spark, folder, tmp_path):
@@ -192,3 +200,21 @@ def test_the_stream_command(spark, sample_dir, folder, caplog, job):
 def test_the_query_command_saves_a_result(spark, sample_dir, tmp_path: Path):
     main(["query", "next_fixture", "--data", sample_dir, "--to", str(tmp_path / "result")])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "result")), sample_dir, "next_fixture")
+
+
+def test_the_query_command_takes_another_game(spark, tmp_path: Path):
+    data_dir = write_tables(
+        tmp_path,
+        match_logs=in_arrival_order([{"competition": "Liga", "position": "FW", "goals": "1", "season": "2031"}]),
+        fixtures=in_arrival_order({"team": "A", "opponent": "B", "date": f"2031-0{n}-01"} for n in (1, 3)),
+        site_pages=[odd_site.fetch(1, "https://liga.example/", '<a href="/next">next</a>')],
+    )
+
+    def first_row(name: str, *options: str):
+        main(["query", name, "--data", data_dir, "--to", str(tmp_path / name), *options])
+        return spark.read.parquet(str(tmp_path / name)).first()
+
+    assert first_row("score_appearances", "--league", "Liga").fantasy_points == 4
+    assert first_row("season_scope", "--seasons", "2031", "2030").in_scope
+    assert first_row("next_fixture", "--date", "2031-02-01").fixture_date == datetime.date(2031, 3, 1)
+    assert first_row("absolute_urls", "--site", "https://liga.example").target == "https://liga.example/next"

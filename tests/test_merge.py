@@ -1,17 +1,22 @@
 """Who wins a merge, and how published tables behave when jobs repeat or stop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from formcast import schemas
-from formcast.operators.merge import origin
-from formcast.plans.ingest import merge_into
+from formcast.operators.merge import PRECEDENCE, origin
+from formcast.plans.ingest import merge_import, merge_into, refresh
 from formcast.plans.workspace import Workspace
 from formcast.schemas import schema_of
-from formcast.sources.published import KeyedTable, PublishedTable
+from formcast.sources.folder import Folder
+from formcast.sources.published import BUCKETS_SETTING, KeyedTable, PublishedTable
 from formcast.sources.tables import read_table
-from tests.support import assert_matches_statement, assert_same_rows, frame, logs_frame, rows_of
+from tests import odd_site
+from tests.brute_force import pick
+from tests.support import assert_matches_statement, assert_same_rows, frame, logs_frame, rows_of, settings
 
 PAIRS = schema_of("key", "value")
 
@@ -65,15 +70,61 @@ def test_merging_again_changes_nothing(spark, messy_dir, folder):
     assert_same_rows(rows_of(table.read()), first)
 
 
-@pytest.mark.parametrize("max_key_bytes", [0, 2**20])
-def test_merges_in_turn_equal_one_merge_with_or_without_rewrites(spark, messy_dir, folder, max_key_bytes):
+def test_merges_in_turn_equal_one_merge(spark, messy_dir, folder):
     stored, batches = (read_table(spark, messy_dir, name) for name in ("match_logs", "log_batches"))
-    table = KeyedTable(folder, schemas.LOG_KEY, schemas.MERGED_LOGS, stored, max_key_bytes)
+    table = KeyedTable(folder, schemas.LOG_KEY, schemas.MERGED_LOGS, stored)
     for runs in ("batch_id > 4", "batch_id < 3", "batch_id IN (3, 4)"):
         merge_into(table, batches.where(runs))
     merged = table.read().select(origin().alias("origin"), "ingest_seq", *schemas.LOG_COLUMNS)
     assert_matches_statement(merged, messy_dir, "upsert_logs")
-    assert table.versions.latest().name == ("v000003-changes" if max_key_bytes else "v000003-full")
+
+
+def test_a_small_update_reads_and_writes_only_its_bucket(spark, folder):
+    table, read = KeyedTable(folder, ["key"], PAIRS), []
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        table.publish(pairs(spark, *[(str(number), "old") for number in range(100)]))
+
+    def add(stored, new):
+        read.extend(Path(file).parent.name for file in stored.inputFiles())
+        return stored.union(new)
+
+    table.update(pairs(spark, ("7", "new")), add)
+    first, second = ([path.name for path in Path(folder.path).glob(f"v00000{n}/bucket=*")] for n in (1, 2))
+    assert (len(first), len(second), read) == (5, 1, second)
+    assert table.read().count() == 101
+    assert table.read(around=pairs(spark, ("7", None))).where("key = '7'").count() == 2
+
+
+def test_ties_between_crawls_and_imports(spark, folder):
+    workspace, fetches = Workspace(folder), frame(spark, odd_site.fetches(), schemas.SITE_PAGES)
+    refresh(workspace, fetches)
+    crawled = rows_of(workspace.logs.read())
+    old_record = pick(crawled[0], *schemas.LOG_KEY, *PRECEDENCE) | {"minutes": "1"}
+
+    def after_import(file_id: int, minutes: str) -> list[dict]:
+        records = [dict(row, file_id=file_id) for row in (old_record, {"player_id": "gone", "minutes": minutes})]
+        merge_import(workspace, frame(spark, records, schemas.MERGED_LOGS))
+        return rows_of(workspace.logs.read().drop("import_no"))
+
+    after_import(9, "45")
+    assert_same_rows(after_import(1, "60"), after_import(1, "60"))
+    assert workspace.logs.read().where("player_id = 'gone'").first().minutes == "60"
+    assert_same_rows(rows_of(workspace.logs.read().where("player_id != 'gone'")), crawled)
+    refresh(workspace, fetches)
+    assert_same_rows(rows_of(workspace.logs.read().where("player_id != 'gone'")), crawled)
+
+
+def test_the_latest_of_thousands_of_versions_is_found_without_a_listing(spark, folder, monkeypatch):
+    for number in range(1, 5000):
+        Path(folder.path, f"v{number:06d}").mkdir(parents=True)
+    table = PublishedTable(folder, PAIRS)
+    table.publish(pairs(spark, ("a", "old")))
+    monkeypatch.setattr(Folder, "names", lambda _: pytest.fail("listed all versions"))
+    table.publish(pairs(spark, ("a", "new")))
+    assert Path(folder.path, "_LATEST").read_text(encoding="utf-8") == "v005001"
+    # As after a stop between completing a version and noting it.
+    folder.write_note("_LATEST", "v005000")
+    assert table.read().collect() == [("a", "new")]
 
 
 def test_a_failed_write_leaves_the_old_table_and_a_rerun_finishes(spark, folder):
@@ -105,11 +156,9 @@ def test_a_reader_keeps_its_version(spark, folder):
     assert opened.collect() == [("a", "old")]
 
 
-# With room for two keys, the third write has to make a full version.
-@pytest.mark.parametrize(("max_key_bytes", "base"), [(10_000, "v000001-full"), (250, "v000003-full")])
-def test_replacing_keys(spark, folder, max_key_bytes, base):
+def test_replacing_keys(spark, folder):
     initial = pairs(spark, ("a", "1"), ("a", "2"), (None, "3"), ("b", "4"), ("c", "5"))
-    table = KeyedTable(folder, ["key"], PAIRS, initial, max_key_bytes)
+    table = KeyedTable(folder, ["key"], PAIRS, initial)
     table.replace_keys(pairs(spark, ("b", "6")))
     table.replace_keys(pairs(spark, ("a", "7"), ("d", "8")))
     table.replace_keys(pairs(spark, (None, "9"), ("d", "10"), ("d", "11")))
@@ -118,5 +167,7 @@ def test_replacing_keys(spark, folder, max_key_bytes, base):
         spark, ("a", "7"), (None, "9"), ("b", "6"), ("c", "5"), ("d", "10"), ("d", "11"), ("e", "12")
     )
     assert_same_rows(rows_of(table.read()), rows_of(expected))
-    in_use = set(folder.names()) - {version.name for version in table.versions.superseded()}
-    assert in_use == {base, "v000004-changes"}
+    table.replace_keys(pairs(spark, ("e", "13")))
+    superseded = {version.name for version in table.versions.superseded()}
+    assert "v000004" in superseded
+    assert not superseded & {Path(file).parents[1].name for file in table.read().inputFiles()}

@@ -1,5 +1,6 @@
 """The ready-made model queries on the sample tables, with fewer trees than usual."""
 
+import os
 from statistics import correlation, fmean
 
 import pytest
@@ -8,6 +9,7 @@ from formcast.models import training
 from formcast.models.boosting import PREDICTION, Boosting
 from formcast.queries import modelling
 from formcast.rules import LABEL, MODEL_FEATURES, POSITIONS
+from formcast.sources.tables import fingerprint
 from tests.brute_force import pick
 from tests.support import assert_same_rows, read_rows, rows_of, run_statement, write_tables
 
@@ -33,6 +35,7 @@ def test_the_models_beat_the_mean_on_held_out_players(report, larger_dir):
     assert_same_rows([pick(row, *counted) for row in report], segments)
     assert all(row["features"] == ",".join(MODEL_FEATURES[row["position_fantasy"]]) for row in report)
     assert fmean(row["mae"] for row in report) < 0.99 * fmean(row["baseline_mae"] for row in report)
+    assert all(row["mae"] < 0.99 * row["baseline_mae"] for row in report if row["n_players"] >= 100)
 
 
 def test_predictions_add_up_to_the_reported_error(report, with_saved_models):
@@ -87,5 +90,34 @@ def test_models_are_trained_anew_when_the_logs_change(spark, sample_dir, tmp_pat
     assert modelling.holdout_mae(spark, data_dir, ONE_TREE).count() == len(POSITIONS)
 
 
+def test_a_part_file_rewritten_in_place_changes_the_fingerprint(spark, tmp_path):
+    part = tmp_path / "match_logs.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+    part.write_bytes(b"same size")
+    before = fingerprint(spark, str(tmp_path), "match_logs")
+    os.utime(part, (1, 1))
+    assert fingerprint(spark, str(tmp_path), "match_logs") != before
+
+
+def test_saved_forecasts_are_settled(with_saved_models):
+    forecasts = with_saved_models(modelling.settle_forecasts)
+    settled = [row for row in forecasts if row["status"] == "settled"]
+    assert len({row["player_id"] for row in forecasts}) == len(forecasts) > len(settled) > 0
+    assert all(row["abs_error"] == abs(row["actual_pts"] - row[PREDICTION]) for row in settled)
+
+
+def test_a_feature_csv_gives_the_predictions_that_the_logs_give(spark, messy_dir):
+    from_csv = modelling.forecast_from_feature_csv(spark, messy_dir, boosting=ONE_TREE)
+    from_logs = modelling.batch_predict(spark, messy_dir, boosting=ONE_TREE)
+    assert_same_rows(rows_of(from_csv.select(from_logs.columns)), rows_of(from_logs))
+    defenders = from_csv.where("position_fantasy = 'DF'").orderBy(-from_csv[PREDICTION], "player_id").collect()
+    assert [row.pick_rank for row in defenders] == [1, 2, 3, 4, 5, *[None] * (len(defenders) - 5)]
+
+
+def test_the_top_five_report_positions_without_candidates(spark, empty_dir, caplog):
+    assert modelling.recommend_top_five(spark, empty_dir).collect() == []
+    assert "No FW picks" in caplog.text
+
+
 def test_a_week_without_any_data_gives_no_picks(spark, empty_dir):
     assert modelling.weekly_run(spark, empty_dir).collect() == []

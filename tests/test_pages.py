@@ -173,7 +173,7 @@ def test_merging_refreshes(check, site, data_dir, query, seasons):
 
 
 def test_broken_markup_by_hand(spark):
-    copies = pages.current_copies(frame(spark, odd_site.fetches(), schemas.SITE_PAGES))
+    copies = pages.read_current(frame(spark, odd_site.fetches(), schemas.SITE_PAGES), pages.LOG_TABLES)
     rows = pages.match_rows(copies.where(copies.url == odd_site.log_url("b2"))).orderBy("row_pos")
     assert rows.select("row_pos", "date", "result", "team", "goals", "match_id").collect() == [
         (1, "2025-08-01", "W2–1", None, None, None),
@@ -199,8 +199,8 @@ def test_undecodable_text_stops_nothing(spark):
     # Corrupted on purpose: an endless entity, and a byte that is not UTF-8 in place of the '@'.
     page = odd_site.table("matchlogs", odd_site.row(date=f"a&#{'9' * 5000};b@c"))
     fetches = frame(spark, [odd_site.fetch(1, "url", page)], schemas.SITE_PAGES)
-    corrupted = fetches.selectExpr("url", "replace(html, '@', string(unhex('FF'))) AS html")
-    assert pages.match_rows(corrupted).first().date == "a\ufffdb\ufffdc"
+    corrupted = fetches.selectExpr("* EXCEPT (html)", "replace(html, '@', string(unhex('FF'))) AS html")
+    assert pages.match_rows(pages.read_current(corrupted, pages.LOG_TABLES)).first().date == "a\ufffdb\ufffdc"
 
 
 def test_unclosed_comments_and_long_pages(spark):
@@ -212,7 +212,8 @@ def test_unclosed_comments_and_long_pages(spark):
     )
     revealed = pages.expand_comments(fetches).orderBy("page_id").select("revealed").collect()
     assert revealed == [(0,), (0,), (1,), (1,)]
-    assert sorted(row.url for row in pages.match_rows(fetches).collect()) == ["2", "3"]
+    copies = pages.read_current(fetches, pages.LOG_TABLES)
+    assert sorted(row.url for row in pages.match_rows(copies).collect()) == ["2", "3"]
 
 
 @pytest.mark.parametrize("mode", [Refresh.CURRENT_SEASON, Refresh.FULL])

@@ -1,13 +1,17 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators.keyed import with_totals
+from formcast.operators.pages import current_fetches
 from formcast.operators.quality import faulty_rows
 from formcast.queries.catalog import QUERIES
+from formcast.sources import page_reader
+from formcast.sources.csv_files import file_records
 from formcast.sources.scratch import checkpointed
 from formcast.sources.tables import read_table
 from tests.support import settings
@@ -25,12 +29,32 @@ def explain(capsys):
     return text_of
 
 
-@pytest.mark.parametrize("name", ["dedup_logs", "round_top_five", "current_form", "extract_match_logs"])
+@pytest.mark.parametrize("name", ["dedup_logs", "round_top_five", "current_form", "current_fetches"])
 def test_groups_are_limited_before_the_shuffle(spark, sample_dir, explain, name):
-    plan = explain(QUERIES[name](spark, sample_dir))
+    fetches = current_fetches(read_table(spark, sample_dir, "site_pages"))
+    plan = explain(QUERIES[name](spark, sample_dir) if name in QUERIES else fetches)
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("- Window [") > 0
 
 
+@pytest.mark.parametrize("name", ["extract_match_logs", "extract_cells", "page_links", "ingest_counts"])
+def test_html_is_never_shuffled(spark, sample_dir, explain, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(QUERIES[name](spark, sample_dir), "formatted")
+    exchanged = re.findall(r"\) \w*Exchange\nInput .*", plan)
+    assert exchanged and not any("html#" in columns for columns in exchanged)
+
+
+def test_a_refresh_parses_each_kind_of_page_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(page_reader, "read_pages", Mock(wraps=page_reader.read_pages))
+    QUERIES["ingest_full_refresh"](spark, sample_dir)
+    assert page_reader.read_pages.call_count == len(["league", "team", "log"])
+
+
+def test_csv_content_is_scanned_once_and_candidates_come_from_stored_features(spark, sample_dir, explain):
+    assert explain(file_records(read_table(spark, sample_dir, "log_exports"), ["team"])).count("FileScan") == 1
+    assert not any("match_logs" in file for file in QUERIES["candidate_funnel"](spark, sample_dir).inputFiles())
+
+
 @pytest.mark.parametrize("name", ["prediction_candidates", "season_leaderboard", "export_logs_csv"])
 def test_no_step_needs_one_task_python_or_all_pairs(spark, sample_dir, explain, name):
     plan = explain(QUERIES[name](spark, sample_dir))

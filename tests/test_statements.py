@@ -46,6 +46,7 @@ def test_with_large_groups_cut_into_slices(spark, messy_dir, small_slices, name)
         "export_logs_csv",
         "log_faults",
         "team_name_aliases",
+        "clean_log_history",
         "fixture_date_label",
         "prediction_candidates",
         "segment_counts",

@@ -10,6 +10,7 @@ from formcast import schemas
 from formcast.operators.merge import origin
 from formcast.plans.workspace import Workspace
 from formcast.sources.folder import Folder
+from formcast.sources.published import KeyedTable
 from formcast.sources.tables import read_table, stream_parquet
 from formcast.streaming.feeds import RefreshMonitor, TeamResults
 from formcast.streaming.logs import LogMerge, LogPageRows
@@ -107,6 +108,16 @@ def test_only_a_newer_copy_replaces_the_rows_of_a_page(spark, folder, tmp_path):
     assert rows_after(copy(5, "b", 11, "m5"), failed) == [(3, "m4")]
 
 
+def test_the_monitor_writes_only_the_hours_that_change(messy_dir, folder, landing, monkeypatch):
+    scraped, written = read_rows(messy_dir, "log_batches"), []
+    landing.deliver(scraped[1:])
+    RefreshMonitor(folder).catch_up(landing.stream)
+    landing.deliver(scraped[:1])
+    monkeypatch.setattr(KeyedTable, "replace_keys", lambda _, hours: written.append(hours.count()))
+    RefreshMonitor(folder).catch_up(landing.stream)
+    assert written == [1]
+
+
 def test_following_a_folder(messy_dir, folder, landing):
     job = TeamResults(folder)
     landing.deliver(read_rows(messy_dir, "log_batches"))
