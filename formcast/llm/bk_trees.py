@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from formcast.llm.arrays import borders_of, ranges, run_heads
+from formcast.llm.arrays import borders_of, is_among, ranges, run_heads
 
 ROOT = -1
 _DISTANCES = 65
@@ -50,14 +50,17 @@ class Forest:
         self._edges = np.zeros(len(prints), np.uint64)
         np.add.at(self._edges, parents, np.uint64(1) << (distances - 1).astype(np.uint64))
 
-    def search(self, trees: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of (query, node) within `radius`, each query looking in its own tree.
+    def search(
+        self, trees: np.ndarray, prints: np.ndarray, radius: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of (query, node) within `radius`, each query looking in its tree if that exists.
 
         By the triangle inequality, only edges within `radius` of a query's distance to their
         parent can lead to a match.
         """
         up_to = np.array([2**distance - 1 for distance in range(_DISTANCES)], np.uint64)
-        visits = [(np.arange(len(prints)), self._roots[np.searchsorted(self._trees, trees)])]
+        housed = np.flatnonzero(is_among(trees, self._trees))
+        visits = [(housed, self._roots[np.searchsorted(self._trees, trees[housed])])]
         while visits:
             query, node = visits.pop()
             distance = hamming(prints[query], self._prints[node])

@@ -25,7 +25,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     while True:
         least = stored(links.groupBy("node").agg(F.min("leader").alias("leader")))
-        ends = links.join(least.toDF("node", "near"), "node").join(least.toDF("leader", "far"), "leader", "left")
+        ends = links.join(least.toDF("node", "near"), "node").join(
+            least.toDF("leader", "far"), "leader", "left"
+        )
         far = F.coalesce("far", "leader")
         low, high = F.least("near", far), F.greatest("near", far)
         hooked = ends.select(

@@ -14,7 +14,7 @@ class ContainmentIndex:
 
     def __init__(self, templates: Sequence[Sequence[int]], threshold: float):
         self._templates = list(map(frozenset, templates))
-        self._needed = [needed_overlap(len(tokens), threshold) for tokens in templates]
+        self._needed = [_needed_overlap(len(tokens), threshold) for tokens in templates]
         # Prefix filter: a block with enough of a template's tokens has one of its rarest few.
         self._postings = defaultdict(list)
         for template, tokens in enumerate(templates):
@@ -30,7 +30,9 @@ class ContainmentIndex:
                 if len(block) < self._needed[template]:
                     continue
                 # Positional filter: from here on, no more can be shared than the shorter side has left.
-                within_reach = shared[template] + min(len(block) - place, template_left) >= self._needed[template]
+                within_reach = shared[template] + min(
+                    len(block) - place, template_left
+                ) >= self._needed[template]
                 shared[template] += 1 if within_reach else -math.inf
         for template in (template for template, so_far in shared.items() if so_far > 0):
             overlap = len(self._templates[template].intersection(block))
@@ -38,6 +40,6 @@ class ContainmentIndex:
                 yield template, overlap / len(self._templates[template])
 
 
-def needed_overlap(size: int, threshold: float) -> int:
+def _needed_overlap(size: int, threshold: float) -> int:
     """The fewest of `size` tokens that meet the threshold, and one at least."""
     return max(math.ceil(round(threshold * size, 9)), 1)

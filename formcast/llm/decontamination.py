@@ -28,12 +28,22 @@ from formcast.llm.text import ALPHANUMERIC, Words, folded, identified, map_texts
 # The filter has 2 ** this bits: 16 MiB.
 _FILTER_BITS = 27
 _ALIGNED = pa.schema(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    {
+        "doc_id": pa.int64(),
+        "item_id": pa.int64(),
+        "score": pa.float64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+    }
 )
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, seed_words: int = 3, common_share: float = 0.2
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.5,
+    seed_words: int = 3,
+    common_share: float = 0.2,
 ) -> DataFrame:
     """The best alignment of each document with each item that it holds a copy of.
 
@@ -59,7 +69,9 @@ def benchmark_matches(
     counts = stored(counts.groupBy("gram").agg(F.sum("n_docs").alias("n_docs")))
     commonest_first = Window.partitionBy("item_id").orderBy(F.desc_nulls_last("n_docs"), "gram")
     ranked = grams.join(counts, "gram", "left").withColumn("share", F.cume_dist().over(commonest_first))
-    seeds = stored(ranked.where((F.col("share") > common_share) & F.isnotnull("n_docs")).select("gram", "item_id"))
+    seeds = stored(
+        ranked.where((F.col("share") > common_share) & F.isnotnull("n_docs")).select("gram", "item_id")
+    )
 
     # Gaps cost half of what a match earns, so no alignment that passes is longer than this.
     reach = int((3 - 2 * threshold) * (items.agg(F.max(F.size("item"))).first()[0] or 0))
@@ -76,7 +88,9 @@ def benchmark_matches(
         partial(_aligned, threshold), "doc_id long, item_id long, score double, start long, end long"
     )
     best = F.min(F.struct(-F.col("score"), "start", "end", "score")).alias("best")
-    return aligned.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.score", "best.start", "best.end")
+    return aligned.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.score", "best.start", "best.end"
+    )
 
 
 def _items(n: int, chunk: pa.RecordBatch) -> dict:
@@ -131,7 +145,9 @@ def _passages(bit_filter: Broadcast, n: int, reach: int, chunk: pa.RecordBatch)
     return {
         "doc_id": chunk["doc_id"].take(rows),
         "first": starts,
-        "passage": list_array(borders_of(ends - starts), hits.hashes[ranges(firsts, ends - starts)].view(np.int64)),
+        "passage": list_array(
+            borders_of(ends - starts), hits.hashes[ranges(firsts, ends - starts)].view(np.int64)
+        ),
         "grams": list_array(first_hits, hits.grams),
     }
 
@@ -145,5 +161,7 @@ def _aligned(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
                 continue
             points, start, end = align(item, passage)
             if (score := points / (MATCH * len(item))) >= threshold:
-                found.append(pair | {"score": score, "start": pair["first"] + start, "end": pair["first"] + end})
+                found.append(
+                    pair | {"score": score, "start": pair["first"] + start, "end": pair["first"] + end}
+                )
         yield pa.RecordBatch.from_pylist(found, _ALIGNED)

@@ -31,13 +31,18 @@ KINDS = {
         lead=r"(?i:password|passwd|secret|token|(?:api|access|private)[_-]?key)[\"']? ?[:=] ?[\"']?",
     ),
     "access_key": Kind(rf"(?:AKIA[0-9A-Z]{{16}}|ghp_[0-9A-Za-z]{{36}}){_EDGE}"),
-    "iban": Kind(rf"[A-Z]{{2}}\d\d(?: ?[0-9A-Z]{{4}})(?: ?\d[0-9A-Z]{{3}}){{2,6}}(?: ?\d{{1,3}})?{_EDGE}", grouped=True),
+    "iban": Kind(
+        rf"[A-Z]{{2}}\d\d(?: ?[0-9A-Z]{{4}})(?: ?\d[0-9A-Z]{{3}}){{2,6}}(?: ?\d{{1,3}})?{_EDGE}", grouped=True
+    ),
     "ipv6": Kind(rf"(?:{_HEX}:){{7}}{_HEX}{_EDGE}"),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),
-    "card": Kind(r"(?<!\d\.)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _EDGE, grouped=True),
+    "card": Kind(
+        r"(?<!\d\.)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _EDGE, grouped=True
+    ),
     "national_id": Kind(r"\d{3}-\d\d-\d{4}(?!-?\d)", grouped=True),
     "phone": Kind(
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})(?!\d)", grouped=True
+        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})(?!\d)",
+        grouped=True,
     ),
 }
 
@@ -50,7 +55,9 @@ STRUCTURED = f"{_START}{_NO_PLAIN_WORD}(?:{_STRUCTURED})"
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
 _NAME_OPENER = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{'|'.join(ALL_GIVEN_NAMES)})[ -]"
-PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}(?:{_NAME_OPENER}){_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}{_EDGE}"
+_FULL_NAME = rf"(?:{_NAME_OPENER}){_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+_TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}++\.?[ -]\p{Lu})"
+PERSON = f"{_TWO_CAPITALS}{_START}{_FULL_NAME}{_EDGE}"
 
 
 def entity_pattern(text: Column) -> Column:
@@ -63,12 +70,18 @@ def entity_pattern(text: Column) -> Column:
 
 def kind_of(mention: Column) -> Column:
     """The kind of something that `entity_pattern` has matched."""
-    structured = [F.when(mention.rlike(f"^(?:{kind.lead}{kind.value})$"), name) for name, kind in KINDS.items()]
+    structured = [
+        F.when(mention.rlike(f"^(?:{kind.lead}{kind.value})$"), name) for name, kind in KINDS.items()
+    ]
     return F.coalesce(*structured, F.when(mention.isin(ALL_GIVEN_NAMES), "given_name"), F.lit("surname"))
 
 
 def lead_of(kind: Column, mention: Column) -> Column:
-    leads = [F.when(kind == name, F.regexp_extract(mention, one.lead, 0)) for name, one in KINDS.items() if one.lead]
+    leads = [
+        F.when(kind == name, F.regexp_extract(mention, one.lead, 0))
+        for name, one in KINDS.items()
+        if one.lead
+    ]
     return F.coalesce(*leads, F.lit(""))
 
 
@@ -93,7 +106,9 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
     overflow = F.substr(surrogate, F.length(identity_of(kind, value)) + 1)
-    return F.when(_is_grouped(kind), F.concat(_mapped(value, poured), overflow)).otherwise(_mapped(surrogate, cased))
+    return F.when(_is_grouped(kind), F.concat(_mapped(value, poured), overflow)).otherwise(
+        _mapped(surrogate, cased)
+    )
 
 
 def look_alike(kind: Column, identity: Column, key: Column, seed: Column) -> Column:
@@ -112,7 +127,9 @@ def look_alike(kind: Column, identity: Column, key: Column, seed: Column) -> Col
     mailbox, domain = F.substring_index(identity, "@", 1), F.substring_index(identity, "@", -1)
     octets = F.transform(F.split(identity, r"\."), lambda octet, place: _octet(F.length(octet), seed, place))
     forms = {
-        "email": F.concat_ws("@", _scrambled(mailbox, seed), scrambled(r"()(.*)(\..*)", domain, keyed(key, domain))),
+        "email": F.concat_ws(
+            "@", _scrambled(mailbox, seed), scrambled(r"()(.*)(\..*)", domain, keyed(key, domain))
+        ),
         "access_key": scrambled("(.{4})(.*)()"),
         "iban": _with_iban_check(scrambled("(.{4})(.*)()")),
         "ipv4": F.array_join(octets, "."),
@@ -122,7 +139,9 @@ def look_alike(kind: Column, identity: Column, key: Column, seed: Column) -> Col
         "given_name": _next_given_name(identity, key),
         "surname": scrambled(f"()(.+?)({'|'.join(GENDERED_ENDINGS)}|)"),
     }
-    return F.coalesce(*(F.when(kind == name, form) for name, form in forms.items()), _scrambled(identity, seed))
+    return F.coalesce(
+        *(F.when(kind == name, form) for name, form in forms.items()), _scrambled(identity, seed)
+    )
 
 
 def keyed(key: Column, *parts: Column) -> Column:
@@ -152,7 +171,9 @@ def _scrambled(text: Column, seed: Column) -> Column:
         return _mapped(text, drawn)
 
     is_hex = text.rlike("^[0-9A-Fa-f:]{8,}$")
-    return F.when(is_hex, from_classes((CHARACTER_CLASSES[0], "abcdef"))).otherwise(from_classes(CHARACTER_CLASSES))
+    return F.when(is_hex, from_classes((CHARACTER_CLASSES[0], "abcdef"))).otherwise(
+        from_classes(CHARACTER_CLASSES)
+    )
 
 
 def _neighbouring_letter(character: Column, seed: Column, place: Column) -> Column:
@@ -160,7 +181,9 @@ def _neighbouring_letter(character: Column, seed: Column, place: Column) -> Colu
     code = F.hex(F.encode(character, "UTF-16BE"))
     last_digit = F.hex(F.pmod(F.xxhash64(seed, place), F.lit(16)))
     near = F.decode(F.unhex(F.concat(F.left(code, F.length(code) - 1), last_digit)), "UTF-16BE")
-    return F.when(character.rlike(r"\p{L}") & near.rlike(r"\p{L}"), F.left(F.lower(near), F.lit(1))).otherwise(character)
+    return F.when(
+        character.rlike(r"\p{L}") & near.rlike(r"\p{L}"), F.left(F.lower(near), F.lit(1))
+    ).otherwise(character)
 
 
 def _octet(digits: Column, seed: Column, place: Column) -> Column:
@@ -170,7 +193,9 @@ def _octet(digits: Column, seed: Column, place: Column) -> Column:
 
 def _with_luhn_check(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        return F.when(
+            place % 2 == 0, F.translate(digit, "0123456789", "0246813579")
+        ).otherwise(digit).cast("int")
 
     total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
     return F.concat(digits, F.pmod(-total, F.lit(10)))
@@ -191,6 +216,8 @@ def _next_given_name(identity: Column, key: Column) -> Column:
     own_lot = keyed(key, identity)
 
     def turn(name: Column) -> Column:
-        return F.struct((keyed(key, name) <= own_lot).alias("wraps"), keyed(key, name).alias("lot"), name.alias("name"))
+        return F.struct(
+            (keyed(key, name) <= own_lot).alias("wraps"), keyed(key, name).alias("lot"), name.alias("name")
+        )
 
     return F.array_min(F.transform(pool, turn))["name"]

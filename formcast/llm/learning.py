@@ -44,7 +44,9 @@ def log_loss(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.logaddexp(0, np.where(labels, -logits, logits)).sum())
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, ridge: float = 0.3) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, prior: np.ndarray, ridge: float = 0.3
+) -> np.ndarray:
     """The weights of a logistic regression, drawn towards `prior`, by Newton's method with step halving."""
 
     def loss(weights: np.ndarray) -> float:

@@ -27,7 +27,9 @@ TEMPLATES = (
         " associated documentation files (the Software), to deal in the Software without restriction",
     ),
     Template("apache-2", "Licensed under the Apache License, Version 2.0", "apache license"),
-    Template("apache-2", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    Template(
+        "apache-2", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
@@ -51,7 +53,9 @@ TEMPLATES = (
     Template("agpl", "under the terms of the GNU Affero General Public License", "gnu affero"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", "attribution 4"),
+    Template(
+        "cc-by", "licensed under a Creative Commons Attribution 4.0 International License", "attribution 4"
+    ),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", "by sa"),
     Template(
         "cc-by-sa",

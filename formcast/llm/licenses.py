@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import borders_of, is_among, list_array
-from formcast.llm.containment import ContainmentIndex, needed_overlap
+from formcast.llm.containment import ContainmentIndex
 from formcast.llm.license_notices import PHRASES, TEMPLATES, Template
 from formcast.llm.shards import stored
 from formcast.llm.text import ALPHANUMERIC, Words, map_texts, whole_text, window_starts
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xFF]+")
-_NOTICE = pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
+_NOTICE = pa.struct(
+    {"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()}
+)
 _COUNTED = "doc_id long, n_words long, phrases array<struct<start: long, label: string>>"
 _BLOCKS = "blocks array<struct<start: long, tokens: array<long>>>"
 _NOTICES = "notices array<struct<label: string, start: long, end: long, containment: double>>"
@@ -70,7 +72,9 @@ class _Catalogue:
         self._threshold, self._labels = threshold, [template.label for template in templates]
         self._phrases = [(words, label) for phrase, label in phrases.items() if (words := numbered(phrase))]
         self._step = 3 * max((len(numbered(template.text)) for template in templates), default=0) // 2 + 1
-        texts, keys = [paired(template.text) for template in templates], [paired(template.key) for template in templates]
+        texts, keys = [paired(template.text) for template in templates], [
+            paired(template.key) for template in templates
+        ]
         self._pairs = np.array(sorted(set().union(*texts, *keys)), np.int64)
         self._templates = [np.searchsorted(self._pairs, pairs) for pairs in texts]
         self._keys = [frozenset(np.searchsorted(self._pairs, pairs).tolist()) for pairs in keys]
@@ -86,10 +90,14 @@ class _Catalogue:
             "blocks": self._blocks(words, known),
         }
 
-    def join(self, frequencies: Mapping[int, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(
+        self, frequencies: Mapping[int, int], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         rarest_first = sorted(range(len(self._pairs)), key=lambda token: frequencies.get(token, 0))
         rank = {token: place for place, token in enumerate(rarest_first)}
-        index = ContainmentIndex([sorted(map(rank.get, tokens)) for tokens in self._templates], self._threshold)
+        index = ContainmentIndex(
+            [sorted(map(rank.get, tokens)) for tokens in self._templates], self._threshold
+        )
 
         def notices(n_words: int, blocks: list[dict]) -> list[tuple]:
             return [
@@ -114,7 +122,9 @@ class _Catalogue:
         found.sort()
         places = np.array([place for place, _ in found], np.int64)
         fields = [words.locate(places)[1], pa.array([label for _, label in found], pa.string())]
-        return list_array(np.searchsorted(places, words.borders), pa.StructArray.from_arrays(fields, ["start", "label"]))
+        return list_array(
+            np.searchsorted(places, words.borders), pa.StructArray.from_arrays(fields, ["start", "label"])
+        )
 
     def _blocks(self, words: Words, known: np.ndarray) -> pa.ListArray:
         """Block `i` of a text has its words from `i` to `i + 2` steps; those without a token are left out."""
@@ -125,7 +135,11 @@ class _Catalogue:
         number = words.locate(places)[1]
         starts = places - number % self._step
         also_before = (number >= self._step) & ((number + 1) % self._step > 0)
-        entries = np.unique(np.append(starts << 32 | tokens, (starts - self._step << 32 | tokens)[also_before]))
+        entries = np.unique(
+            np.append(starts << 32 | tokens, (starts - self._step << 32 | tokens)[also_before])
+        )
         starts, sizes = np.unique(entries >> 32, return_counts=True)
         fields = [words.locate(starts)[1], list_array(borders_of(sizes), entries % 2**32)]
-        return list_array(np.searchsorted(starts, words.borders), pa.StructArray.from_arrays(fields, ["start", "tokens"]))
+        return list_array(
+            np.searchsorted(starts, words.borders), pa.StructArray.from_arrays(fields, ["start", "tokens"])
+        )

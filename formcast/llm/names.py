@@ -12,8 +12,12 @@ GIVEN_NAMES = {
         Henry Jacques James Javier John Joseph José Juan Jürgen Klaus Louis Lucas Luis Matthew Michael
         Miguel Mohammed Nicolas Oliver Paul Pedro Peter Pierre Richard Robert Thomas William
     """.split(),
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    (
+        "Cyrillic", "female"
+    ): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
+    (
+        "Cyrillic", "male"
+    ): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }

@@ -45,7 +45,9 @@ class Tuning:
     shard_rows: int = 2**16
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, tuning: Tuning = Tuning()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, tuning: Tuning = Tuning()
+) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank`, `vec_id` and the cosine `score`.
 
     Both tables have `vec_id` and `embedding`. A query does not find its own id, and ties go to the
@@ -64,11 +66,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, tunin
 
     size = min(math.isqrt(n_rows // _ROWS_PER_CELL) + 1, _MOST_CENTROIDS)
     codebooks = Codebooks.fit(_unit(_matrix(_draw(vectors, tuning.fit_rows), length)), size)
-    entries = vectors.mapInArrow(partial(_filed, codebooks, length), "vec_id long, vector array<double>, cell long")
+    entries = vectors.mapInArrow(
+        partial(_filed, codebooks, length), "vec_id long, vector array<double>, cell long"
+    )
     entries = stored(entries)
     cells, counts = numbers(entries.groupBy("cell").count().toArrow(), "cell", "count")
     shard_rows = min(tuning.shard_rows, math.ceil(n_rows / spark.sparkContext.defaultParallelism))
-    index = _Index(codebooks, borders_of(np.bincount(cells, counts, codebooks.n_cells)), shard_rows, length, k)
+    index = _Index(
+        codebooks, borders_of(np.bincount(cells, counts, codebooks.n_cells)), shard_rows, length, k
+    )
 
     depth = _audited_depth(index, entries, _draw(queries, tuning.audit_queries), tuning.recall)
     log.info("Each query reranks at least %d of %d vectors.", depth, n_rows)
@@ -107,24 +113,32 @@ class _Index:
                     if (wanted := wanted - sizes[cell]) <= 0:
                         break
                 cells = np.sort(cells).astype(np.int32)
-                first, last = self.slots[cells] // self.shard_rows, (self.slots[cells + 1] - 1) // self.shard_rows
+                first, last = self.slots[cells] // self.shard_rows, (
+                    self.slots[cells + 1] - 1
+                ) // self.shard_rows
                 shards, counts = np.unique(ranges(first, last - first + 1), return_counts=True)
                 asked = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
-                yield asked.append_column("cells", list_array(borders_of(counts), np.repeat(cells, last - first + 1)))
+                yield asked.append_column(
+                    "cells", list_array(borders_of(counts), np.repeat(cells, last - first + 1))
+                )
 
     def rerank(self, shard: pa.Table, probes: pa.Table) -> pa.Table:
         """The best `k` entries of the shard's probed cells, for each query."""
         entries = _Entries(shard.sort_by("cell"), self.length)
 
         def rows_in(cells: pa.ListScalar) -> np.ndarray:
-            starts, ends = (np.searchsorted(entries.cells, cells.values.to_numpy(), side) for side in ("left", "right"))
+            starts, ends = (
+                np.searchsorted(entries.cells, cells.values.to_numpy(), side) for side in ("left", "right")
+            )
             return ranges(starts, ends - starts)
 
         return entries.nearest(probes, map(rows_in, probes["cells"]), self.k)
 
     def brute_force(self, queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _Entries(batch, self.length).nearest(queries, [slice(None)] * len(queries), self.k).to_batches()
+            yield from _Entries(batch, self.length).nearest(
+                queries, [slice(None)] * len(queries), self.k
+            ).to_batches()
 
 
 class _Entries:

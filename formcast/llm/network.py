@@ -51,13 +51,17 @@ def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     for step in range(1, _STEPS + 1):
         rows = rng.integers(kept_back, len(labels), _BATCH_ROWS)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, slope, (mean, square) in zip(weights, _slopes(network, features[rows], labels[rows]), moments):
+        for values, slope, (mean, square) in zip(
+            weights, _slopes(network, features[rows], labels[rows]), moments
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
     if not kept_back:
         return network
-    return replace(network, temperature=_temperature(network.layers(features[:kept_back])[-1], labels[:kept_back]))
+    return replace(
+        network, temperature=_temperature(network.layers(features[:kept_back])[-1], labels[:kept_back])
+    )
 
 
 def _slopes(network: Network, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:

@@ -59,7 +59,9 @@ def sequences(pieces: DataFrame) -> DataFrame:
     """Assemble pieces: the `ids` of each sequence, and the `doc_ids` and `offsets` of its pieces."""
     listed = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    columns = [ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")]
+    columns = [
+        ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    ]
     return pieces.groupBy("sequence_id").agg(listed).select("sequence_id", *columns)
 
 
@@ -104,13 +106,17 @@ def _places_on_curve(lengths: DataFrame) -> tuple[DataFrame, int]:
     ranged = stored(lengths.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     totals = ranged.groupBy("range").agg(F.sum("doc_tokens").alias("tokens")).toArrow().sort_by("range")
     before = borders_of(totals["tokens"].to_numpy())
-    earlier = lengths.sparkSession.createDataFrame(pa.table({"range": totals["range"], "before": before[:-1]}))
+    earlier = lengths.sparkSession.createDataFrame(
+        pa.table({"range": totals["range"], "before": before[:-1]})
+    )
     so_far = F.sum("doc_tokens").over(Window.partitionBy("range").orderBy(*order))
     place = F.col("before") + so_far - F.col("doc_tokens")
     return ranged.join(F.broadcast(earlier), "range").select("row", place.alias("place")), int(before[-1])
 
 
-def _pieces(id_type: np.dtype, size: int, total: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    id_type: np.dtype, size: int, total: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     n_full, rest = divmod(total, size)
     powers = [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
     short_starts = n_full * size + borders_of(powers)

@@ -58,7 +58,9 @@ def candidate_stretches(docs: DataFrame, min_words: int, shard_bytes: int) -> Da
     """The `text` from word `start` of a document whose windows may recur, and their `shard`."""
     # Each use of a seed brings its shard about a window and a half of six-byte words.
     crowded = crowded_seeds(
-        docs, lambda texts: _seeded(texts, min_words, NO_SEEDS)["seed"], max(shard_bytes // (9 * min_words), 1)
+        docs,
+        lambda texts: _seeded(texts, min_words, NO_SEEDS)["seed"],
+        max(shard_bytes // (9 * min_words), 1),
     )
     crowded = docs.sparkSession.sparkContext.broadcast(crowded)
 
@@ -73,7 +75,9 @@ def candidate_stretches(docs: DataFrame, min_words: int, shard_bytes: int) -> Da
         (F.min("doc_id") < F.max("doc_id")).alias("recurs"),
     )
     candidates = seeds.join(stored(uses.where("recurs").select("seed", "route")), "seed")
-    listed = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "route")).alias("windows"))
+    listed = candidates.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last", "route")).alias("windows")
+    )
     schema = "route long, doc_id long, start long, text string"
     stretches = stored(map_texts(docs.join(stored(listed), "doc_id"), partial(_stretches, min_words), schema))
     n_shards = shard_count(stretches, F.octet_length("text"), shard_bytes)
@@ -97,7 +101,9 @@ def _seeded(texts: pa.Array, window: int, crowded: np.ndarray) -> dict[str, np.n
     if groups.alone.any():
         seeds[groups.alone] = gram_hashes(hashes, window)[groups.first[groups.alone]]
     rows, first = words.locate(groups.first)
-    return {"row": rows, "seed": seeds.view(np.int64), "first": first, "last": first + groups.last - groups.first}
+    return {
+        "row": rows, "seed": seeds.view(np.int64), "first": first, "last": first + groups.last - groups.first
+    }
 
 
 def _stretches(window: int, chunk: pa.RecordBatch) -> dict:
@@ -118,8 +124,12 @@ def _confirmed(window: int, stretches: pa.Table) -> pa.Table:
     words, borders = split.flatten(), borders_of(split.value_lengths().to_numpy())
     starts = window_starts(borders, window)
     rows = np.searchsorted(borders, starts, side="right") - 1
-    kinds, distinct = pd.factorize(_window_kinds(words.dictionary_encode().indices.to_numpy(), window)[starts])
-    first_doc, last_doc = (pd.Series(ids[rows]).groupby(kinds) for ids in numbers(stretches, "first_doc", "last_doc"))
+    kinds, distinct = pd.factorize(
+        _window_kinds(words.dictionary_encode().indices.to_numpy(), window)[starts]
+    )
+    first_doc, last_doc = (
+        pd.Series(ids[rows]).groupby(kinds) for ids in numbers(stretches, "first_doc", "last_doc")
+    )
     first_doc, last_doc = first_doc.min().to_numpy(), last_doc.max().to_numpy()
 
     # A window continues a passage if it and the one before it never occur apart.

@@ -73,7 +73,9 @@ def word_vectors(docs: DataFrame, n_words: int = 2**14, dimensions: int = 48) ->
     total = F.array(*[F.sum(F.col("context")[axis]) for axis in range(dimensions)])
     found = sums.groupBy("word").agg(total.alias("context")).toArrow()
     vectors = np.zeros((n_words, dimensions))
-    vectors[found["word"].to_numpy()] = found["context"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    vectors[
+        found["word"].to_numpy()
+    ] = found["context"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
     # All words keep company with the most common ones. What sets a word apart is the rest.
     common = _unit(vectors.sum(axis=0))
     return _unit(vectors - np.outer(vectors @ common, common)).astype(np.float32)
@@ -105,7 +107,9 @@ def _hashed_words(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
     return (hashes % n_words).view(np.int64), words.borders + marks.borders
 
 
-def _context_sums(n_words: int, dimensions: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_sums(
+    n_words: int, dimensions: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One task's share of all word vectors."""
     # An index vector is 1 on one axis and -1 on another. A word has one for each side it can be on.
     axes = (mix(np.arange(4 * n_words)) % dimensions).view(np.int64).reshape(2, 2, n_words)
@@ -119,7 +123,9 @@ def _context_sums(n_words: int, dimensions: int, batches: Iterable[pa.RecordBatc
             np.add.at(sums, word * dimensions + minus[neighbour], -1)
     sums = sums.reshape(n_words, dimensions)
     seen = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"word": seen, "context": list_array(np.arange(len(seen) + 1) * dimensions, sums[seen].ravel())})
+    yield pa.record_batch(
+        {"word": seen, "context": list_array(np.arange(len(seen) + 1) * dimensions, sums[seen].ravel())}
+    )
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -148,7 +148,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     pieces = pack_documents(corpus_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_DOCUMENT)
     digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "curve_key")
+    return pieces.select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "curve_key"
+    )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_leaks,
+        nearest_vectors,
+        license_labels,
+        surrogate_texts,
+        quality_scores,
+        toxicity_scores,
+        suffix_dedup,
+        phrase_dedup,
+        simhash_groups,
+        packed_pieces,
+    )
+}
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

@@ -85,7 +85,9 @@ def hamming_links(classes: DataFrame, radius: int, tree_size: int) -> DataFrame:
     forests = per_shard(placed(filed), _grown, _FOREST)
     # Distance is symmetric, so a query skips the later parts of its bucket.
     queries = placed(filed.withColumn("part", F.explode(F.sequence(F.lit(0), "part"))))
-    return replicated(forests, queries, F.lit(1), 2 * _SHARD_NODES).applyInArrow(search, "node long, leader long")
+    return replicated(forests, queries, F.lit(1), 2 * _SHARD_NODES).applyInArrow(
+        search, "node long, leader long"
+    )
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> bytes:
@@ -107,7 +109,9 @@ def _selections(n_prints: int, radius: int, tree_size: int) -> list[int]:
     needed_bits = math.log2(max(8 * n_prints / tree_size, 1))
     whole = next(k for k in count(1) if _BITS * k / (radius + k) >= needed_bits)
     blocks = [sum(1 << bit for bit in range(first, _BITS, radius + whole)) for first in range(radius + whole)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, whole)], np.uint64).view(np.int64).tolist()
+    return np.array(
+        [sum(chosen) for chosen in combinations(blocks, whole)], np.uint64
+    ).view(np.int64).tolist()
 
 
 def _grown(members: pa.Table) -> pa.Table:
@@ -120,7 +124,11 @@ def _grown(members: pa.Table) -> pa.Table:
 
 
 def _spanning_links(forest: pa.Table, queries: pa.Table, radius: int) -> pa.Table:
-    *grown, members = (forest[name][0].values.to_numpy() for name in ("tree", "fingerprint", "parent", "node"))
+    if not len(forest):
+        return pa.table({"node": queries["node"][:0], "leader": queries["node"][:0]})
+    *grown, members = (
+        forest[name][0].values.to_numpy() for name in ("tree", "fingerprint", "parent", "node")
+    )
     trees, prints, askers = numbers(queries, "tree", "fingerprint", "node")
     nodes, places = np.unique(np.concatenate([members, askers]), return_inverse=True)
     leaders = np.arange(len(nodes))

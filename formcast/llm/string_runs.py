@@ -76,7 +76,7 @@ def merge_runs(
 
 
 class LoserTrees:
-    """A tournament over the runs for each lane. Lane `i` has rows `cuts[i, r]` to `cuts[i + 1, r]` of run `r`.
+    """A tournament over the runs per lane. Lane `i` has rows `cuts[i, r]` to `cuts[i + 1, r]` of run `r`.
 
     A node keeps the loser of its game and how long a prefix that shares with the game's winner.
     On the path of the string just taken, all those lengths refer to that one string. So of two

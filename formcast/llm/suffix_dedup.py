@@ -40,7 +40,14 @@ _SHARES = "shard long, facts binary, tails binary, before binary, settled binary
 _SPANS = "doc_id long, start int, end int"
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _FACTS = np.dtype(
-    [("doc_id", "<i8"), ("place", "<i4"), ("length", "<i2"), ("back", "<i2"), ("shared", "<i2"), ("alone", "?")]
+    [
+        ("doc_id", "<i8"),
+        ("place", "<i4"),
+        ("length", "<i2"),
+        ("back", "<i2"),
+        ("shared", "<i2"),
+        ("alone", "?"),
+    ]
 )
 _SLICE_BYTES = 2**19
 
@@ -58,7 +65,9 @@ class SuffixSort:
     fan_out: int = 256
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, layout: SuffixSort = SuffixSort()) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 50, layout: SuffixSort = SuffixSort()
+) -> DataFrame:
     """Remove every byte covered by `min_bytes` that also stand in a document with a smaller id.
 
     Returns `doc_id`, `n_bytes`, `n_removed`, the maximal `removed` spans and the `kept` bytes,
@@ -279,7 +288,8 @@ def _longest(shared: np.ndarray) -> np.ndarray:
 
 def _spans(facts: np.ndarray, back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
     spans = np.empty(len(facts), _SPAN)
-    spans["doc_id"], spans["start"], spans["end"] = facts["doc_id"], facts["place"] - back, facts["place"] + ahead
+    spans["doc_id"] = facts["doc_id"]
+    spans["start"], spans["end"] = facts["place"] - back, facts["place"] + ahead
     return spans
 
 

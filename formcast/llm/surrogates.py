@@ -30,7 +30,9 @@ def with_surrogates(docs: DataFrame, key: str, column: str = "replaced") -> Data
     """
     docs, text = docs.drop(column), F.col("text")
     has_entity = F.coalesce(text.rlike(entities.STRUCTURED) | text.rlike(entities.PERSON), F.lit(False))
-    marked = docs.where(has_entity).select(F.struct("*").alias("doc"), entities.entity_pattern(text).alias("pattern"))
+    marked = docs.where(has_entity).select(
+        F.struct("*").alias("doc"), entities.entity_pattern(text).alias("pattern")
+    )
     marked = marked.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc").withField("text", F.lit("")).alias("doc"),
@@ -44,12 +46,16 @@ def with_surrogates(docs: DataFrame, key: str, column: str = "replaced") -> Data
     spelling = entities.spelled_like(F.col("kind"), F.col("value"), F.col("surrogate")).alias("surrogate")
     in_order = F.array_sort(F.collect_list(F.struct("place", "lead", "kind", spelling))).alias("changes")
     changes = mentions.join(assigned, ["kind", "identity"]).groupBy("row").agg(in_order)
-    pieces = F.zip_with("between", "changes", lambda gap, change: F.concat_ws("", gap, change.lead, change.surrogate))
+    pieces = F.zip_with(
+        "between", "changes", lambda gap, change: F.concat_ws("", gap, change.lead, change.surrogate)
+    )
     report = F.transform("changes", lambda change: change.dropFields("place", "lead"))
     rewritten = F.col("doc").withField("text", F.array_join(pieces, "")).withField(f"`{column}`", report)
     changed = marked.join(changes, "row").select(F.inline(F.array(rewritten)))
     # Matching the other documents once more is cheaper than storing or shuffling them.
-    return docs.where(~has_entity).withColumn(column, F.array().cast(changed.schema[column].dataType)).union(changed)
+    return docs.where(~has_entity).withColumn(
+        column, F.array().cast(changed.schema[column].dataType)
+    ).union(changed)
 
 
 def assign_surrogates(originals: DataFrame, key: str) -> DataFrame:
@@ -63,13 +69,19 @@ def assign_surrogates(originals: DataFrame, key: str) -> DataFrame:
     taken = [originals.where(kind != "given_name").select("kind", identity.alias("surrogate"))]
     settled = []
     for draw in count():
-        drawn = waiting.select("kind", "identity", entities.keyed(secret, kind, identity, F.lit(draw)).alias("seed"))
+        drawn = waiting.select(
+            "kind", "identity", entities.keyed(secret, kind, identity, F.lit(draw)).alias("seed")
+        )
         surrogate = entities.look_alike(kind, identity, secret, F.col("seed"))
-        drawn = stored(drawn.withColumn("surrogate", F.concat(surrogate, _extension(draw // _DRAWS_PER_LENGTH))))
+        drawn = stored(
+            drawn.withColumn("surrogate", F.concat(surrogate, _extension(draw // _DRAWS_PER_LENGTH)))
+        )
         refused = reduce(DataFrame.union, taken).withColumn("refused", F.lit(True))
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("seed")) == 1
         judged = drawn.join(refused, ["kind", "surrogate"], "left")
-        judged = stored(judged.select("kind", "identity", "surrogate", (first & F.isnull("refused")).alias("won")))
+        judged = stored(
+            judged.select("kind", "identity", "surrogate", (first & F.isnull("refused")).alias("won"))
+        )
         settled.append(judged.where("won").drop("won"))
         taken.append(settled[-1].drop("identity"))
         waiting = judged.where("NOT won")

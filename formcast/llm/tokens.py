@@ -82,7 +82,9 @@ class TokenEncoder:
 def _stops_set_apart(texts: pa.Array) -> pa.BinaryArray:
     """The texts with a space between a letter and a stop, so that a word is the same wherever it stands."""
     data, borders = utf8(texts)
-    letters, stops = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_LETTER_BYTES, _STOP_BYTES))
+    letters, stops = (
+        np.frombuffer(data.tobytes().translate(table), bool) for table in (_LETTER_BYTES, _STOP_BYTES)
+    )
     cuts = np.flatnonzero(letters[:-1] & stops[1:]) + 1
     return binary_array(borders + np.searchsorted(cuts, borders), np.insert(data, cuts, ord(" ")))
 

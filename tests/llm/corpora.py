@@ -33,7 +33,9 @@ def repetitive_corpus(seed: int = 0) -> list[tuple[int, str | None]]:
     texts += ["ab " * 60, "語" * 200, "言" + "語" * 30, long, f"start {long[300_000:]}", original.upper()]
     texts += [f"{'w' * 5000} {common} {'v' * 70}"] * 2 + [original.replace(" ", "\n \x0b")]
     texts += [original] * 5 + [edited(rng, original, rng.randint(1, 4)) for _ in range(25)]
-    texts += [f"{prose(rng, rng.randint(0, 60))} {common} {prose(rng, rng.randint(0, 60))}" for _ in range(80)]
+    texts += [
+        f"{prose(rng, rng.randint(0, 60))} {common} {prose(rng, rng.randint(0, 60))}" for _ in range(80)
+    ]
     texts += [" ".join(original.split(" ")[100 : 100 + count]) for count in (49, 50, 51)]
     texts += [prose(rng, rng.randint(1, 200)) for _ in range(60)]
     ids = [*rng.sample(range(-500, 500), len(texts) - 2), 2**63 - 1, -(2**63)]

@@ -42,7 +42,9 @@ def test_held_out_documents_are_told_apart(spark, name):
     rows = [(doc_id, writers[doc_id % 2](rng, rng.randint(40, 400))) for doc_id in range(700)]
     rows += [(700, writers[0](rng, 60_000)), (701, writers[1](rng, 60_000))]
     docs = documents(spark, [*with_odd_rows(rows), (-1, None), (-2, "")])
-    labels = labelled(spark, [*((doc_id, doc_id % 2) for doc_id in range(500)), (-1, 0), (600, None), (None, 1), (9999, 1)])
+    labels = labelled(
+        spark, [*((doc_id, doc_id % 2) for doc_id in range(500)), (-1, 0), (600, None), (None, 1), (9999, 1)]
+    )
 
     scored = score(docs, fit(docs, labels), "chance")
 
@@ -61,14 +63,20 @@ def test_without_labels_every_chance_is_a_half(spark, name):
     fit, score, *_ = CLASSIFIERS[name]
     model = fit(documents(spark, []), labelled(spark, []))
     assert score(documents(spark, []), model).count() == 0
-    assert [row[name] for row in score(documents(spark, [(1, None), (2, "some text")]), model).collect()] == [0.5, 0.5]
+    assert [
+        row[name] for row in score(documents(spark, [(1, None), (2, "some text")]), model).collect()
+    ] == [0.5, 0.5]
 
 
 def test_a_small_dictionary_is_trained_from_more_words_than_fit(spark):
     rng = random.Random(6)
-    rows = [(doc_id, prose(rng, 50) + doc_id % 2 * " grobnik".join(["", *words(rng, 3)])) for doc_id in range(400)]
+    rows = [
+        (doc_id, prose(rng, 50) + doc_id % 2 * " grobnik".join(["", *words(rng, 3)])) for doc_id in range(400)
+    ]
     docs = documents(spark, rows)
-    model = fit_toxicity(docs, labelled(spark, [(doc_id, doc_id % 2) for doc_id in range(300)]), dictionary_bytes=1024)
+    model = fit_toxicity(
+        docs, labelled(spark, [(doc_id, doc_id % 2) for doc_id in range(300)]), dictionary_bytes=1024
+    )
     assert len(model.toxic) <= 1024
     assert all((row.toxicity >= 0.7) == row.doc_id % 2 for row in with_toxicity(docs, model).collect())
 

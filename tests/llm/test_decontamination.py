@@ -46,7 +46,10 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
         *[items[5][1]] * 40,
     ]
     clean = [None, "", " ".join(items[3][1].split()[24:]), *[opening] * 30]
-    rows = [(doc_id, text and f"{prose(rng, 40)} {text} {prose(rng, 40)}") for doc_id, text in enumerate(clean + leaks)]
+    rows = [
+        (doc_id, text and f"{prose(rng, 40)} {text} {prose(rng, 40)}")
+        for doc_id, text in enumerate(clean + leaks)
+    ]
     benchmark = documents(spark, [*with_odd_rows(items), (7, None), (8, "of the")], "item_id")
 
     found = benchmark_matches(documents(spark, with_odd_rows(rows)), benchmark).collect()
@@ -64,7 +67,9 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
 def test_the_end_of_a_very_long_text_is_searched(spark):
     item = "これは試験のために作られた文です"
     docs = documents(spark, [(1, f"{prose(random.Random(0), 200_000)} 前{item}")])
-    assert benchmark_matches(docs, documents(spark, [(9, item)], "item_id")).collect() == [(1, 9, 1.0, 200_001, 200_017)]
+    assert benchmark_matches(docs, documents(spark, [(9, item)], "item_id")).collect() == [
+        (1, 9, 1.0, 200_001, 200_017)
+    ]
 
 
 def test_empty_tables_match_nothing(spark):

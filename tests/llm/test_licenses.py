@@ -28,7 +28,9 @@ def plain_scan(text):
         for phrase, label in PHRASES.items()
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
-    templates = [(label, set(pairwise(words_of(text))), set(pairwise(words_of(key)))) for label, text, key in TEMPLATES]
+    templates = [
+        (label, set(pairwise(words_of(text))), set(pairwise(words_of(key)))) for label, text, key in TEMPLATES
+    ]
     step = 3 * max(len(words_of(template.text)) for template in TEMPLATES) // 2 + 1
     notices = []
     for start in range(0, len(words), step):
@@ -43,19 +45,35 @@ def plain_scan(text):
 @given(st.lists(SETS, max_size=8), SETS, st.sampled_from([0.1, 0.5, 0.7, 0.8, 1.0]))
 def test_the_filters_lose_no_template(templates, block, threshold):
     shares = enumerate(len(set(tokens) & set(block)) / len(tokens) for tokens in templates)
-    assert sorted(ContainmentIndex(templates, threshold).contained(block)) == [pair for pair in shares if pair[1] >= threshold]
+    assert sorted(ContainmentIndex(templates, threshold).contained(block)) == [
+        pair for pair in shares if pair[1] >= threshold
+    ]
 
 
 def test_every_phrase_and_every_block_is_found(spark):
     rng = random.Random(2)
     notices = [edited(rng, template.text, edits) for template in TEMPLATES for edits in (0, 1, 2)]
-    texts = [f"{prose(rng, rng.randrange(130))} {notice} {prose(rng, rng.randrange(50))}" for notice in notices]
-    texts += [None, "", "under the", "mit license", "cc by ncé", "CC_BY-NC cc by nc", f"{prose(rng, 100_000)} cc by nc"]
+    texts = [
+        f"{prose(rng, rng.randrange(130))} {notice} {prose(rng, rng.randrange(50))}" for notice in notices
+    ]
+    texts += [
+        None,
+        "",
+        "under the",
+        "mit license",
+        "cc by ncé",
+        "CC_BY-NC cc by nc",
+        f"{prose(rng, 100_000)} cc by nc",
+    ]
     rows = with_odd_rows(list(enumerate(texts)))
     found = scan_licenses(documents(spark, rows)).collect()
-    assert sorted((str(row[0]), *row[1:]) for row in found) == sorted((str(key), *plain_scan(text)) for key, text in rows)
+    assert sorted((str(row[0]), *row[1:]) for row in found) == sorted(
+        (str(key), *plain_scan(text)) for key, text in rows
+    )
     labels = {row.doc_id: {notice.label for notice in row.notices} for row in found}
-    assert [labels[3 * place] for place in range(len(TEMPLATES))] == [{template.label} for template in TEMPLATES]
+    assert [labels[3 * place] for place in range(len(TEMPLATES))] == [
+        {template.label} for template in TEMPLATES
+    ]
 
 
 def test_nothing_to_scan_or_to_scan_for(spark):

@@ -12,7 +12,9 @@ UNUSABLE = [None, [], [0.0] * 9, [1.0] * 8 + [None], [math.nan] * 9, [1.0] * 8 +
 
 
 def search(spark, rows, tuning=Tuning()):
-    table = spark.createDataFrame([(*row, "x", "y") for row in rows], "vec_id long, embedding array<float>, cell string, shard string")
+    table = spark.createDataFrame(
+        [(*row, "x", "y") for row in rows], "vec_id long, embedding array<float>, cell string, shard string"
+    )
     return sorted(nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, tuning).collect())
 
 
@@ -20,14 +22,24 @@ def test_recall_scores_and_ties_with_a_third_of_the_rows_equal(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 9)).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    odd = [*((4000 + 10 * place, vector) for place, vector in enumerate(UNUSABLE)), rows[10], rows[3], (None, rows[0][1])]
+    odd = [
+        *((4000 + 10 * place, vector) for place, vector in enumerate(UNUSABLE)),
+        rows[10],
+        rows[3],
+        (None, rows[0][1]),
+    ]
     found = search(spark, rows + odd, Tuning(audit_queries=100, fit_rows=500, shard_rows=200))
 
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     cosines = {query: (units * units[query]).sum(axis=1) for query in range(0, 3000, 10)}
-    truth = {query: [row for row in np.argsort(-scores, kind="stable") if row != query][:5] for query, scores in cosines.items()}
+    truth = {
+        query: [row for row in np.argsort(-scores, kind="stable") if row != query][:5]
+        for query, scores in cosines.items()
+    }
     assert [row[:2] for row in found] == [(query, rank) for query in truth for rank in range(1, 6)]
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id][row.vec_id] for row in found], abs=1e-14)
+    assert [row.score for row in found] == pytest.approx(
+        [cosines[row.query_id][row.vec_id] for row in found], abs=1e-14
+    )
     assert np.mean([row.vec_id in truth[row.query_id] for row in found if row.query_id % 3]) >= 0.9
     assert [row.vec_id for row in found if row.query_id in (0, 30)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
@@ -45,4 +57,6 @@ def test_the_heap_walks_all_cells_by_distance():
     vectors = np.random.default_rng(1).normal(size=(200, 6))
     books = Codebooks.fit(vectors, 7)
     centres = np.array([[*first, *second] for first in books.first for second in books.second])
-    assert list(books.nearest_first(vectors[0])) == np.argsort(((centres - vectors[0]) ** 2).sum(axis=1)).tolist()
+    assert list(books.nearest_first(vectors[0])) == np.argsort(
+        ((centres - vectors[0]) ** 2).sum(axis=1)
+    ).tolist()

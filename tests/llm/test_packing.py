@@ -29,11 +29,15 @@ def test_pieces_add_up_to_the_documents_and_fill_the_sequences(spark, vocabulary
     for doc_id, own in groupby(pieces, lambda piece: piece.doc_id):
         expected, ids = [*tokenizer.encode(texts.pop(doc_id) or "", add_special_tokens=False).ids, 2], []
         for piece in own:
-            assert (piece.start, piece.doc_tokens, 4 * piece.length) == (len(ids), len(expected), len(piece.ids))
+            assert (piece.start, piece.doc_tokens, 4 * piece.length) == (
+                len(ids), len(expected), len(piece.ids)
+            )
             ids += unpacked(piece.ids)
         assert ids == expected
     assert not texts
-    assert all((one.curve_key, one.doc_id) <= (other.curve_key, other.doc_id) for one, other in pairwise(pieces))
+    assert all(
+        (one.curve_key, one.doc_id) <= (other.curve_key, other.doc_id) for one, other in pairwise(pieces)
+    )
 
     assembled = {row.sequence_id: unpacked(row.ids) for row in sequences(packed).collect()}
     assert sorted(assembled) == list(range(len(assembled)))
@@ -46,14 +50,18 @@ def test_documents_of_one_vocabulary_lie_together(spark):
     rng = random.Random(0)
     languages = ["ka ki ku".split(), "mor dan tel".split(), "ush esh osh".split()]
     rows = [(doc_id, prose(rng, 400, languages[doc_id % 3])) for doc_id in range(150)]
-    pieces = pack_documents(documents(spark, rows), tokenizer_path(), 2).orderBy("sequence_id", "offset").collect()
+    pieces = pack_documents(
+        documents(spark, rows), tokenizer_path(), 2
+    ).orderBy("sequence_id", "offset").collect()
     assert sum(one.doc_id % 3 != other.doc_id % 3 for one, other in pairwise(pieces)) < 20
 
 
 def test_empty_tables_and_repeated_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(), 2).count() == 0
     pieces = pack_documents(documents(spark, [(7, None)] * 3), tokenizer_path(), 2)
-    assert sorted(pieces.select("sequence_id", "offset", "length").collect()) == [(0, 0, 1), (0, 1, 1), (1, 0, 1)]
+    assert sorted(pieces.select("sequence_id", "offset", "length").collect()) == [
+        (0, 0, 1), (0, 1, 1), (1, 0, 1)
+    ]
 
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])

@@ -61,7 +61,9 @@ def test_repeated_bytes_are_found_when_most_seeds_are_crowded(spark):
 @pytest.mark.parametrize("shard_bytes", [2**21, 20_000])
 def test_repeated_passages_are_removed_exactly(spark, shard_bytes):
     rows = with_odd_rows(repetitive_corpus())
-    assert listed(remove_repeated_passages(documents(spark, rows), 50, shard_bytes)) == expected_words(rows, 50)
+    assert listed(
+        remove_repeated_passages(documents(spark, rows), 50, shard_bytes)
+    ) == expected_words(rows, 50)
 
 
 def test_repeated_passages_are_found_among_two_words(spark):
@@ -72,7 +74,9 @@ def test_repeated_passages_are_found_among_two_words(spark):
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_tables_without_any_window(spark, remove):
     assert remove(documents(spark, [])).count() == 0
-    assert [row.n_removed for row in remove(documents(spark, [(1, None), (2, "a"), (3, "a")])).collect()] == [0] * 3
+    assert [
+        row.n_removed for row in remove(documents(spark, [(1, None), (2, "a"), (3, "a")])).collect()
+    ] == [0] * 3
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
@@ -89,7 +93,9 @@ RUNS = st.lists(st.lists(st.text("a\0", max_size=20).map(str.encode), min_size=1
 def test_front_coded_runs_merge_into_sorted_order_with_their_prefixes(runs):
     strings = [string for run in runs for string in run]
     lengths, borders = np.array(list(map(len, strings)), np.int16), borders_of(list(map(len, runs)))
-    rows = string_runs.cut_strings(np.frombuffer(b"".join(strings), np.uint8), borders_of(lengths)[:-1], lengths, 21)
+    rows = string_runs.cut_strings(
+        np.frombuffer(b"".join(strings), np.uint8), borders_of(lengths)[:-1], lengths, 21
+    )
     for start, end in zip(borders, borders[1:]):
         order = start + np.argsort(string_runs.sort_keys(rows[start:end]))
         rows[start:end], lengths[start:end] = rows[order], lengths[order]

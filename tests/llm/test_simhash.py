@@ -60,12 +60,14 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("tree_size", [4096, 7])
+@pytest.mark.parametrize("tree_size", [4096, 2])
 def test_no_link_is_lost_when_buckets_are_split(spark, tree_size):
     prints = random_walks(500)
     classes = spark.createDataFrame(list(enumerate(signed(prints).tolist())), "node long, fingerprint long")
     found = dict(smallest_reachable(stored(hamming_links(classes, 4, tree_size))).collect())
-    assert {node: found.get(node, node) for node in range(len(prints))} == plain_components(dict(enumerate(prints)), 4)
+    assert {node: found.get(node, node) for node in range(len(prints))} == plain_components(
+        dict(enumerate(prints)), 4
+    )
 
 
 def test_a_long_chain_ends_at_its_least_node(spark):
