@@ -2,8 +2,12 @@
 
 Toxic documents go first, so that none of them is kept as the one copy of its group. Surrogates come
 after the filters that compare texts, and packing last, since it turns documents into token ids.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from formcast.llm.shards import stored
 from formcast.llm.simhash import near_duplicate_groups
 from formcast.llm.surrogates import with_surrogates
 from formcast.llm.toxicity import fit_toxicity, with_toxicity
+from formcast.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rewritten = with_surrogates(docs, surrogate_key(spark), report)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withColumn("n_chars", F.when(F.size(report) > 0, length).otherwise(F.col("n_chars")))
+        rewritten = rewritten.withColumn(
+            "n_chars", F.when(F.size(report) > 0, length).otherwise(F.col("n_chars"))
+        )
     return rewritten.drop(report)
 
 
@@ -79,3 +86,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _spare_name(docs: DataFrame) -> str:
     return "_" * (max(map(len, docs.columns)) + 1)
+
+
+if __name__ == "__main__":
+    data_folder, output_folder = sys.argv[1:]
+    run(get_session(), data_folder).write.parquet(output_folder)
