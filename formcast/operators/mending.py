@@ -25,7 +25,9 @@ def mended_logs(logs: DataFrame) -> DataFrame:
     rows = logs.select("ingest_seq", *LOG_COLUMNS, F.struct(*_MENDED).alias("stored"))
     rows = _with_usual_spellings(with_restored_ids(rows), name_aliases(logs))
     unidentified = F.when(F.isnull("player_id") | F.isnull("match_id"), F.col("ingest_seq"))
-    kept = staged(first_per_key(rows.withColumn("own", unidentified), [*LOG_KEY, "own"], [F.desc("ingest_seq")]))
+    kept = staged(
+        first_per_key(rows.withColumn("own", unidentified), [*LOG_KEY, "own"], [F.desc("ingest_seq")])
+    )
     agreed = join_by_key(kept, _majorities(kept), _SIDE, "left")
     agreed = agreed.withColumns({name: F.coalesce(f"usual_{name}", name) for name in _VOTED})
     changed = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in _MENDED]

@@ -54,7 +54,9 @@ def read_fetches(pages: DataFrame, fetches: DataFrame, *parts: Part) -> DataFram
     slot = F.pmod("page_id", _ID_SLOTS).alias("slot")
     likely = pages.select("page_id", "url", "html", slot)
     likely = likely.join(F.broadcast(fetches.select(slot).distinct()), "slot", "left_semi")
-    return page_reader.read_pages(likely.drop("slot"), *parts).join(fetches, "page_id", "left_semi").drop("page_id")
+    return page_reader.read_pages(likely.drop("slot"), *parts).join(
+        fetches, "page_id", "left_semi"
+    ).drop("page_id")
 
 
 def read_current(pages: DataFrame, *parts: Part) -> DataFrame:

@@ -82,7 +82,9 @@ def read_records(source: Folder, columns: Sequence[str], one_line_records: bool
     if not one_line_records:
         files = source.spark.read.text(source.path, wholetext=True)
         named = files.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content"))
-        return file_records(named.join(number_rows(named.select("_file"), ["_file"], "file_id"), "_file"), columns)
+        return file_records(
+            named.join(number_rows(named.select("_file"), ["_file"], "file_id"), "_file"), columns
+        )
     lines, pieces = _in_pieces(source.spark.read.text(source.path).where("value != ''"))
     so_far = F.sum("_size").over(Window.partitionBy("_file").orderBy("_start"))
     file_ids = number_rows(pieces.select("_file").distinct(), ["_file"], "file_id")

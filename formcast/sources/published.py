@@ -143,7 +143,9 @@ class KeyedTable(PublishedTable):
         if latest is None:
             return self._before_first_version()
         homes = _homes(latest)
-        return self._read_buckets(homes, range(len(homes)) if around is None else self._buckets(around, homes))
+        return self._read_buckets(
+            homes, range(len(homes)) if around is None else self._buckets(around, homes)
+        )
 
     def publish(self, rows: DataFrame) -> None:
         settings = self._spark.conf
@@ -177,7 +179,9 @@ class KeyedTable(PublishedTable):
         return F.pmod(F.xxhash64(F.col(first_key.name).cast(first_key.dataType)), n_buckets).alias("bucket")
 
     def _buckets(self, rows: DataFrame, homes: Sequence[str]) -> set[int]:
-        return {row.bucket for row in self._conform(rows).select(self._bucket(len(homes))).distinct().collect()}
+        return {
+            row.bucket for row in self._conform(rows).select(self._bucket(len(homes))).distinct().collect()
+        }
 
     def _read_buckets(self, homes: Sequence[str], buckets: Iterable[int]) -> DataFrame:
         folders = (self.versions.folder / f"{homes[bucket]}/bucket={bucket}" for bucket in buckets)
@@ -187,6 +191,8 @@ class KeyedTable(PublishedTable):
         # Unlike a repartition, a rebalance lets adaptive execution split the bucket of a dominant key.
         arranged = self._conform(rows).select("*", self._bucket(len(homes))).hint("rebalance", "bucket")
         with self.versions.new() as version:
-            arranged.sortWithinPartitions("bucket", *self._keys).write.partitionBy("bucket").parquet(version.path)
+            arranged.sortWithinPartitions(
+                "bucket", *self._keys
+            ).write.partitionBy("bucket").parquet(version.path)
             homes = [version.name if bucket in buckets else home for bucket, home in enumerate(homes)]
             version.write_note(_BUCKETS, "\n".join(homes))

@@ -117,7 +117,9 @@ def test_an_export_of_many_files_comes_back_in_order(spark, folder):
 
 
 def test_files_of_one_line_records_are_read_in_pieces_and_keep_their_order(spark, tmp_path):
-    files = as_files(*["\ufeffteam,player\r\n" + "".join(f'{n},"a, {name}"\n\n' for n in range(900)) for name in "xy"])
+    files = as_files(
+        *["\ufeffteam,player\r\n" + "".join(f'{n},"a, {name}"\n\n' for n in range(900)) for name in "xy"]
+    )
     for file in files:
         (tmp_path / f"{file['file_id']}.csv").write_text(file["content"], encoding="utf-8")
     source, (expected, _) = Folder(spark, str(tmp_path)), brute_force.csv_records(files)
@@ -125,7 +127,9 @@ def test_files_of_one_line_records_are_read_in_pieces_and_keep_their_order(spark
         numbered = read_numbered_csv(source, ["team", "player"], one_line_records=True)
         records = parse_records(read_records(source, LOG_COLUMNS, one_line_records=True), LOG_COLUMNS)
     assert len(numbered.inputFiles()) > 2 * len(files)
-    assert sorted(numbered.collect()) == [(n, row["team"], row["player"]) for n, row in enumerate(expected, 1)]
+    assert sorted(numbered.collect()) == [
+        (n, row["team"], row["player"]) for n, row in enumerate(expected, 1)
+    ]
     assert_same_rows(rows_of(records.drop("record", "rejected")), expected)
 
 

@@ -205,7 +205,9 @@ def test_the_query_command_saves_a_result(spark, sample_dir, tmp_path: Path):
 def test_the_query_command_takes_another_game(spark, tmp_path: Path):
     data_dir = write_tables(
         tmp_path,
-        match_logs=in_arrival_order([{"competition": "Liga", "position": "FW", "goals": "1", "season": "2031"}]),
+        match_logs=in_arrival_order(
+            [{"competition": "Liga", "position": "FW", "goals": "1", "season": "2031"}]
+        ),
         fixtures=in_arrival_order({"team": "A", "opponent": "B", "date": f"2031-0{n}-01"} for n in (1, 3)),
         site_pages=[odd_site.fetch(1, "https://liga.example/", '<a href="/next">next</a>')],
     )

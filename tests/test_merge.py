@@ -102,7 +102,9 @@ def test_ties_between_crawls_and_imports(spark, folder):
     old_record = pick(crawled[0], *schemas.LOG_KEY, *PRECEDENCE) | {"minutes": "1"}
 
     def after_import(file_id: int, minutes: str) -> list[dict]:
-        records = [dict(row, file_id=file_id) for row in (old_record, {"player_id": "gone", "minutes": minutes})]
+        records = [
+            dict(row, file_id=file_id) for row in (old_record, {"player_id": "gone", "minutes": minutes})
+        ]
         merge_import(workspace, frame(spark, records, schemas.MERGED_LOGS))
         return rows_of(workspace.logs.read().drop("import_no"))
 

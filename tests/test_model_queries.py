@@ -110,7 +110,9 @@ def test_a_feature_csv_gives_the_predictions_that_the_logs_give(spark, messy_dir
     from_csv = modelling.forecast_from_feature_csv(spark, messy_dir, boosting=ONE_TREE)
     from_logs = modelling.batch_predict(spark, messy_dir, boosting=ONE_TREE)
     assert_same_rows(rows_of(from_csv.select(from_logs.columns)), rows_of(from_logs))
-    defenders = from_csv.where("position_fantasy = 'DF'").orderBy(-from_csv[PREDICTION], "player_id").collect()
+    defenders = from_csv.where("position_fantasy = 'DF'").orderBy(
+        -from_csv[PREDICTION], "player_id"
+    ).collect()
     assert [row.pick_rank for row in defenders] == [1, 2, 3, 4, 5, *[None] * (len(defenders) - 5)]
 
 

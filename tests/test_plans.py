@@ -51,8 +51,12 @@ def test_a_refresh_parses_each_kind_of_page_once(spark, sample_dir, monkeypatch)
 
 
 def test_csv_content_is_scanned_once_and_candidates_come_from_stored_features(spark, sample_dir, explain):
-    assert explain(file_records(read_table(spark, sample_dir, "log_exports"), ["team"])).count("FileScan") == 1
-    assert not any("match_logs" in file for file in QUERIES["candidate_funnel"](spark, sample_dir).inputFiles())
+    assert explain(
+        file_records(read_table(spark, sample_dir, "log_exports"), ["team"])
+    ).count("FileScan") == 1
+    assert not any(
+        "match_logs" in file for file in QUERIES["candidate_funnel"](spark, sample_dir).inputFiles()
+    )
 
 
 @pytest.mark.parametrize("name", ["prediction_candidates", "season_leaderboard", "export_logs_csv"])

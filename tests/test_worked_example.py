@@ -196,7 +196,9 @@ EXPECTED = {
     "publish_exports: column_name = 'date'": [
         (run_no, *counts)
         for run_no in (1, 2)
-        for counts in [("logs", "date", 6, 13, 13), ("fixtures", "date", 1, 7, 6), ("features", "date", 8, 15, 14)]
+        for counts in [
+            ("logs", "date", 6, 13, 13), ("fixtures", "date", 1, 7, 6), ("features", "date", 8, 15, 14)
+        ]
     ],
 }
 
@@ -208,7 +210,9 @@ def season_dir(tmp_path_factory) -> str:
         match_logs=in_arrival_order(LOGS),
         log_batches=BATCHES,
         fixtures=in_arrival_order(dict(zip(schemas.FIXTURE_KEY, fixture)) for fixture in FIXTURES),
-        scoring_rules=[dict(zip(schemas.SCORING_RULES.names, (n, "x", *rule))) for n, rule in enumerate(RULES)],
+        scoring_rules=[
+            dict(zip(schemas.SCORING_RULES.names, (n, "x", *rule))) for n, rule in enumerate(RULES)
+        ],
     )
 
 
@@ -225,7 +229,9 @@ def test_logs_come_in_export_order(spark, season_dir):
 
 
 def test_mending_changes_only_what_is_broken(spark, season_dir):
-    expected = {row["ingest_seq"]: row | {"changed_columns": ""} for row in read_rows(season_dir, "match_logs")}
+    expected = {
+        row["ingest_seq"]: row | {"changed_columns": ""} for row in read_rows(season_dir, "match_logs")
+    }
     expected[9] |= {"player_id": "d9", "changed_columns": "player_id"}
     expected[11] |= {"team": "A", "changed_columns": "team"}
     expected[12] |= {"venue": "Home", "result": "W 2–0", "changed_columns": "venue,result"}
@@ -253,6 +259,8 @@ def test_forecasts_are_settled_by_the_winning_scraped_row(spark, season_dir):
     shared = {"position_fantasy": "FW", "next_opponent": "B", "predicted_pts": 4.5}
     forecasts = [shared | {"player_id": player, "fixture_date": day} for player, day in days]
     result = settled(frame(spark, forecasts, schemas.FORECASTS), read_table(spark, season_dir, "log_batches"))
-    outcomes = result.orderBy("player_id", "fixture_date").select("status", "actual_pts", "abs_error").collect()
+    outcomes = result.orderBy("player_id", "fixture_date").select(
+        "status", "actual_pts", "abs_error"
+    ).collect()
     assert outcomes == [("settled", 3.0, 1.5), ("unmatched", None, None), *[("pending", None, None)] * 2]
     assert errors_in_use(result).collect() == [("FW", 4, 1, 1.5)]
