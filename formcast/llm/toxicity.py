@@ -10,10 +10,12 @@ ordinary documents lack, the ordinary one on those that the toxic one would mist
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,9 +24,10 @@ from pyspark.sql import DataFrame
 from formcast.llm.arrays import binary_array, borders_of, gram_hashes, mix, ranges
 from formcast.llm.learning import SampleBound, fit_logistic, labelled_sample, log_loss, sigmoid
 from formcast.llm.string_runs import cut_strings, sort_keys
-from formcast.llm.text import ALPHANUMERIC, Words, folded, score_texts, utf8
+from formcast.llm.text import ALPHANUMERIC, Words, chunks, folded, score_texts, utf8
 
-_CODE = np.dtype("<u2")
+_CODE = np.uint16
+_WORD_GAP = bytes(2)
 _WINDOW_BYTES = 224
 _WINDOW_STEP = 200
 # Windows are filled up with one byte. A block that hardly shrinks is stored raw, which hides a saving.
@@ -49,7 +52,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        savings = _savings(*_Recoded(texts).texts(np.arange(len(texts))), self.toxic, self.ordinary)
+        savings = _Recoded(texts).savings(np.arange(len(texts)), self.toxic, self.ordinary)
         return sigmoid(_evidence(*savings, self.threshold) @ self.weights)
 
 
@@ -66,13 +69,15 @@ def fit_toxicity(
     sample = _Recoded(texts)
     rows = sample.without_near_copies(toxic)
     folds = [rows[fold::_FOLDS] for fold in range(_FOLDS)]
-    counts = [np.stack([sample.texts_with(fold[toxic[fold] == label]) for label in (True, False)]) for fold in folds]
+    counts = [
+        np.stack([sample.texts_with(fold[toxic[fold] == label]) for label in (True, False)]) for fold in folds
+    ]
     odds_against = ((~toxic[rows]).sum() + 1) / (toxic[rows].sum() + 1)
 
     def dictionaries(left_out: np.ndarray | int) -> tuple[bytes, bytes]:
         return _dictionaries(sample, *(sum(counts) - left_out), odds_against, dictionary_bytes)
 
-    measured = [_savings(*sample.texts(fold), *dictionaries(own)) for fold, own in zip(folds, counts)]
+    measured = [sample.savings(fold, *dictionaries(own)) for fold, own in zip(folds, counts)]
     truth = toxic[np.concatenate(folds)]
 
     def calibrated(threshold: int) -> tuple[float, int, np.ndarray]:
@@ -97,40 +102,48 @@ class _Recoded:
     """Texts in which each byte of a word, and its end, is a code for all of the word so far.
 
     A word is written from its last code to its first, so the first match that a compressor meets
-    is the longest. `beginnings` and `codes` have an entry for every byte of every distinct word,
-    between `borders`.
+    is the longest. `codes` and `beginnings` have an entry for every byte of every distinct word,
+    from `firsts` on.
     """
 
     def __init__(self, texts: pa.Array):
-        words = Words(folded(texts), ALPHANUMERIC)
-        distinct = words.spelled().dictionary_encode()
-        self._words, self._text_borders = distinct.indices.to_numpy(), words.borders
-        letters, self.borders = utf8(pc.binary_join_element_wise(distinct.dictionary, b"", b" "))
-        self._sizes = np.diff(self.borders)
-        terms = mix(ranges(0, self._sizes) << 8 | letters)
-        running = np.cumsum(terms)
-        self._hashes = mix(running - np.repeat((running - terms)[self.borders[:-1]], self._sizes))
-        self.codes = self._hashes.astype(_CODE)
+        self._texts, spelled, counts = texts, [], []
+        for rows in chunks(texts):
+            words = Words(folded(texts[rows]), ALPHANUMERIC)
+            spelled.append(words.spelled())
+            counts.extend(np.diff(words.borders))
+        distinct = pa.chunked_array(spelled, pa.binary()).dictionary_encode().combine_chunks()
+        self._words, self._text_borders = distinct.indices.to_numpy(), borders_of(counts)
+        self._ended = pc.binary_join_element_wise(distinct.dictionary, b"", b" ")
+        borders = utf8(self._ended)[1]
+        self.firsts, self.sizes = borders[:-1], np.diff(borders)
+        self.codes = _prefix_hashes(self._ended, _CODE)
+        self._backwards = binary_array(len(self.codes) - borders[::-1], self.codes[::-1].copy())
 
     @cached_property
     def beginnings(self) -> np.ndarray:
-        """Numbers that are equal where words are equal so far."""
-        return pa.array(self._hashes).dictionary_encode().indices.to_numpy()
-
-    def texts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The recoded bytes of some texts end to end, and the borders between them."""
-        counts = np.diff(self._text_borders)[rows]
-        words = self._words[ranges(self._text_borders[rows], counts)]
-        backwards = binary_array(len(self.codes) - self.borders[::-1], self.codes[::-1].copy())
-        data, word_borders = utf8(backwards.take(len(backwards) - 1 - words))
-        return data, word_borders[borders_of(counts)]
+        """Numbers from 0 that are equal where words are equal so far."""
+        return pd.factorize(_prefix_hashes(self._ended, np.uint64), size_hint=1)[0].astype(np.int32)
+
+    def savings(self, rows: np.ndarray, toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """How much shorter the toxic dictionary makes each window of these texts, and the texts' borders."""
+        with_toxic, with_ordinary = _compressor(toxic), _compressor(ordinary)
+        savings, counts = [np.zeros(0, np.int64)], []
+        for some in (rows[part] for part in chunks(self._texts.take(rows))):
+            n_words = self._text_borders[some + 1] - self._text_borders[some]
+            words = self._words[ranges(self._text_borders[some], n_words)]
+            data, word_borders = utf8(self._backwards.take(len(self._backwards) - 1 - words))
+            windows, per_text = _windows(data, word_borders[borders_of(n_words)])
+            savings.append(with_ordinary(windows) - with_toxic(windows))
+            counts.extend(per_text)
+        return np.concatenate(savings), borders_of(counts)
 
     def texts_with(self, rows: np.ndarray) -> np.ndarray:
-        """For each entry, how many of these texts have a word that begins so."""
-        counts = np.zeros(len(self.codes), np.int32)
+        """For each beginning, how many of these texts have a word that begins so."""
+        counts = np.zeros(self.beginnings.max(initial=0) + 1, np.int32)
         for words in map(self._words_of, rows):
-            counts[self.beginnings[ranges(self.borders[words], self._sizes[words])]] += 1
-        return counts[self.beginnings]
+            counts[self.beginnings[ranges(self.firsts[words], self.sizes[words])]] += 1
+        return counts
 
     def without_near_copies(self, labels: np.ndarray) -> np.ndarray:
         """One row for each label and least shingle, lest a much-copied text make all its words telling."""
@@ -142,47 +155,68 @@ class _Recoded:
         return self._words[self._text_borders[row] : self._text_borders[row + 1]]
 
 
+def _prefix_hashes(words: pa.Array, kind: type) -> np.ndarray:
+    """For each byte of each word, a hash of the word up to there."""
+    hashes = [np.zeros(0, kind)]
+    for rows in chunks(words):
+        letters, borders = utf8(words[rows])
+        terms = mix(ranges(0, np.diff(borders)) << 8 | letters)
+        running = np.cumsum(terms)
+        hashes.append(
+            mix(running - np.repeat((running - terms)[borders[:-1]], np.diff(borders))).astype(kind)
+        )
+    return np.concatenate(hashes)
+
+
 def _dictionaries(
     sample: _Recoded, in_toxic: np.ndarray, in_ordinary: np.ndarray, odds_against: float, size: int
 ) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary, from how many texts of each class have each entry."""
-    surprise = in_toxic * np.log1p(odds_against) - in_ordinary * np.log1p(in_toxic)
-    telling = (in_toxic * odds_against >= _LEAST_RATE_RATIO * in_ordinary) & (surprise >= _LEAST_SURPRISE)
-    firsts, sizes = sample.borders[:-1], np.diff(sample.borders)
-    toxic_words = np.logical_or.reduceat(telling, firsts) & (in_toxic[firsts + sizes - 1] > 0)
+    """The toxic and the ordinary dictionary, from how many texts of each class have each beginning."""
     harmless = in_toxic * odds_against < _LEAST_RATE_RATIO * in_ordinary
-    harmless_sizes = np.maximum.reduceat(np.where(harmless, ranges(1, sizes), 0), firsts)
-
-    def trained(lengths: np.ndarray, uses: np.ndarray) -> bytes:
-        words = Counter()
-        for first, length in zip(firsts[toxic_words], lengths[toxic_words]):
-            words[sample.codes[first : first + length][::-1].tobytes() + bytes(2)] = uses[first + length - 1]
-        if sum(map(len, words)) <= size:
-            return b"".join(words)
-        return zstandard.train_dictionary(size, list(words.elements()), k=64, d=8, split_point=1.0).as_bytes()
-
-    return trained(sizes, in_toxic), trained(harmless_sizes, in_ordinary)
-
-
-def _savings(data: np.ndarray, borders: np.ndarray, toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """How much shorter the toxic dictionary makes each window, and the borders between texts."""
+    telling = ~harmless & (in_toxic > 0)
+    surprise = in_toxic[telling] * np.log1p(odds_against) - in_ordinary[telling] * np.log1p(in_toxic[telling])
+    telling[telling] = surprise >= _LEAST_SURPRISE
+
+    toxic, ordinary = Counter(), Counter()
+    for word in np.flatnonzero(np.logical_or.reduceat(telling[sample.beginnings], sample.firsts)):
+        entries = sample.firsts[word] + np.arange(sample.sizes[word])[::-1]
+        codes, beginnings = sample.codes[entries], sample.beginnings[entries]
+        if in_toxic[beginnings[0]]:
+            toxic[codes.tobytes()] = in_toxic[beginnings[0]]
+            for cut in np.flatnonzero(harmless[beginnings])[:1]:
+                ordinary[codes[cut:].tobytes()] = in_ordinary[beginnings[cut]]
+    return _trained(toxic, size), _trained(ordinary, size)
+
+
+def _trained(words: Counter[bytes], size: int) -> bytes:
+    """Dictionary content for these words: all of them if they fit, else what Zstandard's trainer picks."""
+    if len(content := _WORD_GAP.join(words)) <= size:
+        return content
+    samples = [word + _WORD_GAP for word in words.elements()]
+    return zstandard.train_dictionary(size, samples, k=64, d=8, split_point=1.0).as_bytes()
+
+
+def _windows(data: np.ndarray, borders: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Overlapping windows over all of each text, and how many each text has: one at least."""
     counts = np.diff(borders) // _WINDOW_STEP + 1
     starts = np.repeat(borders[:-1], counts) + _WINDOW_STEP * ranges(0, counts)
     lengths = np.minimum(np.repeat(borders[1:], counts) - starts, _WINDOW_BYTES)
-    windows = sort_keys(cut_strings(data, starts, lengths, _FILLED_BYTES)).tolist()
-    return _compressed_sizes(windows, ordinary) - _compressed_sizes(windows, toxic), borders_of(counts)
+    return sort_keys(cut_strings(data, starts, lengths, _FILLED_BYTES)).tolist(), counts
 
 
-def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
+def _compressor(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
+    """A function that gives the size of each window when compressed with this dictionary."""
     # With a target length, the fast strategy stores literals as they are, so only matches count.
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_MATCH_BYTES, hash_log=17
     )
     # The match table is sized by the dictionary, so padding keeps its entries from colliding.
-    dictionary = zstandard.ZstdCompressionDict(bytes(2**15) + content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(
+        bytes(2**15) + content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT
+    )
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    return lambda windows: np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
 def _evidence(savings: np.ndarray, borders: np.ndarray, threshold: int) -> np.ndarray:
