@@ -5,7 +5,7 @@ Wilkerson and Aiken, SIGMOD 2003). That depends on the window's content alone, s
 have the same seed at the same offset and no match is lost. Neighbouring windows mostly share an
 anchor and can travel together.
 
-A *crowded* seed is one so common that its windows would swamp a task. Each of those windows
+A *crowded* seed stands in so many different texts that its windows would swamp a task. Each of those
 stands alone instead, and is routed by all of its content.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import is_among, run_heads
+from formcast.llm.arrays import is_among, mix, run_heads
 from formcast.llm.text import map_texts, window_starts
 
 NO_SEEDS = np.zeros(0, np.uint64)
@@ -52,17 +52,27 @@ def anchor_windows(
     return Anchored(first, last, np.where(alone, first, anchors[firsts]), alone)
 
 
-def crowded_seeds(docs: DataFrame, anchor_seeds: Callable[[pa.Array], np.ndarray], limit: int) -> np.ndarray:
-    """The seeds that anchor more than about `limit` groups, sorted; 8 MiB of them at most.
+def seed_contexts(seeds: np.ndarray, borders: np.ndarray, window: int, seed_length: int) -> np.ndarray:
+    """A row per group of windows, with its seed and a hash of all of its text."""
+    first, last, anchor, _ = anchor_windows(seeds, borders, window, seed_length, NO_SEEDS)
+    running = np.cumsum(mix(seeds))
+    contexts = running[last + window - seed_length] - running[first] + seeds[first]
+    return np.column_stack([seeds[anchor], contexts])
 
-    They are estimated from a sample. The list only balances the load: results are exact with any.
+
+def crowded_seeds(docs: DataFrame, contexts_of: Callable[[pa.Array], np.ndarray], limit: int) -> np.ndarray:
+    """The seeds that have more than about `limit` different `seed_contexts`, sorted; 8 MiB at most.
+
+    Copies of one text do not crowd a seed, since they are merged before they meet. The counts are
+    estimated from a sample. The list only balances the load: results are exact with any.
     """
 
-    def seeds(chunk: pa.RecordBatch) -> dict:
-        return {"seed": anchor_seeds(chunk["text"]).view(np.int64)}
+    def uses(chunk: pa.RecordBatch) -> dict:
+        return dict(zip(["seed", "context"], contexts_of(chunk["text"]).view(np.int64).T))
 
     share = min(_SIGHTINGS / limit, 1.0)
-    counts = map_texts(docs.sample(share, seed=0), seeds, "seed long").groupBy("seed").count()
+    contexts = map_texts(docs.sample(share, seed=0), uses, "seed long, context long").distinct()
+    counts = contexts.groupBy("seed").count()
     common = counts.where(F.col("count") > limit * share).orderBy(F.desc("count"), "seed")
     return np.sort(common.limit(_MOST_CROWDED_SEEDS).toArrow()["seed"].to_numpy().view(np.uint64))
 

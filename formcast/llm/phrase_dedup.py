@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.anchors import NO_SEEDS, anchor_windows, crowded_seeds
+from formcast.llm.anchors import anchor_windows, crowded_seeds, seed_contexts
 from formcast.llm.arrays import borders_of, gram_hashes, least_of_run, numbers, run_heads
 from formcast.llm.shards import per_shard, replicated, shard_count, stored
 from formcast.llm.spans import cut_spans
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shard_bytes:
     docs = identified(docs)
     stretches = candidate_stretches(docs, min_words, shard_bytes)
     passages = recurring_passages(stretches, min_words)
-    streams = replicated(passages, stretches, F.octet_length("text"), 8 * shard_bytes)
+    streams = replicated(passages, stretches, F.octet_length("text"))
     spans = stored(streams.applyInArrow(_later_occurrences, "doc_id long, start long, end long"))
     cut = cut_spans(docs, spans, bytes.split, _joined).withColumnRenamed("size", "n_words")
     return cut.withColumn("kept", F.col("kept").cast("string"))
@@ -56,12 +56,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shard_bytes:
 
 def candidate_stretches(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
     """The `text` from word `start` of a document whose windows may recur, and their `shard`."""
-    # Each use of a seed brings its shard about a window and a half of six-byte words.
-    crowded = crowded_seeds(
-        docs,
-        lambda texts: _seeded(texts, min_words, NO_SEEDS)["seed"],
-        max(shard_bytes // (9 * min_words), 1),
-    )
+    # Each context of a seed brings its shard about a window and a half of six-byte words.
+    crowded = crowded_seeds(docs, partial(_contexts, min_words), max(shard_bytes // (9 * min_words), 1))
     crowded = docs.sparkSession.sparkContext.broadcast(crowded)
 
     def seeds_of(chunk: pa.RecordBatch) -> dict:
@@ -91,6 +87,11 @@ def recurring_passages(stretches: DataFrame, min_words: int) -> DataFrame:
     return per_shard(distinct, partial(_confirmed, min_words), "shard long, passage string, first_doc long")
 
 
+def _contexts(window: int, texts: pa.Array) -> np.ndarray:
+    words, seed_words = Words(texts, NOT_SPACE), min(_SEED_WORDS, window)
+    return seed_contexts(gram_hashes(words.hashes(), seed_words), words.borders, window, seed_words)
+
+
 def _seeded(texts: pa.Array, window: int, crowded: np.ndarray) -> dict[str, np.ndarray]:
     """The `seed` of each group of windows, with its `row` and where its `first` and `last` start."""
     words, seed_words = Words(texts, NOT_SPACE), min(_SEED_WORDS, window)

@@ -1,10 +1,11 @@
 """Dealing work out in groups of bounded size, however skewed its keys are."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.sources.scratch import staged
@@ -12,15 +13,21 @@ from formcast.sources.scratch import staged
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and let Spark release the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return staged(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def shard_count(rows: DataFrame, weight: Column, per_shard: int) -> int:
@@ -34,13 +41,18 @@ def per_shard(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
     return rows.groupBy("shard").applyInArrow(lambda shard: work(shard), schema)
 
 
-def replicated(index: DataFrame, probes: DataFrame, weight: Column, per_task: int) -> PandasCogroupedOps:
+def replicated(
+    index: DataFrame, probes: DataFrame, weight: Column, per_task: float | None = None
+) -> PandasCogroupedOps:
     """Pair each `shard` of an index with its probes, in groups of about `per_task` of probe weight.
 
-    The probes of a busy shard are salted, and every salt is sent a copy of the shard. The copies
-    go from executor to executor, so the index may be of any size. `probes` is read twice.
+    By default that is twice the mean of a shard. The probes of a busier shard are salted, and every
+    salt is sent a copy of the shard. The copies go from executor to executor, so the index may be
+    of any size. `probes` is read twice.
     """
-    copies = stored(probes.groupBy("shard").agg(F.ceil(F.sum(weight) / per_task).alias("copies")))
+    loads = stored(probes.groupBy("shard").agg(F.sum(weight).alias("load")))
+    per_task = per_task or 2 * (loads.agg(F.avg("load")).first()[0] or 1)
+    copies = loads.select("shard", F.ceil(F.col("load") / per_task).alias("copies"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     one_salt = F.pmod(F.xxhash64(*probes.columns), F.col("copies"))
 

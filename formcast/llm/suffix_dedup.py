@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.anchors import NO_SEEDS, anchor_windows, crowded_seeds
+from formcast.llm.anchors import anchor_windows, crowded_seeds, seed_contexts
 from formcast.llm.arrays import borders_of, eight_bytes, least_of_run, mix, run_heads
 from formcast.llm.shards import per_shard, shard_count, stored
 from formcast.llm.spans import cut_spans
@@ -87,7 +87,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int, layout: SuffixSort) -> DataF
     exchanges = max(math.ceil(math.log(n_shards, layout.fan_out)), 1)
     fan_out = math.ceil(n_shards ** (1 / exchanges))
     dealers = [_Dealer(sampler, fan_out**exchanges, fan_out**left) for left in reversed(range(exchanges))]
-    crowded = crowded_seeds(docs, sampler.anchor_seeds, layout.run_suffixes // 2)
+    crowded = crowded_seeds(docs, sampler.contexts, layout.run_suffixes // 2)
     crowded = docs.sparkSession.sparkContext.broadcast(crowded)
 
     shares = docs.mapInArrow(partial(dealers[0].sort_and_deal, crowded, layout.run_suffixes), _SHARES)
@@ -124,11 +124,10 @@ class _Sampler:
         """The mean distance between anchors."""
         return (self.offsets + 1) / 2
 
-    def anchor_seeds(self, texts: pa.Array) -> np.ndarray:
-        found = [NO_SEEDS]
+    def contexts(self, texts: pa.Array) -> np.ndarray:
+        found = [np.zeros((0, 2), np.uint64)]
         for _, data, borders in self._slices(*utf8(texts)):
-            seeds = self._seeds(data)
-            found.append(seeds[anchor_windows(seeds, borders, self.window, self.seed_bytes, NO_SEEDS).anchor])
+            found.append(seed_contexts(self._seeds(data), borders, self.window, self.seed_bytes))
         return np.concatenate(found)
 
     def suffixes(self, chunk: pa.RecordBatch, crowded: np.ndarray) -> Iterator[_Suffixes]:
