@@ -105,7 +105,7 @@ def _items(n: int, chunk: pa.RecordBatch) -> dict:
 
 
 def _bit_filter(grams: DataFrame) -> Broadcast:
-    """A bit for the leading bits of each `gram`. At most a row per 64 bits reaches the driver."""
+    """A bit for the leading bits of each `gram`. At most a row per 64 bits is collected."""
     bits = grams.select(F.shiftrightunsigned("gram", 64 - _FILTER_BITS).alias("bit"))
     cells = bits.groupBy(F.shiftright("bit", 6).alias("cell"))
     cells = cells.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
