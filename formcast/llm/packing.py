@@ -5,6 +5,7 @@ documents are range-sorted by the Hilbert key of that point, laid end to end, an
 sequence is full. Only keys and lengths are sorted; the tokens are shuffled once.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -17,14 +18,15 @@ from tokenizers import Tokenizer
 
 from formcast.llm.arrays import binary_array, borders_of, mix, numbers, ranges
 from formcast.llm.hilbert import hilbert_keys
-from formcast.llm.shards import stored
+from formcast.llm.shards import setting, stored
 from formcast.llm.text import chunks, identified, utf8
 from formcast.llm.tokens import TokenEncoder
 
 _HASHED_FEATURES = 256
 _KEY_BITS = 60
 # Large, because the more words a chunk has, the more of them repeat.
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " curve_key long, ids binary"
@@ -50,7 +52,9 @@ def pack_documents(
         partial(_encoded, definition, end_id, id_type, dimensions),
         "doc_id long, curve_key long, doc_tokens long, ids binary",
     )
-    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+    # A task also holds a tokenizer and its words, so it is fed smaller batches than usual.
+    with setting(docs.sparkSession, _BATCH_BYTES_SETTING, str(4 * _CHUNK_BYTES)):
+        encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
     places, total = _places_on_curve(encoded.drop("ids"))
     return encoded.join(places, "row").mapInArrow(partial(_pieces, id_type, sequence_tokens, total), _PIECES)
 
@@ -82,6 +86,8 @@ def curve_keys(ids: np.ndarray, borders: np.ndarray, dimensions: int) -> np.ndar
 def _encoded(
     definition: Broadcast, end_id: int, id_type: np.dtype, dimensions: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core. A thread per core of the machine would only cost it memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = TokenEncoder(definition.value)
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
         ids, borders = encode(chunk["text"])
@@ -100,7 +106,7 @@ def _places_on_curve(lengths: DataFrame) -> tuple[DataFrame, int]:
     """The number of tokens before each `row` as its `place`, and the number of all.
 
     Ranges of the curve count for themselves, and only their totals, one per shuffle partition,
-    reach the driver. Ids are part of the order, so copies of one document can fill many ranges.
+    are collected. Ids are part of the order, so copies of one document can fill many ranges.
     """
     order = ["curve_key", "doc_id", "row"]
     ranged = stored(lengths.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
