@@ -67,6 +67,8 @@ def fit_toxicity(
     """
     texts, toxic = labelled_sample(docs, labels, bound)
     sample = _Recoded(texts)
+    # NumPy cannot reuse what Arrow has freed unless it goes back to the system.
+    pa.default_memory_pool().release_unused()
     rows = sample.without_near_copies(toxic)
     folds = [rows[fold::_FOLDS] for fold in range(_FOLDS)]
     counts = [
