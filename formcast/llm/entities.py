@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formcast.llm.names import CHARACTER_CLASSES, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from formcast.llm.names import CHARACTER_CLASSES, GENDERED_ENDINGS, GIVEN_NAMES, STREET_WORDS, TITLES
 
 
 class Kind(NamedTuple):
@@ -22,6 +22,18 @@ class Kind(NamedTuple):
 _EDGE = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}+"
+_HEX_BYTE = "[0-9A-Fa-f]{2}"
+# A full first group with a digit tells a shortened address from a scoped name such as `face::add`.
+_SHORT_IPV6 = rf"(?=[A-Fa-f]{{0,3}}\d)[0-9A-Fa-f]{{4}}:(?:{_HEX}:){{0,5}}(?::{_HEX}){{1,6}}"
+_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
+# Published formats of cloud, repository and chat keys, and of JSON Web Tokens.
+_ACCESS_KEYS = (
+    "A[KS]IA[0-9A-Z]{16}",
+    r"AIza[\w-]{35}",
+    "gh[oprsu]_[0-9A-Za-z]{36}",
+    "xox[abprs]-[0-9A-Za-z-]{20,}+",
+    r"eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+",
+)
 
 # Where several kinds match at one place, the first counts.
 KINDS = {
@@ -30,11 +42,12 @@ KINDS = {
         r"(?=[^\s\d\"']{0,255}+\d)\w(?:[\w.+/~-]|[!#$%&*@^](?=\w)){5,255}(?<=\w)[\w+/-]*+",
         lead=r"(?i:password|passwd|secret|token|(?:api|access|private)[_-]?key)[\"']? ?[:=] ?[\"']?",
     ),
-    "access_key": Kind(rf"(?:AKIA[0-9A-Z]{{16}}|ghp_[0-9A-Za-z]{{36}}){_EDGE}"),
+    "access_key": Kind(f"(?:{'|'.join(_ACCESS_KEYS)}){_EDGE}"),
     "iban": Kind(
         rf"[A-Z]{{2}}\d\d(?: ?[0-9A-Z]{{4}})(?: ?\d[0-9A-Z]{{3}}){{2,6}}(?: ?\d{{1,3}})?{_EDGE}", grouped=True
     ),
-    "ipv6": Kind(rf"(?:{_HEX}:){{7}}{_HEX}{_EDGE}"),
+    "ipv6": Kind(f"(?:(?:{_HEX}:){{7}}{_HEX}|{_SHORT_IPV6}){_EDGE}"),
+    "mac_address": Kind(f"(?:(?:{_HEX_BYTE}:){{5}}|(?:{_HEX_BYTE}-){{5}}){_HEX_BYTE}{_EDGE}"),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),
     "card": Kind(
         r"(?<!\d\.)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _EDGE, grouped=True
@@ -44,6 +57,9 @@ KINDS = {
         r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})(?!\d)",
         grouped=True,
     ),
+    "street_address": Kind(
+        rf"\d{{1,5}}+[A-Z]? (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_WORDS)}){_EDGE}"
+    ),
 }
 
 _START = r"(?<![\p{L}\p{N}])"
@@ -53,7 +69,6 @@ _NO_PLAIN_WORD = r"(?!\p{L}++[.,]?\s\p{L})(?=[\p{L}\p{N}+(])"
 STRUCTURED = f"{_START}{_NO_PLAIN_WORD}(?:{_STRUCTURED})"
 
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
 _NAME_OPENER = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{'|'.join(ALL_GIVEN_NAMES)})[ -]"
 _FULL_NAME = rf"(?:{_NAME_OPENER}){_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
 _TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}++\.?[ -]\p{Lu})"
@@ -61,10 +76,11 @@ PERSON = f"{_TWO_CAPITALS}{_START}{_FULL_NAME}{_EDGE}"
 
 
 def entity_pattern(text: Column) -> Column:
-    """The pattern for one text: all structured kinds, and each word of the names introduced in it."""
+    """The pattern for one text: all structured kinds, and each word of its names, also in capitals."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 0), " ")
     words = F.array_except(F.split(people, "[ .-]+"), F.lit(["", *TITLES]))
-    named = F.concat(F.lit(f"{STRUCTURED}|{_START}(?:"), F.array_join(words, "|"), F.lit(f"){_EDGE}"))
+    spellings = F.concat_ws("|", words, F.upper(F.array_join(words, "|")))
+    named = F.concat(F.lit(f"{STRUCTURED}|{_START}(?:"), spellings, F.lit(f"){_EDGE}"))
     return F.when(F.size(words) > 0, named).otherwise(F.lit(STRUCTURED))
 
 
@@ -73,7 +89,8 @@ def kind_of(mention: Column) -> Column:
     structured = [
         F.when(mention.rlike(f"^(?:{kind.lead}{kind.value})$"), name) for name, kind in KINDS.items()
     ]
-    return F.coalesce(*structured, F.when(mention.isin(ALL_GIVEN_NAMES), "given_name"), F.lit("surname"))
+    is_given = F.lower(mention).isin([name.lower() for name in ALL_GIVEN_NAMES])
+    return F.coalesce(*structured, F.when(is_given, "given_name"), F.lit("surname"))
 
 
 def lead_of(kind: Column, mention: Column) -> Column:
@@ -102,7 +119,7 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
         return F.when(character.rlike("[0-9A-Z+]"), surrogate.substr(used, F.lit(1))).otherwise(character)
 
     def cased(character: Column, place: Column) -> Column:
-        model = value.substr(place + 1, F.lit(1))
+        model = value.substr(F.least(place + 1, F.length(value)), F.lit(1))
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
     overflow = F.substr(surrogate, F.length(identity_of(kind, value)) + 1)
@@ -114,9 +131,9 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
 def look_alike(kind: Column, identity: Column, key: Column, seed: Column) -> Column:
     """An identity of the same kind and format, drawn by `seed`.
 
-    What says nothing of a person stays: a calling or card prefix, a country, a top-level domain.
-    Check digits are valid, a mail domain is drawn alike for all its addresses, and given names of
-    one script and gender stand for each other in a cycle that `key` chooses.
+    What says nothing of a person stays: a calling or card prefix, a country, a top-level domain,
+    the kind of a street. Check digits are valid, a mail domain is drawn alike for all its addresses,
+    and given names of one script and gender stand for each other in a cycle that `key` chooses.
     """
 
     def scrambled(kept: str, text: Column = identity, by: Column = seed) -> Column:
@@ -136,6 +153,7 @@ def look_alike(kind: Column, identity: Column, key: Column, seed: Column) -> Col
         "card": _with_luhn_check(scrambled("(.)(.*)().")),
         # Calling codes have one digit in zones 1 and 7, and at least two elsewhere.
         "phone": scrambled(r"(\+[17]|\+..|)(.*)()"),
+        "street_address": scrambled("()(.*)( .*)"),
         "given_name": _next_given_name(identity, key),
         "surname": scrambled(f"()(.+?)({'|'.join(GENDERED_ENDINGS)}|)"),
     }
@@ -170,7 +188,7 @@ def _scrambled(text: Column, seed: Column) -> Column:
 
         return _mapped(text, drawn)
 
-    is_hex = text.rlike("^[0-9A-Fa-f:]{8,}$")
+    is_hex = text.rlike("^(?=.{8}|.*::)[0-9A-Fa-f:-]+$")
     return F.when(is_hex, from_classes((CHARACTER_CLASSES[0], "abcdef"))).otherwise(
         from_classes(CHARACTER_CLASSES)
     )
@@ -193,9 +211,8 @@ def _octet(digits: Column, seed: Column, place: Column) -> Column:
 
 def _with_luhn_check(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(
-            place % 2 == 0, F.translate(digit, "0123456789", "0246813579")
-        ).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
     total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
     return F.concat(digits, F.pmod(-total, F.lit(10)))

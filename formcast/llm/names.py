@@ -12,12 +12,12 @@ GIVEN_NAMES = {
         Henry Jacques James Javier John Joseph José Juan Jürgen Klaus Louis Lucas Luis Matthew Michael
         Miguel Mohammed Nicolas Oliver Paul Pedro Peter Pierre Richard Robert Thomas William
     """.split(),
-    (
-        "Cyrillic", "female"
-    ): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    (
-        "Cyrillic", "male"
-    ): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("Cyrillic", "female"): """
+        Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
+    """.split(),
+    ("Cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей
+    """.split(),
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
@@ -25,6 +25,9 @@ GIVEN_NAMES = {
 # Forms of address that a name follows.
 TITLES = "Doña Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words that end the name of a street.
+STREET_WORDS = "Avenue Boulevard Crescent Lane Road Street Terrace".split()
+
 # Endings by which a surname shows its bearer's gender.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ová ος ου ης".split()
 
