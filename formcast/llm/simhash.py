@@ -47,6 +47,24 @@ def near_duplicate_groups(
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each of the `near_duplicate_groups` the row with the least id, with all its columns.
+
+    Of rows that share that id the one with the least text stays, a null being least; further ties
+    go by the whole row. Rows without an id go. Only ids that lose or repeat are joined, so while
+    those are few the other texts are not shuffled.
+    """
+    ids = groups.groupBy("doc_id").agg(
+        (F.count("*") > 1).alias("repeats"), (F.min("component_id") < F.col("doc_id")).alias("loses")
+    )
+    exceptions = stored(ids.where("repeats OR loses"))
+    single = docs.where(F.isnotnull("doc_id")).join(exceptions, "doc_id", "left_anti")
+    tied = docs.join(stored(exceptions.where("NOT loses")), "doc_id", "left_semi").to(docs.schema)
+    least = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+    chosen = tied.select("doc_id", F.struct("*").alias("row")).groupBy("doc_id").agg(least)
+    return single.to(docs.schema).union(chosen.select("row.*"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """`doc_id` and the 64 bits that are set in over half of the XXH64 hashes of its shingles.
 
@@ -109,9 +127,8 @@ def _selections(n_prints: int, radius: int, tree_size: int) -> list[int]:
     needed_bits = math.log2(max(8 * n_prints / tree_size, 1))
     whole = next(k for k in count(1) if _BITS * k / (radius + k) >= needed_bits)
     blocks = [sum(1 << bit for bit in range(first, _BITS, radius + whole)) for first in range(radius + whole)]
-    return np.array(
-        [sum(chosen) for chosen in combinations(blocks, whole)], np.uint64
-    ).view(np.int64).tolist()
+    masks = [sum(chosen) for chosen in combinations(blocks, whole)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _grown(members: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ import xxhash
 from formcast.llm.bk_trees import Forest, grow, hamming
 from formcast.llm.components import smallest_reachable
 from formcast.llm.shards import stored
-from formcast.llm.simhash import hamming_links, near_duplicate_groups
+from formcast.llm.simhash import hamming_links, near_duplicate_groups, one_per_group
 from tests.llm.corpora import documents, repetitive_corpus, with_odd_rows
 
 
@@ -82,3 +82,13 @@ def test_a_tree_finds_what_a_scan_finds(radius):
     searched = Forest(trees, prints, grow(trees, prints)).search(trees, prints, radius)
     near = (hamming(prints[:, None], prints) <= radius) & (trees[:, None] == trees)
     assert sorted(pair for batch in searched for pair in zip(*batch)) == list(zip(*np.nonzero(near)))
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(spark):
+    staying = [("a", 1, "A B C D"), ("a", 3, "e f g h"), ("a", 4, None), ("a", 6, "i j k l")]
+    going = [("a", 1, "a b c d"), ("a", 2, "a b c d"), ("b", 3, "e f g h"), ("a", 5, ""), ("a", None, "m")]
+    rows = [*staying, *going, staying[0], going[1]]
+    for ordered in (rows, rows[::-1]):
+        docs = spark.createDataFrame(ordered, "row string, doc_id long, text string").coalesce(2)
+        kept = one_per_group(docs, near_duplicate_groups(docs))
+        assert (kept.schema, sorted(kept.collect())) == (docs.schema, staying)
