@@ -22,7 +22,7 @@ from formcast.llm.queries import (
     tokenizer_path,
 )
 from formcast.llm.shards import stored
-from formcast.llm.simhash import near_duplicate_groups
+from formcast.llm.simhash import near_duplicate_groups, one_per_group
 from formcast.llm.surrogates import with_surrogates
 from formcast.llm.toxicity import fit_toxicity, with_toxicity
 from formcast.session import get_session
@@ -36,10 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group one row, with the least id. Wordless texts are a group; rows without an id go."""
-    groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    firsts = docs.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
-    return firsts.dropDuplicates(["doc_id"]).to(docs.schema)
+    """Of each SimHash group the row with the least id, and then the least text.
+
+    Null and wordless texts are one group. Rows without an id go.
+    """
+    return one_per_group(docs, near_duplicate_groups(docs, shingle_words=4, radius=4))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
