@@ -72,9 +72,8 @@ class _Catalogue:
         self._threshold, self._labels = threshold, [template.label for template in templates]
         self._phrases = [(words, label) for phrase, label in phrases.items() if (words := numbered(phrase))]
         self._step = 3 * max((len(numbered(template.text)) for template in templates), default=0) // 2 + 1
-        texts, keys = [paired(template.text) for template in templates], [
-            paired(template.key) for template in templates
-        ]
+        texts = [paired(template.text) for template in templates]
+        keys = [paired(template.key) for template in templates]
         self._pairs = np.array(sorted(set().union(*texts, *keys)), np.int64)
         self._templates = [np.searchsorted(self._pairs, pairs) for pairs in texts]
         self._keys = [frozenset(np.searchsorted(self._pairs, pairs).tolist()) for pairs in keys]

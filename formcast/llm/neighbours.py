@@ -113,9 +113,8 @@ class _Index:
                     if (wanted := wanted - sizes[cell]) <= 0:
                         break
                 cells = np.sort(cells).astype(np.int32)
-                first, last = self.slots[cells] // self.shard_rows, (
-                    self.slots[cells + 1] - 1
-                ) // self.shard_rows
+                first = self.slots[cells] // self.shard_rows
+                last = (self.slots[cells + 1] - 1) // self.shard_rows
                 shards, counts = np.unique(ranges(first, last - first + 1), return_counts=True)
                 asked = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
                 yield asked.append_column(
@@ -135,10 +134,9 @@ class _Index:
         return entries.nearest(probes, map(rows_in, probes["cells"]), self.k)
 
     def brute_force(self, queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_rows = [slice(None)] * len(queries)
         for batch in batches:
-            yield from _Entries(batch, self.length).nearest(
-                queries, [slice(None)] * len(queries), self.k
-            ).to_batches()
+            yield from _Entries(batch, self.length).nearest(queries, all_rows, self.k).to_batches()
 
 
 class _Entries:

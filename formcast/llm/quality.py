@@ -73,9 +73,8 @@ def word_vectors(docs: DataFrame, n_words: int = 2**14, dimensions: int = 48) ->
     total = F.array(*[F.sum(F.col("context")[axis]) for axis in range(dimensions)])
     found = sums.groupBy("word").agg(total.alias("context")).toArrow()
     vectors = np.zeros((n_words, dimensions))
-    vectors[
-        found["word"].to_numpy()
-    ] = found["context"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    contexts = found["context"].combine_chunks().flatten().to_numpy()
+    vectors[found["word"].to_numpy()] = contexts.reshape(-1, dimensions)
     # All words keep company with the most common ones. What sets a word apart is the rest.
     common = _unit(vectors.sum(axis=0))
     return _unit(vectors - np.outer(vectors @ common, common)).astype(np.float32)
