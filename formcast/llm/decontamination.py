@@ -1,32 +1,38 @@
 """Finding benchmark items, verbatim or edited, in training documents.
 
-1. One scan counts the documents that have each word n-gram of the benchmark.
-2. An item's seeds are its n-grams without the most common ones. Rarity is judged within the item,
-   so that one which has leaked into millions of documents still has seeds.
-3. A second scan cuts out the passages around seeds, which are joined to their items by seed.
-4. Smith-Waterman alignment scores each pair.
-
-Both scans look n-grams up in a bit filter of fixed size, so the benchmark may be of any size and
-the corpus is never shuffled. What the filter lets through wrongly drops out in the join.
+An alignment earns 2 points for its first match. Each later match adds 2 if it follows the one before
+at once in both texts, 1 if at most one word lies between them in either, and otherwise nothing or
+less. So the pairs of words, one or two apart, that a passage shares with an item bound its points.
+
+1. An item's seeds are its rarer pairs. The others count as found everywhere, and are too few to
+   pass on their own, so the choice of seeds changes the work but never the score.
+2. A scan cuts out the passages in which an item's seeds could earn the rest of the points.
+3. Smith-Waterman alignment scores each of them, as if every document were aligned with every item.
+
+The benchmark is broadcast in parts of bounded size, with one scan for each, so it may be of any size
+and the corpus is never shuffled.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.alignment import MATCH, align
-from formcast.llm.arrays import borders_of, list_array, ranges
+from formcast.llm.alignment import GAP, MATCH, align
+from formcast.llm.arrays import borders_of, list_array, mix, numbers, ranges, run_heads
 from formcast.llm.shards import stored
 from formcast.llm.spans import merge_overlaps
-from formcast.llm.text import ALPHANUMERIC, Words, folded, identified, map_texts, word_grams
+from formcast.llm.text import ALPHANUMERIC, Words, folded, identified, map_texts, window_starts
 
-# The filter has 2 ** this bits: 16 MiB.
-_FILTER_BITS = 27
+_WORDS_PER_PART = 2**18
+_SLOTS_PER_SEED = 8
+# The most that a match adds, by its distance from the match before.
+_GAINS = {1: MATCH, 2: MATCH + GAP}
 _ALIGNED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -42,126 +48,127 @@ def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.5,
-    seed_words: int = 3,
-    common_share: float = 0.2,
+    min_words: int = 3,
 ) -> DataFrame:
     """The best alignment of each document with each item that it holds a copy of.
 
-    Gives `doc_id`, `item_id`, the document's words from `start` to `end`, and a `score` of at least
-    `threshold`: 1 for a whole copy, a half for half of it or for a copy with a third of its words
-    changed. Case and punctuation are ignored. A copy is sure to be aligned if it keeps more than
-    `common_share` of the item's n-grams.
+    Gives `doc_id`, `item_id`, the document's words from `start` to `end`, and a `score`: 1 for a
+    whole copy, a half for half of it or for a copy with a third of its words changed. Every copy
+    with a score of at least `threshold` is found.
 
-    Null texts, and items shorter than `seed_words`, match nothing. Rows without an id are left out,
+    Case and punctuation are ignored, and what earns no more than a single word is no copy. Null
+    texts, and items shorter than `min_words`, match nothing. Rows without an id are left out,
     repeated rows count once, equal scores go to the earlier start, and an empty table on either
     side gives an empty one.
     """
-    items = map_texts(
-        identified(benchmark, "item_id").distinct(),
-        partial(_items, seed_words),
-        "item_id long, item array<long>, grams array<long>",
-    )
-    items = stored(items)
-    grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
-    docs = identified(docs)
-
-    counts = map_texts(docs, partial(_gram_counts, _bit_filter(grams), seed_words), "gram long, n_docs long")
-    counts = stored(counts.groupBy("gram").agg(F.sum("n_docs").alias("n_docs")))
-    commonest_first = Window.partitionBy("item_id").orderBy(F.desc_nulls_last("n_docs"), "gram")
-    ranked = grams.join(counts, "gram", "left").withColumn("share", F.cume_dist().over(commonest_first))
-    seeds = stored(
-        ranked.where((F.col("share") > common_share) & F.isnotnull("n_docs")).select("gram", "item_id")
-    )
-
-    # Gaps cost half of what a match earns, so no alignment that passes is longer than this.
-    reach = int((3 - 2 * threshold) * (items.agg(F.max(F.size("item"))).first()[0] or 0))
-    passages = map_texts(
-        docs,
-        partial(_passages, _bit_filter(seeds), seed_words, reach),
-        "doc_id long, first long, passage array<long>, grams array<long>",
-    )
-    passages = stored(passages)
-    pairs = passages.select("doc_id", "first", F.explode(F.array_distinct("grams")).alias("gram"))
-    pairs = pairs.join(seeds, "gram").drop("gram").distinct()
-    pairs = pairs.join(passages.drop("grams"), ["doc_id", "first"]).join(items.drop("grams"), "item_id")
-    aligned = pairs.mapInArrow(
-        partial(_aligned, threshold), "doc_id long, item_id long, score double, start long, end long"
-    )
+    items = map_texts(identified(benchmark, "item_id").distinct(), _items, "item_id long, item array<long>")
+    items = stored(items.where(F.size("item") >= max(min_words, 2)))
+    n_parts = math.ceil((items.agg(F.sum(F.size("item"))).first()[0] or 1) / _WORDS_PER_PART)
+
+    def aligned_with(part: int) -> DataFrame:
+        some = items.where(F.pmod(F.xxhash64("item_id", "item"), n_parts) == part).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(_index(some, threshold))
+        schema = "doc_id long, item_id long, score double, start long, end long"
+        found = stored(map_texts(identified(docs), partial(_aligned, index), schema))
+        index.destroy()
+        return found
+
+    aligned = reduce(lambda found, more: found.union(more), map(aligned_with, range(n_parts)))
     best = F.min(F.struct(-F.col("score"), "start", "end", "score")).alias("best")
     return aligned.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.score", "best.start", "best.end"
     )
 
 
-def _items(n: int, chunk: pa.RecordBatch) -> dict:
+def _items(chunk: pa.RecordBatch) -> dict:
     words = Words(folded(chunk["text"]), ALPHANUMERIC)
-    hashes = words.hashes()
-    places, grams = word_grams(hashes, words.borders, n)
-    return {
-        "item_id": chunk["item_id"],
-        "item": list_array(words.borders, hashes.view(np.int64)),
-        "grams": list_array(np.searchsorted(places, words.borders), grams.view(np.int64)),
-    }
-
-
-def _bit_filter(grams: DataFrame) -> Broadcast:
-    """A bit for the leading bits of each `gram`. At most a row per 64 bits is collected."""
-    bits = grams.select(F.shiftrightunsigned("gram", 64 - _FILTER_BITS).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell"))
-    cells = cells.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
-    table = np.zeros(2 ** (_FILTER_BITS - 6), np.uint64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return grams.sparkSession.sparkContext.broadcast(table)
-
-
-class _Hits:
-    """The n-grams of a chunk of texts that pass a bit filter: their `grams`, `rows` and `places`."""
-
-    def __init__(self, texts: pa.Array, bit_filter: Broadcast, n: int):
-        self.words = Words(folded(texts), ALPHANUMERIC)
-        self.hashes = self.words.hashes()
-        places, grams = word_grams(self.hashes, self.words.borders, n)
-        bits = grams >> 64 - _FILTER_BITS
-        passed = np.flatnonzero(bit_filter.value[(bits >> 6).view(np.int64)] >> (bits & 63) & 1)
-        self.grams = grams[passed].view(np.int64)
-        self.rows, self.places = self.words.locate(places[passed])
-
-
-def _gram_counts(bit_filter: Broadcast, n: int, chunk: pa.RecordBatch) -> dict:
-    hits = _Hits(chunk["text"], bit_filter, n)
-    found = pa.table({"gram": hits.grams, "row": hits.rows}).group_by("gram", use_threads=False)
-    found = found.aggregate([("row", "count_distinct")])
-    return {"gram": found["gram"].to_numpy(), "n_docs": found["row_count_distinct"].to_numpy()}
-
-
-def _passages(bit_filter: Broadcast, n: int, reach: int, chunk: pa.RecordBatch) -> dict:
-    """The words within `reach` of seeds, as passages that do not overlap, each with its seeds."""
-    hits = _Hits(chunk["text"], bit_filter, n)
-    borders = hits.words.borders
-    ends = np.minimum(hits.places + reach, np.diff(borders)[hits.rows])
-    rows, starts, ends = merge_overlaps(hits.rows, np.maximum(hits.places - reach, 0), ends)
-    firsts = borders[rows] + starts
-    first_hits = np.searchsorted(borders[hits.rows] + hits.places, [*firsts, borders[-1]])
+    return {"item_id": chunk["item_id"], "item": list_array(words.borders, words.hashes().view(np.int64))}
+
+
+def _index(items: pa.Table, threshold: float) -> dict[str, np.ndarray]:
+    """The words of some items, the points that each needs, and a hash table of their seeds."""
+    (ids,), lists = numbers(items, "item_id"), items["item"].combine_chunks()
+    words, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+    borders = borders_of(sizes)
+    needed = np.floor(threshold * MATCH * sizes).astype(np.int64)
+    needed += needed / (MATCH * sizes) < threshold
+    needed = np.maximum(needed, MATCH + 1)
+
+    firsts = [window_starts(borders, distance + 1) for distance in _GAINS]
+    distances, gains = np.repeat(list(_GAINS.items()), list(map(len, firsts)), axis=0).T
+    firsts = np.concatenate(firsts)
+    owners = np.searchsorted(borders, firsts, side="right") - 1
+    _, kinds, counts = np.unique(words, return_inverse=True, return_counts=True)
+    commonest_first = np.lexsort([-counts[kinds[firsts]] * counts[kinds[firsts + distances]], owners])
+    firsts, distances, gains, owners = np.stack([firsts, distances, gains, owners])[:, commonest_first]
+
+    # The commonest pairs of an item are granted, up to half of what its pairs have to earn.
+    totals = borders_of(gains)
+    granted = totals[1:] - totals[np.searchsorted(owners, owners)] <= (needed[owners] - MATCH) // 2
+    credit = np.bincount(owners[granted], gains[granted], len(ids)).astype(np.int64)
+    seeds = np.flatnonzero(~granted)
+    n_slots = 2 ** (_SLOTS_PER_SEED * len(seeds)).bit_length()
+    slots = _slots(mix(words[firsts[seeds]]), words[(firsts + distances)[seeds]], n_slots)
+    seeds = seeds[np.argsort(slots)]
     return {
-        "doc_id": chunk["doc_id"].take(rows),
-        "first": starts,
-        "passage": list_array(
-            borders_of(ends - starts), hits.hashes[ranges(firsts, ends - starts)].view(np.int64)
-        ),
-        "grams": list_array(first_hits, hits.grams),
+        "ids": ids,
+        "words": words,
+        "borders": borders,
+        "needed": needed,
+        "needed_from_seeds": needed - MATCH - credit,
+        # Each word that matches nothing costs a point, so no alignment that passes is longer than this.
+        "reach": (MATCH + 1) * sizes - needed,
+        "slot_borders": borders_of(np.bincount(slots, minlength=n_slots)).astype(np.int32),
+        "owners": owners[seeds],
+        "gains": gains[seeds],
     }
 
 
-def _aligned(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for row, pair in enumerate(batch.select(["doc_id", "item_id", "first"]).to_pylist()):
-            item, passage = (batch[name][row].values.to_numpy() for name in ("item", "passage"))
-            if np.isin(item, passage).mean() < threshold:
-                continue
-            points, start, end = align(item, passage)
-            if (score := points / (MATCH * len(item))) >= threshold:
-                found.append(
-                    pair | {"score": score, "start": pair["first"] + start, "end": pair["first"] + end}
-                )
-        yield pa.RecordBatch.from_pylist(found, _ALIGNED)
+def _slots(mixed_firsts: np.ndarray, seconds: np.ndarray, n_slots: int) -> np.ndarray:
+    """Where pairs of words belong in the table. Pairs that share a slot only loosen the bound."""
+    return (mixed_firsts + seconds).view(np.int64) & (n_slots - 1)
+
+
+def _hits(index: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where seeds start, as sorted `item * len(hashes) + place`, and the most that each can add."""
+    borders, mixed, found = index["slot_borders"], mix(hashes), []
+    for distance, gain in _GAINS.items():
+        slots = _slots(mixed[:-distance], hashes[distance:], len(borders) - 1)
+        counts = borders[slots + 1] - borders[slots]
+        places = np.flatnonzero(counts)
+        seeds = ranges(borders[slots[places]], counts[places])
+        hits = index["owners"][seeds] * len(hashes) + np.repeat(places, counts[places])
+        found.append(hits * MATCH + MATCH - np.minimum(index["gains"][seeds], gain))
+    hits, shortfalls = np.divmod(np.sort(np.concatenate(found)), MATCH)
+    best = run_heads(hits)
+    return hits[best], MATCH - shortfalls[best]
+
+
+def _passages(index: dict, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """The text, item, start and end of each stretch that has enough seeds to hold a copy."""
+    hits, gains = _hits(index, hashes)
+    items, places = np.divmod(hits, max(len(hashes), 1))
+    totals = borders_of(gains)
+    within_reach = totals[np.searchsorted(hits, hits + index["reach"][items])] - totals[:-1]
+    enough = within_reach >= index["needed_from_seeds"][items]
+    items, (rows, starts) = items[enough], words.locate(places[enough])
+    ends = np.minimum(starts + index["reach"][items], np.diff(words.borders)[rows])
+    starts = np.maximum(starts - index["reach"][items], 0)
+    for pair, start, end in zip(*merge_overlaps(items * len(words.borders) + rows, starts, ends)):
+        item, row = divmod(int(pair), len(words.borders))
+        yield row, item, int(start), int(end)
+
+
+def _aligned(part: Broadcast, chunk: pa.RecordBatch) -> dict:
+    index, words = part.value, Words(folded(chunk["text"]), ALPHANUMERIC)
+    hashes, found = words.hashes(), []
+    for row, number, first, last in _passages(index, words, hashes):
+        item, needed = index["words"][slice(*index["borders"][number : number + 2])], index["needed"][number]
+        passage = hashes[words.borders[row] :][first:last]
+        if MATCH * np.isin(item, passage).sum() < needed:
+            continue
+        points, start, end = align(item, passage)
+        if points >= needed:
+            ids = chunk["doc_id"][row].as_py(), index["ids"][number]
+            found.append((*ids, points / (MATCH * len(item)), first + start, first + end))
+    return {field.name: pa.array([row[at] for row in found], field.type) for at, field in enumerate(_ALIGNED)}

@@ -12,7 +12,6 @@ from formcast.llm.arrays import (
     binary_array,
     borders_of,
     eight_bytes,
-    gram_hashes,
     mix,
     ranges,
     run_heads,
@@ -124,9 +123,3 @@ class Words:
 def window_starts(borders: np.ndarray, width: int) -> np.ndarray:
     """The places from which `width` items follow without crossing a border."""
     return ranges(borders[:-1], np.maximum(np.diff(borders) - width + 1, 0))
-
-
-def word_grams(hashes: np.ndarray, borders: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place and the hash of every run of `n` words within one text."""
-    places = window_starts(borders, n)
-    return places, gram_hashes(hashes, n)[places]

@@ -4,9 +4,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from formcast.llm import decontamination
 from formcast.llm.alignment import align
 from formcast.llm.decontamination import benchmark_matches
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
@@ -76,3 +78,45 @@ def test_empty_tables_match_nothing(spark):
     some = [(1, "a few words here")]
     assert benchmark_matches(documents(spark, []), documents(spark, some, "item_id")).count() == 0
     assert benchmark_matches(documents(spark, some), documents(spark, [], "item_id")).count() == 0
+
+
+def every_score(rows, items):
+    return [
+        (doc_id, item_id, plain_score(words_of(item), words_of(text)) / (2 * len(words_of(item))))
+        for doc_id, text in rows
+        for item_id, item in items
+    ]
+
+
+def test_heavily_edited_copies_are_found_whichever_words_they_keep(spark):
+    # The items and their corrupted copies are made up for the test.
+    rng = random.Random(8)
+    items = [(item_id, prose(rng, size)) for item_id, size in enumerate([14, 20, 23, 26])]
+    texts = []
+    for _, item in items:
+        kept = item.split()
+        texts += [edited(rng, item, round(len(kept) * rng.uniform(0.33, 0.4))) for _ in range(15)]
+        texts.append(" ".join("x" if place % 3 == 2 else word for place, word in enumerate(kept)))
+        texts.append(" ".join("x" if place and place % 3 == 0 else word for place, word in enumerate(kept)))
+        texts.append(" ".join(word for place, word in enumerate(kept) if place % 3 != 2))
+        texts.append(" x ".join(kept))
+    rows = [(doc_id, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for doc_id, text in enumerate(texts)]
+
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, "item_id")).collect()
+
+    expected = [match for match in every_score(rows, items) if match[2] >= 0.5]
+    assert len(found) == len(expected) > len(rows) / 3
+    assert sorted(row[:3] for row in found) == expected
+
+
+@pytest.mark.parametrize("threshold", [0.35, 0.5, 0.7])
+def test_a_benchmark_in_several_parts_and_of_common_words_loses_no_match(spark, monkeypatch, threshold):
+    monkeypatch.setattr(decontamination, "_WORDS_PER_PART", 100)
+    rng = random.Random(3)
+    items = [(size, " ".join(rng.choices("abcdef", k=size))) for size in range(3, 19)]
+    rows = [(doc_id, " ".join(rng.choices("abcdefg", k=rng.randrange(80)))) for doc_id in range(150)]
+
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, "item_id"), threshold)
+
+    expected = [match for match in every_score(rows, items) if match[2] >= threshold]
+    assert sorted(row[:3] for row in found.collect()) == expected
