@@ -49,12 +49,14 @@ def benchmark_matches(
     benchmark: DataFrame,
     threshold: float = 0.5,
     min_words: int = 3,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """The best alignment of each document with each item that it holds a copy of.
 
     Gives `doc_id`, `item_id`, the document's words from `start` to `end`, and a `score`: 1 for a
     whole copy, a half for half of it or for a copy with a third of its words changed. Every copy
-    with a score of at least `threshold` is found.
+    with a score of at least `threshold` is found. So is every excerpt that earns the points of
+    `excerpt_words` matching words in a row, however low its score is against a long item.
 
     Case and punctuation are ignored, and what earns no more than a single word is no copy. Null
     texts, and items shorter than `min_words`, match nothing. Rows without an id are left out,
@@ -67,7 +69,7 @@ def benchmark_matches(
 
     def aligned_with(part: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "item"), n_parts) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(some, threshold))
+        index = docs.sparkSession.sparkContext.broadcast(_index(some, threshold, excerpt_words))
         schema = "doc_id long, item_id long, score double, start long, end long"
         found = stored(map_texts(identified(docs), partial(_aligned, index), schema))
         index.destroy()
@@ -85,14 +87,14 @@ def _items(chunk: pa.RecordBatch) -> dict:
     return {"item_id": chunk["item_id"], "item": list_array(words.borders, words.hashes().view(np.int64))}
 
 
-def _index(items: pa.Table, threshold: float) -> dict[str, np.ndarray]:
+def _index(items: pa.Table, threshold: float, excerpt_words: int) -> dict[str, np.ndarray]:
     """The words of some items, the points that each needs, and a hash table of their seeds."""
     (ids,), lists = numbers(items, "item_id"), items["item"].combine_chunks()
     words, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
     borders = borders_of(sizes)
     needed = np.floor(threshold * MATCH * sizes).astype(np.int64)
     needed += needed / (MATCH * sizes) < threshold
-    needed = np.maximum(needed, MATCH + 1)
+    needed = np.maximum(np.minimum(needed, MATCH * excerpt_words), MATCH + 1)
 
     firsts = [window_starts(borders, distance + 1) for distance in _GAINS]
     distances, gains = np.repeat(list(_GAINS.items()), list(map(len, firsts)), axis=0).T

@@ -120,3 +120,37 @@ def test_a_benchmark_in_several_parts_and_of_common_words_loses_no_match(spark,
 
     expected = [match for match in every_score(rows, items) if match[2] >= threshold]
     assert sorted(row[:3] for row in found.collect()) == expected
+
+
+def test_a_long_excerpt_counts_however_long_its_item_is(spark):
+    # The items and their excerpts, one of them corrupted, are made up for the test.
+    rng = random.Random(9)
+    short, long = ([f"{letter}{place}" for place in range(size)] for letter, size in [("s", 59), ("l", 400)])
+    excerpts = [short[10:39], short[:13], long[-13:], long[50:240], [*long[:7], "x", *long[8:15]], short[:12]]
+    rows = [(doc_id, f"{prose(rng, 20)} {' '.join(text)} end") for doc_id, text in enumerate(excerpts)]
+    items = [(0, " ".join(short)), (1, " ".join(long))]
+
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, "item_id")).collect()
+
+    assert sorted(found) == [
+        (0, 0, 29 / 59, 20, 49),
+        (1, 0, 13 / 59, 20, 33),
+        (2, 1, 13 / 400, 20, 33),
+        (3, 1, 190 / 400, 20, 210),
+        (4, 1, 27 / 800, 20, 35),
+    ]
+
+
+def test_edited_copies_of_long_items_count_from_the_points_of_an_excerpt(spark):
+    # The items and their corrupted copies are made up for the test.
+    rng = random.Random(10)
+    items = [(size, prose(rng, size)) for size in (40, 59)]
+    texts = [edited(rng, item, size * percent // 100) for size, item in items for percent in range(33, 65)]
+    rows = [(doc_id, f"{prose(rng, 200)} {text} {prose(rng, 200)}") for doc_id, text in enumerate(texts)]
+
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, "item_id")).collect()
+
+    scores = every_score(rows, items)
+    expected = [(doc_id, size, score) for doc_id, size, score in scores if score >= 13 / size]
+    assert sorted(row[:3] for row in found) == expected
+    assert len(rows) / 3 < len(found) < len(rows)
