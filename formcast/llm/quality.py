@@ -4,8 +4,8 @@ Every word has a fixed, sparse, random index vector, and its word vector is the
 vectors of its neighbours throughout the corpus (Sahlgren, 2005). A document pools the vectors of
 all its words. A two-layer network scores the pooled vector, and a temperature makes that a chance.
 
-Runs of punctuation count as words, and words are hashed to a fixed number of rows, so the table of
-vectors has the same size for any corpus.
+Runs of punctuation count as words, and words are hashed to `n_words` rows, so the table of vectors
+has the same size for any corpus. Words that share a row share a vector.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from formcast.llm.arrays import list_array, mix
 from formcast.llm.learning import SampleBound, labelled_sample
 from formcast.llm.network import Network, fit_network
+from formcast.llm.shards import stored
 from formcast.llm.text import (
     ALPHANUMERIC,
     NOT_SPACE,
@@ -31,6 +32,7 @@ from formcast.llm.text import (
 )
 
 _PUNCTUATION = bytes(visible and not letter for visible, letter in zip(NOT_SPACE, ALPHANUMERIC))
+_WORD_ROWS = 2**18
 _WORDS_AT_ONCE = 2**14
 _ECHO_LAGS = (1, 2)
 _ECHO_COSINE = 0.95
@@ -44,12 +46,15 @@ class QualityModel:
     network: Network
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), n_words: int = _WORD_ROWS
+) -> QualityModel:
     """Learn word vectors from all documents, and the network from a sample of those with a `label`.
 
-    Label 1 is good text. Without any label, every score is a half.
+    Label 1 is good text. Without any label, every score is a half. A greater `n_words` keeps more
+    words apart, for 192 bytes a row in the model and about twice that in a task that learns it.
     """
-    vectors = word_vectors(docs)
+    vectors = word_vectors(docs, n_words)
     texts, good = labelled_sample(docs, labels, bound)
     features = [pooled(vectors, texts[rows]) for rows in chunks(texts) or [slice(0)]]
     return QualityModel(vectors, fit_network(np.vstack(features), good))
@@ -65,19 +70,26 @@ def with_quality(docs: DataFrame, model: QualityModel, column: str = "quality")
     return docs.withColumn(column, score_texts(lambda texts: network(pooled(vectors.value, texts))))
 
 
-def word_vectors(docs: DataFrame, n_words: int = 2**14, dimensions: int = 48) -> np.ndarray:
+def word_vectors(docs: DataFrame, n_words: int = _WORD_ROWS, dimensions: int = 48) -> np.ndarray:
     """A unit vector for each hashed word, from the words right before and after it in all texts."""
     sums = docs.select(whole_text()).mapInArrow(
         partial(_context_sums, n_words, dimensions), "word long, context array<long>"
     )
     total = F.array(*[F.sum(F.col("context")[axis]) for axis in range(dimensions)])
-    found = sums.groupBy("word").agg(total.alias("context")).toArrow()
-    vectors = np.zeros((n_words, dimensions))
-    contexts = found["context"].combine_chunks().flatten().to_numpy()
-    vectors[found["word"].to_numpy()] = contexts.reshape(-1, dimensions)
+    totals = stored(sums.groupBy("word").agg(total.alias("context")))
+    vectors, common = np.zeros((n_words, dimensions), np.float32), np.zeros(dimensions)
+    # Part by part, so that the table is never held twice.
+    firsts = range(0, n_words, _WORDS_AT_ONCE)
+    for first in firsts:
+        found = totals.where(F.col("word").between(first, first + _WORDS_AT_ONCE - 1)).toArrow()
+        contexts = found["context"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        vectors[found["word"].to_numpy()] = contexts
+        common += contexts.sum(axis=0)
     # All words keep company with the most common ones. What sets a word apart is the rest.
-    common = _unit(vectors.sum(axis=0))
-    return _unit(vectors - np.outer(vectors @ common, common)).astype(np.float32)
+    common = _unit(common)
+    for part in np.split(vectors, firsts[1:]):
+        part[:] = _unit(part - np.outer(part @ common, common))
+    return vectors
 
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -121,10 +133,11 @@ def _context_sums(
             np.add.at(sums, word * dimensions + plus[neighbour], 1)
             np.add.at(sums, word * dimensions + minus[neighbour], -1)
     sums = sums.reshape(n_words, dimensions)
-    seen = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch(
-        {"word": seen, "context": list_array(np.arange(len(seen) + 1) * dimensions, sums[seen].ravel())}
-    )
+    for first in range(0, n_words, _WORDS_AT_ONCE):
+        seen = first + np.flatnonzero(sums[first : first + _WORDS_AT_ONCE].any(axis=1))
+        yield pa.record_batch(
+            {"word": seen, "context": list_array(np.arange(len(seen) + 1) * dimensions, sums[seen].ravel())}
+        )
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -68,6 +68,13 @@ def test_without_labels_every_chance_is_a_half(spark, name):
     ] == [0.5, 0.5]
 
 
+def test_a_large_vocabulary_is_spread_over_as_many_vectors_as_asked(spark):
+    rows = [(doc_id, " ".join(f"w{doc_id}x{place}" for place in range(500))) for doc_id in range(100)]
+    docs, labels = documents(spark, rows), labelled(spark, [])
+    assert fit_quality(docs, labels).vectors.any(axis=1).sum() > 45_000
+    assert fit_quality(docs, labels, n_words=20_000).vectors.shape == (20_000, 48)
+
+
 def test_a_small_dictionary_is_trained_from_more_words_than_fit(spark):
     rng = random.Random(6)
     rows = [
