@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Struc
 from formcast.functions.ordering import descending
 from formcast.functions.parsing import or_zero, parse_date
 from formcast.operators import appearances
-from formcast.operators.keyed import join_by_key, top_k, with_totals
+from formcast.operators.keyed import as_lookup, join_by_key, top_k, with_totals
 from formcast.operators.ordered import OrderedGroups
 from formcast.rules import (
     OPPONENT_FORM,
@@ -59,7 +59,8 @@ def pairing_form(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """
     accounts = checkpointed(_accounts(logs, rules).dropna(subset="date").distinct())
     form = staged(_team_form(_played(accounts)).select("date", "team", "match_no", *TEAM_FORM))
-    form = with_totals(form, ["team", "date"], first_no=F.min("match_no"), accounts=F.count("*"))
+    # Its files are small enough to pass for a broadcast long after its rows have outgrown the driver.
+    form = with_totals(form.hint("merge"), ["team", "date"], first_no=F.min("match_no"), accounts=F.count("*"))
     form = form.withColumn("earlier", F.col("match_no") - F.col("first_no")).drop("match_no", "first_no")
     own = form.withColumnRenamed("earlier", "own_earlier").drop("accounts")
     copy_no = (
@@ -78,9 +79,9 @@ def fixture_context(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     """The scored logs with the form of both teams, and the `copy_no` of rows that it multiplies.
 
     The two sides are paired at the grain of matches, so the logs themselves are joined once.
-    The pairs are stored first; Spark broadcasts them if their actual size allows.
+    The pairs are stored first, and broadcast only if their size in memory allows.
     """
-    pairs = staged(pairing_form(logs, rules))
+    pairs = as_lookup(staged(pairing_form(logs, rules)))
     return join_by_key(appearances.scored(logs, rules), pairs, PAIRING, "left").fillna(1, "copy_no")
 
 

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Session setting: a lookup table whose rows hold more bytes than this is never broadcast.
+LOOKUP_BYTES_SETTING = "spark.formcast.maxBroadcastLookupBytes"
+_LOOKUP_BYTES = 10 * 2**20
+_FIELD_BYTES = 8
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
@@ -42,6 +47,20 @@ def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """A stored table as the smaller side of a join, which is shuffled unless it is small in memory.
+
+    Left to itself, Spark goes by the size of the files. Repetitive rows take some thirty times that
+    once they are read, and a broadcast gathers all of them on the driver.
+    """
+    limit = int(stored.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_LOOKUP_BYTES)))
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(stored.columns)))
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    # Unlike a merge join, a hash join does not sort the larger side.
+    return stored if size <= limit else stored.hint("shuffle_hash")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in a task.
 
