@@ -46,6 +46,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "approx_feature_quantiles",
         "boosting_curve",
         "candidate_funnel",
+        "feature_importance",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
