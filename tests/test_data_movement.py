@@ -47,6 +47,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "boosting_curve",
         "candidate_funnel",
         "feature_importance",
+        "feature_profile",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
