@@ -50,6 +50,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "feature_profile",
         "filter_eligible",
         "segment_counts",
+        "semi_join_active",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
