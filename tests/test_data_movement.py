@@ -51,6 +51,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "filter_eligible",
         "segment_counts",
         "semi_join_active",
+        "player_state_snapshots",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
