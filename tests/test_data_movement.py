@@ -55,6 +55,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "prediction_candidates",
         "prepare_features",
         "fixture_context",
+        "season_backtest",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
