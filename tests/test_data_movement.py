@@ -59,6 +59,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "form_baseline_error",
         "form_pick_backtest",
         "form_top_five",
+        "group_split",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
