@@ -62,6 +62,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "group_split",
         "holdout_predictions",
         "join_next_fixture",
+        "join_next_opponent",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
