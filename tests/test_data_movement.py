@@ -65,6 +65,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "join_next_opponent",
         "latest_player_state",
         "latest_team_strength",
+        "training_rows",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
