@@ -66,6 +66,7 @@ def steps(spark, monkeypatch) -> list[DataFrame]:
         "latest_player_state",
         "latest_team_strength",
         "training_rows",
+        "batch_predict",
     ],
 )
 def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_dir, steps, name):
