@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions import links, parsing
 from formcast.operators.form import league_reports
+from formcast.operators.keyed import with_totals
+from formcast.operators.sieve import split_repeats
 from formcast.rules import STANDARD_RULES, Rules
 from formcast.schemas import LOG_KEY, STAT_COLUMNS
 
@@ -27,12 +29,14 @@ def faulty_rows(logs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         "unknown_position": ~F.col("position").isin(*chain(*rules.position_groups.values())),
     }
     found = F.concat_ws(" ", *[F.when(failed, name) for name, failed in checks.items()])
-    latest = logs.groupBy(*LOG_KEY).agg(F.max("ingest_seq").alias("latest_seq")).select("latest_seq")
-    superseded = F.isnull("latest_seq")
+    rivals, alone = split_repeats(logs, LOG_KEY)
+    arrival = F.col("ingest_seq")
+    superseded = arrival.isNull() | (arrival < F.col("latest_seq"))
     faults = F.split(F.trim(F.concat_ws(" ", "found", F.when(superseded, "superseded"))), " ")
     return (
-        logs.withColumn("found", found)
-        .join(latest, F.col("ingest_seq") == F.col("latest_seq"), "left")
+        alone.withColumn("latest_seq", arrival)
+        .union(with_totals(rivals, LOG_KEY, latest_seq=F.max(arrival)))
+        .withColumn("found", found)
         .where(superseded | (F.col("found") != ""))
         .select(*logs.columns, faults.alias("faults"))
     )

@@ -21,6 +21,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def log_rows_shuffled(steps: list[DataFrame]) -> float:
+    """Run the steps, and count the rows that cross a shuffle with their statistics."""
+    total = 0
+    for step in steps:
+        step.toArrow()
+        plan = plan_of(step)
+        sizes = dict(re.findall(r"ShuffleQueryStage \((\d+)\), Statistics\(.*rowCount=([0-9.E+]+)", plan))
+        wide = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput .*gk_saves#", plan)
+        total += sum(float(sizes[stage]) for stage in wide)
+    return total
+
+
 @pytest.fixture
 def steps(spark, monkeypatch) -> list[DataFrame]:
     """All that is written as Parquet or checkpointed during the test."""
@@ -78,3 +90,10 @@ def test_small_files_do_not_get_the_form_of_all_matches_broadcast(spark, messy_d
     assert not re.findall(r"BroadcastExchange\nInput .*\b(?:_right_)?date#.*", plans)
     if has_statement(name):
         assert_matches_statement(result, messy_dir, name)
+
+
+def test_faults_are_found_without_moving_every_row(spark, larger_dir, steps):
+    n_rows = QUERIES["typed_logs"](spark, larger_dir).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_statement(QUERIES["log_faults"](spark, larger_dir), larger_dir, "log_faults")
+        assert 0 < log_rows_shuffled(steps) < n_rows / 4
