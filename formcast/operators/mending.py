@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.parsing import parse_date
-from formcast.operators.keyed import first_per_key, join_by_key
+from formcast.operators.keyed import as_lookup, join_by_key
 from formcast.operators.quality import with_restored_ids
+from formcast.operators.sieve import split_listed, split_repeats, without_repeats
 from formcast.operators.teams import name_aliases
 from formcast.schemas import LOG_COLUMNS, LOG_KEY
 from formcast.sources.scratch import staged
 
 _SIDE = ["match_id", "team"]
 _VOTED = ["date", "opponent", "venue", "result"]
+_ACCOUNT = [*_SIDE, *_VOTED]
 _MENDED = [name for name in LOG_COLUMNS if name in {*LOG_KEY, *_SIDE, *_VOTED}]
 
 
@@ -23,12 +25,15 @@ def mended_logs(logs: DataFrame) -> DataFrame:
     take the date, opponent, venue and result that most of them give.
     """
     rows = logs.select("ingest_seq", *LOG_COLUMNS, F.struct(*_MENDED).alias("stored"))
-    rows = _with_usual_spellings(with_restored_ids(rows), name_aliases(logs))
     unidentified = F.when(F.isnull("player_id") | F.isnull("match_id"), F.col("ingest_seq"))
-    kept = staged(
-        first_per_key(rows.withColumn("own", unidentified), [*LOG_KEY, "own"], [F.desc("ingest_seq")])
-    )
-    agreed = join_by_key(kept, _majorities(kept), _SIDE, "left")
+    rows = with_restored_ids(rows).withColumn("own", unidentified)
+    # Spellings have no say in which row stays, so only those that stay are respelled.
+    rows = without_repeats(rows, [*LOG_KEY, "own"], [F.desc("ingest_seq")])
+    kept = staged(_with_usual_spellings(rows, name_aliases(logs)))
+    corrections = staged(_outvoted_accounts(kept))
+    doubtful, sound = split_listed(kept, corrections, _ACCOUNT)
+    corrected = join_by_key(doubtful, as_lookup(corrections), _ACCOUNT, "left")
+    agreed = sound.unionByName(corrected, allowMissingColumns=True)
     agreed = agreed.withColumns({name: F.coalesce(f"usual_{name}", name) for name in _VOTED})
     changed = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in _MENDED]
     return agreed.select("ingest_seq", *LOG_COLUMNS, F.concat_ws(",", *changed).alias("changed_columns"))
@@ -42,14 +47,24 @@ def _with_usual_spellings(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return rows
 
 
-def _majorities(rows: DataFrame) -> DataFrame:
+def _outvoted_accounts(rows: DataFrame) -> DataFrame:
+    """The distinct accounts of a team's match that the vote changes, with the `_majorities`."""
+    tally = F.count("ingest_seq").alias("n_rows"), F.max("ingest_seq").alias("ingest_seq")
+    disputed, _ = split_repeats(staged(rows.dropna(subset=_SIDE).groupBy(*_ACCOUNT).agg(*tally)), _SIDE)
+    judged = join_by_key(disputed.select(*_ACCOUNT), _majorities(disputed), _SIDE)
+    voted = F.array(*[F.coalesce(f"usual_{name}", name) for name in _VOTED])
+    return judged.where(voted != F.array(*_VOTED))
+
+
+def _majorities(accounts: DataFrame) -> DataFrame:
     """Per team and match, each column's commonest text; of equally common ones the last to arrive."""
 
     def winner(name: str) -> Column:
         return F.max_by("text", F.when(F.col("subject") == name, F.col("support"))).alias(f"usual_{name}")
 
     valid_date = F.when(parse_date(F.col("date")).isNotNull(), F.col("date"))
-    ballots = rows.withColumn("date", valid_date).unpivot([*_SIDE, "ingest_seq"], _VOTED, "subject", "text")
-    support = F.struct(F.count("*"), F.max("ingest_seq")).alias("support")
+    voters = accounts.withColumn("date", valid_date)
+    ballots = voters.unpivot([*_SIDE, "n_rows", "ingest_seq"], _VOTED, "subject", "text")
+    support = F.struct(F.sum("n_rows"), F.max("ingest_seq")).alias("support")
     votes = ballots.dropna().groupBy(*_SIDE, "subject", "text").agg(support)
     return votes.groupBy(*_SIDE).agg(*map(winner, _VOTED))

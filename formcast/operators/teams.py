@@ -76,7 +76,8 @@ def name_aliases(logs: DataFrame) -> DataFrame:
     uses = checkpointed(logs.dropna(subset="team").groupBy("team", *side).count())
     names = uses.groupBy("team").agg(F.sum("count").alias("n_rows"))
     # Linking each name to the side's first connects the same names as linking all pairs would.
-    sides = with_totals(uses.dropna(subset=side), side, first_name=F.min("team"))
+    # The sides grow with the matches, so they are not broadcast however small the logs' files are.
+    sides = with_totals(uses.dropna(subset=side).hint("merge"), side, first_name=F.min("team"))
     members = checkpointed(with_component(names, "team", sides.select("team", "first_name")))
     commonest = F.min_by("team", F.struct(-F.col("n_rows"), "team"))
     groups = with_totals(members, ["component"], canonical_team=commonest, spellings=F.count("*"))

@@ -97,3 +97,15 @@ def test_faults_are_found_without_moving_every_row(spark, larger_dir, steps):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_statement(QUERIES["log_faults"](spark, larger_dir), larger_dir, "log_faults")
         assert 0 < log_rows_shuffled(steps) < n_rows / 4
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles_per_row"),
+    [
+        ("clean_log_history", 0.25),
+    ],
+)
+def test_rows_without_a_rival_move_only_to_reach_a_bucket(spark, larger_dir, steps, name, shuffles_per_row):
+    n_rows = QUERIES["typed_logs"](spark, larger_dir).count()
+    result = QUERIES[name](spark, larger_dir)
+    assert 0 < log_rows_shuffled([*steps, result]) < shuffles_per_row * n_rows
