@@ -12,6 +12,7 @@ from formcast.functions.ordering import descending, sort_key
 from formcast.functions.parsing import parse_date, parse_number
 from formcast.operators.appearances import in_seasons
 from formcast.operators.keyed import first_per_key, join_by_key
+from formcast.operators.sieve import without_repeats
 from formcast.schemas import FIXTURE_KEY, LOG_COLUMNS, LOG_KEY, STAT_COLUMNS
 
 # In a merge, the row of a key that is greatest in these columns wins, null being greatest.
@@ -34,8 +35,7 @@ def latest_fixtures(fixtures: DataFrame, arrival: Sequence[str] = ("ingest_seq",
 
 def winning_logs(logs: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
     """Per player and match, the row that wins by `PRECEDENCE` and then by arrival."""
-    known = [name for name in arrival if name in logs.columns]
-    return first_per_key(logs, LOG_KEY, [*descending(PRECEDENCE), *_latest_first(known)])
+    return first_per_key(logs, LOG_KEY, _winner_first(logs, arrival))
 
 
 def stack(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -47,8 +47,10 @@ def merge_logs(stored: DataFrame, new: DataFrame, arrival: Sequence[str] = ARRIV
     """The winners among stored and new rows together. No key is ever deleted.
 
     The winner is a maximum, so neither the order of merges nor a repeated one changes it.
+    Both tables are read several times, so that rows without a rival need not be shuffled.
     """
-    return winning_logs(stack(stored, new), arrival)
+    logs = stack(stored, new)
+    return without_repeats(logs, LOG_KEY, _winner_first(logs, arrival))
 
 
 def origin() -> Column:
@@ -106,5 +108,10 @@ def stale_rows(stored: DataFrame, batches: DataFrame, seasons: Sequence[str]) ->
     return stale.select("ingest_seq", *LOG_KEY, "date", "team", "batch_id")
 
 
+def _winner_first(logs: DataFrame, arrival: Sequence[str]) -> list[Column]:
+    known = [name for name in arrival if name in logs.columns]
+    return [*descending(PRECEDENCE), *_latest_first(known)]
+
+
 def _latest_first(arrival: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name) for name in arrival]

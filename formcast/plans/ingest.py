@@ -17,7 +17,7 @@ from formcast.plans.workspace import Workspace
 from formcast.schemas import LOG_COLUMNS
 from formcast.sources.csv_files import parse_records
 from formcast.sources.published import KeyedTable
-from formcast.sources.scratch import checkpointed
+from formcast.sources.scratch import checkpointed, staged
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def refresh(workspace: Workspace, pages: DataFrame, mode: Refresh = Refresh.CURR
     site = workspace.site
     crawl = Crawl(pages, site, workspace.rules)
     seasons = [site.current_season] if mode is Refresh.CURRENT_SEASON else site.seasons
-    crawled = checkpointed(crawl.log_rows(seasons).withColumn("crawled", F.lit(True)))
+    crawled = staged(crawl.log_rows(seasons).withColumn("crawled", F.lit(True)))
     crawled_rows = crawled.count()
     if mode is not Refresh.FULL:
         merge_into(workspace.logs, crawled, (*CRAWL_ORDER, *merge.ARRIVAL))

@@ -193,6 +193,6 @@ class KeyedTable(PublishedTable):
         with self.versions.new() as version:
             arranged.sortWithinPartitions(
                 "bucket", *self._keys
-            ).write.partitionBy("bucket").parquet(version.path)
+            ).write.partitionBy("bucket").parquet(version.path, compression="zstd")
             homes = [version.name if bucket in buckets else home for bucket, home in enumerate(homes)]
             version.write_note(_BUCKETS, "\n".join(homes))
