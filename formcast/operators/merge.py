@@ -24,8 +24,8 @@ ARRIVAL = ("batch_id", "crawled", "ingest_seq", "import_no", "file_id", "record_
 
 
 def latest_logs(logs: DataFrame, arrival: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """Per player and match, the last row to arrive."""
-    return first_per_key(logs, LOG_KEY, _latest_first(arrival))
+    """Per player and match, the last row to arrive. The logs are read several times."""
+    return without_repeats(logs, LOG_KEY, _latest_first(arrival))
 
 
 def latest_fixtures(fixtures: DataFrame, arrival: Sequence[str] = ("ingest_seq",)) -> DataFrame:
