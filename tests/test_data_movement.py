@@ -108,6 +108,7 @@ def test_faults_are_found_without_moving_every_row(spark, larger_dir, steps):
         ("upsert_logs", 1.5),
         ("ingest_current_season", 1.5),
         ("dedup_logs", 0.25),
+        ("stream_current_form", 1.5),
     ],
 )
 def test_rows_without_a_rival_move_only_to_reach_a_bucket(spark, larger_dir, steps, name, shuffles_per_row):
