@@ -115,3 +115,17 @@ def test_rows_without_a_rival_move_only_to_reach_a_bucket(spark, larger_dir, ste
     n_rows = QUERIES["typed_logs"](spark, larger_dir).count()
     result = QUERIES[name](spark, larger_dir)
     assert 0 < log_rows_shuffled([*steps, result]) < shuffles_per_row * n_rows
+
+
+@pytest.mark.parametrize(
+    ("name", "kinds_of_page"),
+    [
+        ("extract_match_logs", 1),
+    ],
+)
+def test_pages_reach_python_once_and_in_small_batches(spark, sample_dir, steps, name, kinds_of_page):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = QUERIES[name](spark, sample_dir)
+        plans = "".join(map(plan_of, [*steps, result]))
+    readers = re.findall(r"\) (\w*(?:Python|Arrow))\nInput .*html#", plans)
+    assert readers == ["BatchEvalPython"] * kinds_of_page

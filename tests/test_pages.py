@@ -11,6 +11,7 @@ from formcast.plans.workspace import Workspace
 from formcast.queries import extraction, ingestion, live
 from formcast.rules import DEFAULT_SITE
 from formcast.schemas import FIXTURE_COLUMNS, FIXTURE_KEY, LOG_COLUMNS, LOG_KEY
+from formcast.sources import page_reader
 from tests import brute_force, odd_site
 from tests.brute_force import last_per_key, pick
 from tests.support import assert_same_rows, column, frame, logs_frame, read_rows, rows_of, write_tables
@@ -237,3 +238,10 @@ def test_an_empty_crawl_keeps_what_is_stored(spark, folder, mode):
     assert (report.crawled_rows, report.log_rows, report.fixtures_saved) == (0, 2, 0)
     assert workspace.fixtures.read().count() == 2
     assert not folder.exists()
+
+
+def test_remembered_tags_do_not_grow_with_the_links_read():
+    targets, tags = [f"/{number}" for number in range(50_000)], page_reader._Tags()
+    page = page_reader._Page("".join(f'<a href="{target}">x</a>' for target in targets), tags)
+    assert page_reader.hrefs().read(page) == targets
+    assert len(tags) <= 20_000
