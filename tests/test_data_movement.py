@@ -121,6 +121,7 @@ def test_rows_without_a_rival_move_only_to_reach_a_bucket(spark, larger_dir, ste
     ("name", "kinds_of_page"),
     [
         ("extract_match_logs", 1),
+        ("ingest_full_refresh", 3),
     ],
 )
 def test_pages_reach_python_once_and_in_small_batches(spark, sample_dir, steps, name, kinds_of_page):
