@@ -5,6 +5,7 @@ import io
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -133,6 +134,18 @@ def test_files_of_one_line_records_are_read_in_pieces_and_keep_their_order(spark
     assert_same_rows(rows_of(records.drop("record", "rejected")), expected)
 
 
+def test_numbering_an_export_takes_one_compact_copy_and_no_shuffle(spark, folder, capsys):
+    export = publish_csv(frame(spark, [{"a": "y"}, {"a": "x"}], schema_of("a")), folder, ["a"], ["a"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = read_numbered_csv(export, ["a"])
+        numbered.explain()
+        assert sorted(numbered.collect()) == [(1, "x"), (2, "y")]
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    stored = [pq.read_metadata(file) for file in numbered.inputFiles()]
+    copies = [file for file in stored if file.num_rows and "a" in file.schema.names]
+    assert {file.row_group(0).column(0).compression for file in copies} == {"ZSTD"}
+
+
 def test_a_new_export_takes_the_place_of_the_old(spark, folder):
     for value in ("old", "new"):
         publish_csv(frame(spark, [{"a": value}], schema_of("a")), folder, ["a"], ["a"])
