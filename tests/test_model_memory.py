@@ -31,6 +31,7 @@ def blocks_per_mb(spark, monkeypatch) -> list[int]:
     ("query", "seed"),
     [
         (modelling.boosting_curve, 101),
+        (modelling.feature_importance, 102),
     ],
 )
 def test_fits_broadcast_in_small_blocks(spark, sample_dir, blocks_per_mb, query, seed):
