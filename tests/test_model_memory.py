@@ -32,6 +32,7 @@ def blocks_per_mb(spark, monkeypatch) -> list[int]:
     [
         (modelling.boosting_curve, 101),
         (modelling.feature_importance, 102),
+        (modelling.holdout_predictions, 103),
     ],
 )
 def test_fits_broadcast_in_small_blocks(spark, sample_dir, blocks_per_mb, query, seed):
