@@ -1,9 +1,11 @@
 """Fitting, saving and loading models must not flood the application's heap."""
 
+import threading
+
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from formcast.models.boosting import Boosting, side_by_side
+from formcast.models.boosting import Boosting, Ensemble, side_by_side
 from formcast.queries import modelling
 
 BLOCK_SIZE = "spark.broadcast.blockSize"
@@ -33,6 +35,7 @@ def blocks_per_mb(spark, monkeypatch) -> list[int]:
         (modelling.boosting_curve, 101),
         (modelling.feature_importance, 102),
         (modelling.holdout_predictions, 103),
+        (modelling.batch_predict, 104),
     ],
 )
 def test_fits_broadcast_in_small_blocks(spark, sample_dir, blocks_per_mb, query, seed):
@@ -49,3 +52,16 @@ def test_a_chosen_block_size_is_kept(spark):
         assert settings.get(BLOCK_SIZE) == "1m"
     finally:
         settings.remove(BLOCK_SIZE)
+
+
+@pytest.mark.parametrize(("step", "seed"), [("save", 111), ("load", 112)])
+def test_models_are_saved_and_loaded_in_turn(spark, sample_dir, monkeypatch, step, seed):
+    threads, original = [], getattr(Ensemble, step)
+
+    def noted(*args):
+        threads.append(threading.current_thread())
+        return original(*args)
+
+    monkeypatch.setattr(Ensemble, step, noted)
+    assert modelling.batch_predict(spark, sample_dir, boosting=Boosting(trees=1, seed=seed)).collect()
+    assert threads == [threading.current_thread()] * 4
