@@ -36,6 +36,7 @@ def blocks_per_mb(spark, monkeypatch) -> list[int]:
         (modelling.feature_importance, 102),
         (modelling.holdout_predictions, 103),
         (modelling.batch_predict, 104),
+        (modelling.season_backtest, 105),
     ],
 )
 def test_fits_broadcast_in_small_blocks(spark, sample_dir, blocks_per_mb, query, seed):
